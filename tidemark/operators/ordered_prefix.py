@@ -29,12 +29,25 @@ def first_rows_in_order(df: DataFrame, order: Sequence[Column], k: int,
                         small_k: int = SMALL_K) -> DataFrame:
     if k <= small_k:
         return df.orderBy(*order).limit(k)
+    numbered = with_global_row_number(df, order, "_position")
+    return numbered.where(F.col("_position") <= k).drop("_position")
+
+
+def with_global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's 1-based position in the total ``order``.
+
+    A window without partitioning would pull every row into one task; here
+    the rows are range-sorted across the cluster and numbered by partition
+    offset, as in ``first_rows_in_order``.
+    """
     checkpoint_root(df.sparkSession)
     ranked = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     counts = dict(ranked.groupBy(part.alias("p")).count().collect())
     parts = sorted(counts)
     offsets = dict(zip(parts, [0] + list(accumulate(counts[p] for p in parts))[:-1]))
+    if not parts:
+        return ranked.drop("_row_id").withColumn(name, F.lit(None).cast("bigint"))
     offset_map = F.create_map(*[x for p in parts for x in (F.lit(p), F.lit(offsets[p]))])
-    rank = offset_map[part] + F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
-    return ranked.where(rank <= k).drop("_row_id")
+    position = offset_map[part] + F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1
+    return ranked.withColumn(name, position.cast("bigint")).drop("_row_id")
