@@ -70,3 +70,20 @@ def any_differs(old: list[Column], new: list[Column], null_safe: bool = False) -
     for test in tests[1:]:
         acc = acc | test
     return F.coalesce(acc, F.lit(False))
+
+
+def exact_sum(value: str | Column) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Values below 1e15 in magnitude (any money amount) are taken to 12 decimal
+    places and summed as decimals, so any partitioning or batching of the rows
+    gives the same total to the last bit; larger or non-finite values are
+    summed as doubles and added, so they can never overflow the decimal. NULLs
+    are ignored; the sum is NULL when nothing was summed.
+    """
+    column = F.col(value) if isinstance(value, str) else value
+    in_range = F.abs(column) < F.lit(1e15)
+    exact = F.sum(F.when(in_range, column.cast("decimal(38,12)")))
+    rest = F.sum(F.when(~in_range, column))
+    return F.when(exact.isNotNull() | rest.isNotNull(),
+                  F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0)))

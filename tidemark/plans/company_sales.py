@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import exact_sum
+
 from tidemark.functions.json_values import as_object, field, json_double
 from tidemark.operators.ranking import bottom_k, top_k
 from tidemark.session import new_work_dir
@@ -118,7 +120,7 @@ def company_report_errors(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 def revenue_by_company_of(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("companies").agg(F.sum("revenue").alias("company_revenue"))
+    return flat.groupBy("companies").agg(exact_sum("revenue").alias("company_revenue"))
 
 
 def revenue_by_company(spark: SparkSession, root: str) -> DataFrame:
@@ -134,26 +136,26 @@ def top_companies(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def lowest_unit_regions(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The k regions with the fewest units sold."""
-    totals = flat_sales(spark, root).groupBy("regions").agg(F.sum("units_sold").alias("regions_units_sold"))
+    totals = flat_sales(spark, root).groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold"))
     return bottom_k(totals, "regions_units_sold", k, ["regions"])
 
 
 def top_revenue_product(spark: SparkSession, root: str) -> DataFrame:
     """The product with the highest summed revenue."""
-    totals = flat_sales(spark, root).groupBy("products").agg(F.sum("revenue").alias("product_revenue"))
+    totals = flat_sales(spark, root).groupBy("products").agg(exact_sum("revenue").alias("product_revenue"))
     return top_k(totals, "product_revenue", 1, ["products"])
 
 
 def fewest_units_product(spark: SparkSession, root: str) -> DataFrame:
     """The product with the fewest units sold."""
-    totals = flat_sales(spark, root).groupBy("products").agg(F.sum("units_sold").alias("product_units_sold"))
+    totals = flat_sales(spark, root).groupBy("products").agg(exact_sum("units_sold").alias("product_units_sold"))
     return bottom_k(totals, "product_units_sold", 1, ["products"])
 
 
 def top_region_for_product(spark: SparkSession, root: str, product: str = "laptop") -> DataFrame:
     """The region selling the most units of one product (exact name)."""
     totals = (flat_sales(spark, root).where(F.col("products") == product)
-              .groupBy("regions").agg(F.sum("units_sold").alias("regions_units_sold")))
+              .groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold")))
     return top_k(totals, "regions_units_sold", 1, ["regions"])
 
 
@@ -161,22 +163,22 @@ def weakest_markets_for_product(spark: SparkSession, root: str, product: str = "
                                 k: int = 3) -> DataFrame:
     """The k (company, region) pairs with the lowest revenue for one product."""
     totals = (flat_sales(spark, root).where(F.col("products") == product)
-              .groupBy("companies", "regions").agg(F.sum("revenue").alias("companies_regions_revenue")))
+              .groupBy("companies", "regions").agg(exact_sum("revenue").alias("companies_regions_revenue")))
     return bottom_k(totals, "companies_regions_revenue", k, ["companies", "regions"])
 
 
 def company_revenue_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Leaf revenue, units and contributing documents per company and sales period."""
     return (flat_sales(spark, root).groupBy("companies", "sales_period")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"),
+            .agg(exact_sum("revenue").alias("revenue"), exact_sum("units_sold").alias("units"),
                  F.countDistinct("report_id").alias("n_reports")))
 
 
 def company_total_check(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
     """Reported company revenue against the sum of its leaves in the same document."""
     per_doc = (flat_sales(spark, root).groupBy("report_id", "companies")
-               .agg(F.first("total_revenue").alias("reported_revenue"),
-                    F.sum("revenue").alias("leaf_revenue")))
+               .agg(F.max("total_revenue").alias("reported_revenue"),
+                    exact_sum("revenue").alias("leaf_revenue")))
     both = F.col("reported_revenue").isNotNull() & F.col("leaf_revenue").isNotNull()
     return per_doc.withColumn(
         "matches", F.when(both, F.abs(F.col("reported_revenue") - F.col("leaf_revenue")) <= tolerance))

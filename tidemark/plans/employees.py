@@ -18,8 +18,8 @@ from tidemark.functions.columns import (as_of_date, calendar_years_between, days
 from tidemark.operators.ordered_prefix import first_rows_in_order
 from tidemark.operators.ranking import rank_order, top_k
 from tidemark.session import new_work_dir
-from tidemark.sources.staff_csv import (RAW_COLUMNS, accepted_staff_rows, check_staff_lines,
-                                        rejected_staff_lines)
+from tidemark.sources.staff_csv import (RAW_COLUMNS, RAW_SCHEMA_DDL, accepted_staff_rows,
+                                        check_staff_lines, rejected_staff_lines)
 from tidemark.sources.tables import read_table, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -75,17 +75,27 @@ def staff_line_errors(spark: SparkSession, root: str) -> DataFrame:
     return rejected_staff_lines(check_staff_lines(staff_lines(spark, root)))
 
 
-def load_checked_lines(checked: DataFrame, raw_path: str, quarantine_path: str,
-                       mode: str = "append") -> None:
-    """Write accepted rows to the raw table and rejected lines to the quarantine.
+LOADED_LINES_SCHEMA = (RAW_SCHEMA_DDL + ", line string, reason string, outcome string")
+
+
+def load_checked_lines(checked: DataFrame, table_dir: str, mode: str = "append") -> None:
+    """Write checked lines once, split by outcome: ``accepted`` rows form the raw
+    table and ``rejected`` lines the quarantine, so the input is parsed a single time."""
+    staged = checked.select(*RAW_COLUMNS, "line", "reason",
+                            F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
+    write_table(staged, table_dir, mode, partition_by=["outcome"])
+
+
+def raw_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed raw employee rows of a loaded-lines table."""
+    return (spark.read.schema(LOADED_LINES_SCHEMA).parquet(table_dir)
+            .where(F.col("outcome") == "accepted").select(*RAW_COLUMNS))
 
-    The checked lines are written once, split by outcome, so the input is
-    scanned and parsed a single time for both tables.
-    """
-    staged = checked.withColumn("accepted", F.col("reason").isNull())
-    write_table(staged.where("accepted").select(*RAW_COLUMNS), raw_path, mode)
-    write_table(staged.where("NOT accepted").select("file_name", "line_no", "line", "reason"),
-                quarantine_path, mode)
+
+def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rejected lines of a loaded-lines table, with their reasons."""
+    return (spark.read.schema(LOADED_LINES_SCHEMA).parquet(table_dir)
+            .where(F.col("outcome") == "rejected").select("file_name", "line_no", "line", "reason"))
 
 
 def staff_raw_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -94,9 +104,8 @@ def staff_raw_load(spark: SparkSession, root: str, work_dir: str | None = None)
     No file fails for a bad line: only that line is rejected.
     """
     work_dir = work_dir or new_work_dir(spark, "staff-raw")
-    checked = check_staff_lines(staff_lines(spark, root))
-    load_checked_lines(checked, f"{work_dir}/raw", f"{work_dir}/quarantine")
-    return spark.read.parquet(f"{work_dir}/raw")
+    load_checked_lines(check_staff_lines(staff_lines(spark, root)), f"{work_dir}/lines")
+    return raw_rows(spark, f"{work_dir}/lines")
 
 
 def staff_strict_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -129,8 +138,8 @@ def staff_load_named_file(spark: SparkSession, root: str, file: str | None = Non
     if name is None or not one_file.limit(1).collect():
         raise FileNotFoundError(f"no landed employee file named {name!r}")
     work_dir = work_dir or new_work_dir(spark, "staff-named")
-    load_checked_lines(check_staff_lines(one_file), f"{work_dir}/raw", f"{work_dir}/quarantine")
-    return spark.read.parquet(f"{work_dir}/raw")
+    load_checked_lines(check_staff_lines(one_file), f"{work_dir}/lines")
+    return raw_rows(spark, f"{work_dir}/lines")
 
 
 def staff_curate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import exact_sum
+
 from tidemark.functions.json_values import (as_array, as_object, field, json_bigint_rounded,
                                             json_double, json_iso_date, json_string)
 from tidemark.operators.ranking import bottom_k, rows_at_extreme, top_k
@@ -120,7 +122,7 @@ def purchase_doc_errors(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analyses
 
 def sales_by_region_of(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("region").agg(F.sum("totalsales").alias("region_total_sales"))
+    return flat.groupBy("region").agg(exact_sum("totalsales").alias("region_total_sales"))
 
 
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +168,7 @@ def largest_purchase(spark: SparkSession, root: str) -> DataFrame:
 def top_customer_by_sales(spark: SparkSession, root: str) -> DataFrame:
     """Customer(s) with the largest summed purchases; ties kept."""
     totals = (flat_purchases(spark, root).where(F.col("customerid").isNotNull())
-              .groupBy("customerid").agg(F.sum("totalsales").alias("customer_total")))
+              .groupBy("customerid").agg(exact_sum("totalsales").alias("customer_total")))
     return rows_at_extreme(totals, "customer_total", largest=True)
 
 
@@ -179,17 +181,17 @@ def cheapest_products(spark: SparkSession, root: str) -> DataFrame:
 def best_selling_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k products (name and brand) with the highest summed sales."""
     totals = (flat_purchases(spark, root).groupBy("productname", "productbrand")
-              .agg(F.sum("totalsales").alias("product_sale")))
+              .agg(exact_sum("totalsales").alias("product_sale")))
     return top_k(totals, "product_sale", k, ["productname", "productbrand"])
 
 
 def lowest_sales_countries(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k countries with the lowest summed sales."""
-    totals = flat_purchases(spark, root).groupBy("country").agg(F.sum("totalsales").alias("country_sale"))
+    totals = flat_purchases(spark, root).groupBy("country").agg(exact_sum("totalsales").alias("country_sale"))
     return bottom_k(totals, "country_sale", k, ["country"])
 
 
 def brand_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Sales and quantity per (region, brand)."""
     return (flat_purchases(spark, root).groupBy("region", "productbrand")
-            .agg(F.sum("totalsales").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
+            .agg(exact_sum("totalsales").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
