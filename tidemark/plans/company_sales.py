@@ -118,11 +118,60 @@ def company_report_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- analyses
+# Each analysis is a function of the flat leaf rows (``*_of``), published as a
+# query over the landing table by the function without the suffix.
 
 def revenue_by_company_of(flat: DataFrame) -> DataFrame:
     return flat.groupBy("companies").agg(exact_sum("revenue").alias("company_revenue"))
 
 
+def top_companies_of(company_revenue: DataFrame, k: int = 3) -> DataFrame:
+    ranked = top_k(company_revenue, "company_revenue", k, ["companies"])
+    return ranked.select("companies", F.col("company_revenue").alias("highest_revenue"))
+
+
+def lowest_unit_regions_of(flat: DataFrame, k: int = 2) -> DataFrame:
+    totals = flat.groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold"))
+    return bottom_k(totals, "regions_units_sold", k, ["regions"])
+
+
+def top_revenue_product_of(flat: DataFrame) -> DataFrame:
+    totals = flat.groupBy("products").agg(exact_sum("revenue").alias("product_revenue"))
+    return top_k(totals, "product_revenue", 1, ["products"])
+
+
+def fewest_units_product_of(flat: DataFrame) -> DataFrame:
+    totals = flat.groupBy("products").agg(exact_sum("units_sold").alias("product_units_sold"))
+    return bottom_k(totals, "product_units_sold", 1, ["products"])
+
+
+def top_region_for_product_of(flat: DataFrame, product: str = "laptop") -> DataFrame:
+    totals = (flat.where(F.col("products") == product)
+              .groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold")))
+    return top_k(totals, "regions_units_sold", 1, ["regions"])
+
+
+def weakest_markets_for_product_of(flat: DataFrame, product: str = "smartphone", k: int = 3) -> DataFrame:
+    totals = (flat.where(F.col("products") == product)
+              .groupBy("companies", "regions").agg(exact_sum("revenue").alias("companies_regions_revenue")))
+    return bottom_k(totals, "companies_regions_revenue", k, ["companies", "regions"])
+
+
+def company_revenue_by_period_of(flat: DataFrame) -> DataFrame:
+    return (flat.groupBy("companies", "sales_period")
+            .agg(exact_sum("revenue").alias("revenue"), exact_sum("units_sold").alias("units"),
+                 F.countDistinct("report_id").alias("n_reports")))
+
+
+def company_total_check_of(flat: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    per_doc = (flat.groupBy("report_id", "companies")
+               .agg(F.max("total_revenue").alias("reported_revenue"),
+                    exact_sum("revenue").alias("leaf_revenue")))
+    both = F.col("reported_revenue").isNotNull() & F.col("leaf_revenue").isNotNull()
+    return per_doc.withColumn(
+        "matches", F.when(both, F.abs(F.col("reported_revenue") - F.col("leaf_revenue")) <= tolerance))
+
+
 def revenue_by_company(spark: SparkSession, root: str) -> DataFrame:
     """Leaf revenue per company across all documents and periods."""
     return revenue_by_company_of(flat_sales(spark, root))
@@ -130,55 +179,40 @@ def revenue_by_company(spark: SparkSession, root: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k companies with the highest leaf revenue."""
-    ranked = top_k(revenue_by_company(spark, root), "company_revenue", k, ["companies"])
-    return ranked.select("companies", F.col("company_revenue").alias("highest_revenue"))
+    return top_companies_of(revenue_by_company(spark, root), k)
 
 
 def lowest_unit_regions(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """The k regions with the fewest units sold."""
-    totals = flat_sales(spark, root).groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold"))
-    return bottom_k(totals, "regions_units_sold", k, ["regions"])
+    return lowest_unit_regions_of(flat_sales(spark, root), k)
 
 
 def top_revenue_product(spark: SparkSession, root: str) -> DataFrame:
     """The product with the highest summed revenue."""
-    totals = flat_sales(spark, root).groupBy("products").agg(exact_sum("revenue").alias("product_revenue"))
-    return top_k(totals, "product_revenue", 1, ["products"])
+    return top_revenue_product_of(flat_sales(spark, root))
 
 
 def fewest_units_product(spark: SparkSession, root: str) -> DataFrame:
     """The product with the fewest units sold."""
-    totals = flat_sales(spark, root).groupBy("products").agg(exact_sum("units_sold").alias("product_units_sold"))
-    return bottom_k(totals, "product_units_sold", 1, ["products"])
+    return fewest_units_product_of(flat_sales(spark, root))
 
 
 def top_region_for_product(spark: SparkSession, root: str, product: str = "laptop") -> DataFrame:
     """The region selling the most units of one product (exact name)."""
-    totals = (flat_sales(spark, root).where(F.col("products") == product)
-              .groupBy("regions").agg(exact_sum("units_sold").alias("regions_units_sold")))
-    return top_k(totals, "regions_units_sold", 1, ["regions"])
+    return top_region_for_product_of(flat_sales(spark, root), product)
 
 
 def weakest_markets_for_product(spark: SparkSession, root: str, product: str = "smartphone",
                                 k: int = 3) -> DataFrame:
     """The k (company, region) pairs with the lowest revenue for one product."""
-    totals = (flat_sales(spark, root).where(F.col("products") == product)
-              .groupBy("companies", "regions").agg(exact_sum("revenue").alias("companies_regions_revenue")))
-    return bottom_k(totals, "companies_regions_revenue", k, ["companies", "regions"])
+    return weakest_markets_for_product_of(flat_sales(spark, root), product, k)
 
 
 def company_revenue_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Leaf revenue, units and contributing documents per company and sales period."""
-    return (flat_sales(spark, root).groupBy("companies", "sales_period")
-            .agg(exact_sum("revenue").alias("revenue"), exact_sum("units_sold").alias("units"),
-                 F.countDistinct("report_id").alias("n_reports")))
+    return company_revenue_by_period_of(flat_sales(spark, root))
 
 
 def company_total_check(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
     """Reported company revenue against the sum of its leaves in the same document."""
-    per_doc = (flat_sales(spark, root).groupBy("report_id", "companies")
-               .agg(F.max("total_revenue").alias("reported_revenue"),
-                    exact_sum("revenue").alias("leaf_revenue")))
-    both = F.col("reported_revenue").isNotNull() & F.col("leaf_revenue").isNotNull()
-    return per_doc.withColumn(
-        "matches", F.when(both, F.abs(F.col("reported_revenue") - F.col("leaf_revenue")) <= tolerance))
+    return company_total_check_of(flat_sales(spark, root), tolerance)

@@ -120,25 +120,73 @@ def purchase_doc_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- analyses
+# Each analysis is a function of the flat purchase rows (``*_of``), published
+# as a query over the landing table by the function without the suffix.
 
 def sales_by_region_of(flat: DataFrame) -> DataFrame:
     return flat.groupBy("region").agg(exact_sum("totalsales").alias("region_total_sales"))
 
 
+def top_region_of(region_totals: DataFrame) -> DataFrame:
+    return rows_at_extreme(region_totals, "region_total_sales", largest=True).select(
+        "region", F.col("region_total_sales").alias("highest_total_sales"))
+
+
+def quantity_by_brand_of(flat: DataFrame) -> DataFrame:
+    return flat.groupBy("productbrand").agg(F.sum("quantity").alias("total_quantity"))
+
+
+def least_sold_brand_of(brand_quantities: DataFrame) -> DataFrame:
+    return rows_at_extreme(brand_quantities, "total_quantity", largest=False).select(
+        "productbrand", F.col("total_quantity").alias("least_total_quantity"))
+
+
+def least_sold_product_of(flat: DataFrame) -> DataFrame:
+    totals = (flat.groupBy("productname", "productbrand")
+              .agg(F.sum("quantity").alias("least_total_quantity")))
+    return rows_at_extreme(totals, "least_total_quantity", largest=False)
+
+
+def largest_purchase_of(flat: DataFrame) -> DataFrame:
+    rows = flat.select("customerid", "name", "productbrand", "totalsales")
+    return top_k(rows, "totalsales", 1, ["customerid", "name", "productbrand"])
+
+
+def top_customer_by_sales_of(flat: DataFrame) -> DataFrame:
+    totals = (flat.where(F.col("customerid").isNotNull())
+              .groupBy("customerid").agg(exact_sum("totalsales").alias("customer_total")))
+    return rows_at_extreme(totals, "customer_total", largest=True)
+
+
+def cheapest_products_of(flat: DataFrame) -> DataFrame:
+    rows = flat.select("productname", "productbrand", "priceperunit")
+    return rows_at_extreme(rows, "priceperunit", largest=False)
+
+
+def best_selling_products_of(flat: DataFrame, k: int = 5) -> DataFrame:
+    totals = (flat.groupBy("productname", "productbrand")
+              .agg(exact_sum("totalsales").alias("product_sale")))
+    return top_k(totals, "product_sale", k, ["productname", "productbrand"])
+
+
+def lowest_sales_countries_of(flat: DataFrame, k: int = 5) -> DataFrame:
+    totals = flat.groupBy("country").agg(exact_sum("totalsales").alias("country_sale"))
+    return bottom_k(totals, "country_sale", k, ["country"])
+
+
+def brand_sales_by_region_of(flat: DataFrame) -> DataFrame:
+    return (flat.groupBy("region", "productbrand")
+            .agg(exact_sum("totalsales").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
+
+
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Total sales per region (exact text, NULL a group)."""
     return sales_by_region_of(flat_purchases(spark, root))
 
 
 def top_region(spark: SparkSession, root: str) -> DataFrame:
-    """Region(s) with the highest total sales; ties all kept."""
-    totals = sales_by_region(spark, root)
-    return rows_at_extreme(totals, "region_total_sales", largest=True).select(
-        "region", F.col("region_total_sales").alias("highest_total_sales"))
-
-
-def quantity_by_brand_of(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("productbrand").agg(F.sum("quantity").alias("total_quantity"))
+    """Region(s) with the highest total sales; ties all kept, a NULL total never qualifies."""
+    return top_region_of(sales_by_region(spark, root))
 
 
 def quantity_by_brand(spark: SparkSession, root: str) -> DataFrame:
@@ -148,50 +196,39 @@ def quantity_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def least_sold_brand(spark: SparkSession, root: str) -> DataFrame:
     """Brand(s) with the smallest total quantity; ties all kept."""
-    return rows_at_extreme(quantity_by_brand(spark, root), "total_quantity", largest=False).select(
-        "productbrand", F.col("total_quantity").alias("least_total_quantity"))
+    return least_sold_brand_of(quantity_by_brand(spark, root))
 
 
 def least_sold_product(spark: SparkSession, root: str) -> DataFrame:
     """Product(s), by name and brand, with the smallest total quantity; ties kept."""
-    totals = (flat_purchases(spark, root).groupBy("productname", "productbrand")
-              .agg(F.sum("quantity").alias("least_total_quantity")))
-    return rows_at_extreme(totals, "least_total_quantity", largest=False)
+    return least_sold_product_of(flat_purchases(spark, root))
 
 
 def largest_purchase(spark: SparkSession, root: str) -> DataFrame:
     """The single purchase row with the largest total sales (a NULL total wins)."""
-    rows = flat_purchases(spark, root).select("customerid", "name", "productbrand", "totalsales")
-    return top_k(rows, "totalsales", 1, ["customerid", "name", "productbrand"])
+    return largest_purchase_of(flat_purchases(spark, root))
 
 
 def top_customer_by_sales(spark: SparkSession, root: str) -> DataFrame:
     """Customer(s) with the largest summed purchases; ties kept."""
-    totals = (flat_purchases(spark, root).where(F.col("customerid").isNotNull())
-              .groupBy("customerid").agg(exact_sum("totalsales").alias("customer_total")))
-    return rows_at_extreme(totals, "customer_total", largest=True)
+    return top_customer_by_sales_of(flat_purchases(spark, root))
 
 
 def cheapest_products(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase row at the lowest unit price, duplicates kept."""
-    rows = flat_purchases(spark, root).select("productname", "productbrand", "priceperunit")
-    return rows_at_extreme(rows, "priceperunit", largest=False)
+    return cheapest_products_of(flat_purchases(spark, root))
 
 
 def best_selling_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k products (name and brand) with the highest summed sales."""
-    totals = (flat_purchases(spark, root).groupBy("productname", "productbrand")
-              .agg(exact_sum("totalsales").alias("product_sale")))
-    return top_k(totals, "product_sale", k, ["productname", "productbrand"])
+    return best_selling_products_of(flat_purchases(spark, root), k)
 
 
 def lowest_sales_countries(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k countries with the lowest summed sales."""
-    totals = flat_purchases(spark, root).groupBy("country").agg(exact_sum("totalsales").alias("country_sale"))
-    return bottom_k(totals, "country_sale", k, ["country"])
+    return lowest_sales_countries_of(flat_purchases(spark, root), k)
 
 
 def brand_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Sales and quantity per (region, brand)."""
-    return (flat_purchases(spark, root).groupBy("region", "productbrand")
-            .agg(exact_sum("totalsales").alias("total_sales"), F.sum("quantity").alias("total_quantity")))
+    return brand_sales_by_region_of(flat_purchases(spark, root))
