@@ -20,7 +20,7 @@ from tidemark.functions.json_values import as_object, field, json_double
 from tidemark.operators.ranking import bottom_k, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
-from tidemark.sources.tables import read_table, spread_for_cpu, write_table
+from tidemark.sources.tables import read_table, rows_where, spread_for_cpu, write_table
 
 LEAF_COLUMNS = ["companies", "sales_period", "total_revenue", "total_units_sold", "regions",
                 "total_sales", "products", "units_sold", "revenue"]
@@ -78,7 +78,7 @@ def explode_leaves(checked: DataFrame) -> DataFrame:
 
 
 def rejected_reports(checked: DataFrame) -> DataFrame:
-    return classify_rejected(checked.where(F.col("reason").isNotNull())
+    return classify_rejected(rows_where(checked, F.col("reason").isNotNull())
                              .select("report_id", "file_name", "body", "reason"))
 
 

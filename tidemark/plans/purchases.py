@@ -21,7 +21,7 @@ from tidemark.functions.json_values import (as_array, as_object, field, json_big
 from tidemark.operators.ranking import bottom_k, rows_at_extreme, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
-from tidemark.sources.tables import read_table, spread_for_cpu, write_table
+from tidemark.sources.tables import read_table, rows_where, spread_for_cpu, write_table
 
 # Purchase object keys, in column order, with how each converts.
 PURCHASE_FIELDS = [
@@ -77,7 +77,7 @@ def explode_purchases(checked: DataFrame) -> DataFrame:
 
 def rejected_documents(checked: DataFrame) -> DataFrame:
     """Rejected documents with their first failing reason."""
-    return classify_rejected(checked.where(F.col("reason").isNotNull())
+    return classify_rejected(rows_where(checked, F.col("reason").isNotNull())
                              .select("doc_id", "file_name", "body", "reason"))
 
 

@@ -86,8 +86,9 @@ def document_reason(structure_error: tuple[Column, str], bad_value: Column) -> C
 def classify_rejected(rejected: DataFrame, body: str = "body") -> DataFrame:
     """Replace the ``unparsed`` placeholder with 'parse' or 'duplicate_key'.
 
-    The Python helper only sees the rows already rejected by the JVM parser.
+    Takes documents already filtered to the rejected ones, so the Python
+    helper only ever sees those few rows; the check itself runs once.
     """
-    unparsed = rejected.where(F.col("reason") == UNPARSED)
-    others = rejected.where(F.col("reason") != UNPARSED)
-    return others.unionByName(unparsed.withColumn("reason", json_failure_reason(F.col(body))))
+    reason = F.col("reason")
+    return rejected.withColumn(
+        "reason", F.when(reason == UNPARSED, json_failure_reason(F.col(body))).otherwise(reason))

@@ -8,6 +8,7 @@ pushes filters into the scan of whatever the caller selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,3 +61,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def rows_where(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested after ``df`` is computed.
+
+    A plain filter on a computed column is pushed below the computation, and
+    below any repartition that spread the rows, so the expensive expression
+    runs in the scan task and again above it. Emitting each row through a
+    generator that the condition empties keeps the test where it is written.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
