@@ -26,16 +26,20 @@ def net_counts(rows: DataFrame, columns: Sequence[str], sign: Column) -> DataFra
 
 
 def expand_counts(counted: DataFrame, count_col: str = "_copies", chunk: int = CHUNK_ROWS) -> DataFrame:
-    """One output row per copy: a tuple with count n appears n times."""
+    """One output row per copy: a tuple with count n appears n times.
+
+    Each tuple becomes ceil(n / chunk) chunk rows, which are hash-spread by
+    (tuple, chunk) before being expanded, so a tuple with very many copies is
+    expanded by many tasks and no task holds more than ``chunk`` copies at once.
+    """
     columns = [c for c in counted.columns if c != count_col]
     n = F.col(count_col)
-    few = counted.where(n <= chunk).select(*columns, F.explode(F.array_repeat(F.lit(0), n.cast("int"))))
     chunk_index = F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk")
-    many = (counted.where(n > chunk).select(*columns, n, chunk_index)
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")
+    return (counted.where(n > 0).select(*columns, n, chunk_index)
             .repartition("_chunk", *columns)
-            .select(*columns, F.explode(F.array_repeat(
-                F.lit(0), F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int")))))
-    return few.unionByName(many).select(*columns)
+            .select(*columns, F.explode(F.array_repeat(F.lit(0), size)))
+            .select(*columns))
 
 
 def multiset_difference(added: DataFrame, removed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.multiset import expand_counts
+from tidemark.session import checkpoint_root
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,9 +43,15 @@ def bottom_k(df: DataFrame, value: str | Column, k: int, tie_break: Sequence[str
 def rows_at_extreme(df: DataFrame, value: str, largest: bool) -> DataFrame:
     """Every row whose ``value`` equals the largest (or smallest) non-null value.
 
-    Ties and duplicates are all kept and a NULL never qualifies. The extreme is
-    an uncorrelated scalar subquery, a single partial/final aggregate, so
-    nothing but one number is gathered in one place.
+    Ties and duplicates are all kept and a NULL never qualifies. The input is
+    first reduced to its distinct rows with their multiplicities (a partially
+    aggregated group-by) and checkpointed, so the extreme and the matching
+    rows come from one computation of the input; the matches are then
+    expanded back to their multiplicities.
     """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    checkpoint_root(df.sparkSession)
+    counted = counted.checkpoint()
     extreme = F.max(value) if largest else F.min(value)
-    return df.where(F.col(value) == df.agg(extreme).scalar())
+    best = counted.where(F.col(value) == counted.agg(extreme).scalar())
+    return expand_counts(best, "_copies")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import empty_as_null, strict_iso_date, strip_one_trailing
+from tidemark.sources.tables import rows_where
 
 STAFF_FIELDS = ["employee_id", "first_name", "last_name", "department", "salary",
                 "hire_date", "location"]
@@ -70,10 +71,11 @@ def check_staff_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_staff_rows(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed raw rows of the accepted lines."""
-    return checked.where(F.col("reason").isNull()).select(*RAW_COLUMNS, *extra)
+    """Typed raw rows of the accepted lines (the check runs once per line)."""
+    return rows_where(checked.select(*RAW_COLUMNS, *extra, "reason"),
+                      F.col("reason").isNull()).select(*RAW_COLUMNS, *extra)
 
 
 def rejected_staff_lines(checked: DataFrame) -> DataFrame:
     """Rejected lines, stored text unchanged, with the first failing reason."""
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return rows_where(checked.select("file_name", "line_no", "line", "reason"), F.col("reason").isNotNull())
