@@ -232,3 +232,14 @@ def lowest_sales_countries(spark: SparkSession, root: str, k: int = 5) -> DataFr
 def brand_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Sales and quantity per (region, brand)."""
     return brand_sales_by_region_of(flat_purchases(spark, root))
+
+
+def load_purchase_files(spark: SparkSession, stage: str, one_per_file: bool = False,
+                        work_dir: str | None = None) -> DataFrame:
+    """Load the JSON files of a stage folder (JSON Lines, or one document per file);
+    returns the flat purchase table."""
+    from tidemark.sources.landed_files import landed_documents
+    work_dir = work_dir or new_work_dir(spark, "purchase-files")
+    docs = spread_for_cpu(landed_documents(spark, stage, one_per_file))
+    load_purchase_docs(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
+    return spark.read.parquet(f"{work_dir}/flat")

@@ -80,3 +80,20 @@ def start_product_merge(spark: SparkSession, source_dir: str, source_schema: Str
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_MINUTE))
             .start())
+
+
+def run_product_pipeline(spark: SparkSession, stage: str, file_names: list[str], source_table: str,
+                         target_dir: str, checkpoint_dir: str, null_safe: bool = False) -> DataFrame:
+    """Load named product files one after another, letting the merge catch up after each.
+
+    The product source table is the stream's source folder, so each load is
+    picked up by the next merge; the merge resumes from its checkpoint.
+    """
+    from tidemark.sources.landed_files import append_product_file
+    from tidemark.streaming.file_loads import run_until_caught_up
+    for name in file_names:
+        append_product_file(spark, stage, name, source_table)
+        schema = spark.read.parquet(source_table).schema
+        run_until_caught_up(start_product_merge(spark, source_table, schema, target_dir, checkpoint_dir,
+                                                null_safe=null_safe, trigger={"availableNow": True}))
+    return read_dimension(spark, target_dir)
