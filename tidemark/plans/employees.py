@@ -302,3 +302,13 @@ def load_staff_files(spark: SparkSession, stage: str, work_dir: str | None = Non
     work_dir = work_dir or new_work_dir(spark, "staff-files")
     load_checked_lines(check_staff_lines(landed_lines(spark, stage)), f"{work_dir}/lines")
     return raw_rows(spark, f"{work_dir}/lines")
+
+
+def staff_repeated_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed employee files that are exact copies of an earlier file under another name.
+
+    The raw load keeps such copies (each file loads); this report lets a data
+    team see which loads doubled rows.
+    """
+    from tidemark.sources.repeats import repeated_files
+    return repeated_files(staff_lines(spark, root).select("file_name", "landed_at", "line_no", "line"))

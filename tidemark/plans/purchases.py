@@ -243,3 +243,9 @@ def load_purchase_files(spark: SparkSession, stage: str, one_per_file: bool = Fa
     docs = spread_for_cpu(landed_documents(spark, stage, one_per_file))
     load_purchase_docs(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
     return spark.read.parquet(f"{work_dir}/flat")
+
+
+def purchase_repeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase documents whose text repeats an earlier document verbatim (counted again by the loads)."""
+    from tidemark.sources.repeats import repeated_documents
+    return repeated_documents(read_table(spark, root, "purchase_docs"), "doc_id")
