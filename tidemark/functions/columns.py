@@ -58,20 +58,6 @@ def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def any_differs(old: list[Column], new: list[Column], null_safe: bool = False) -> Column:
-    """True when some column pair differs.
-
-    With ``null_safe=False`` this is an ``OR`` of ``<>`` tests, so a pair with a
-    NULL on either side never counts as a change. With ``null_safe=True``, NULL
-    equals only NULL.
-    """
-    tests = [~a.eqNullSafe(b) if null_safe else (a != b) for a, b in zip(old, new)]
-    acc = tests[0]
-    for test in tests[1:]:
-        acc = acc | test
-    return F.coalesce(acc, F.lit(False))
-
-
 def exact_sum(value: str | Column) -> Column:
     """Sum of a double column that does not depend on row order.
 

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import strip_one_trailing
 from tidemark.sources.tables import path_exists, write_table
 
-PRODUCT_CSV_SCHEMA = ("productid string, productname string, category string, price double, "
-                      "stockquantity double, supplier string, rating double")
 PRODUCT_CSV_FIELDS = ["productid", "productname", "category", "price", "stockquantity", "supplier", "rating"]
 
 
