@@ -69,3 +69,21 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+
+def cluster_settings(total_cores: int, shuffle_bytes_per_task: str = "256m") -> dict[str, str]:
+    """Settings for a large cluster, sized from its total executor cores.
+
+    Shuffles start at three partitions per core and adaptive execution
+    coalesces them toward ``shuffle_bytes_per_task`` and splits skewed
+    partitions (a hot key's share is cut into tasks of about that size), so a
+    partition fits executor memory whatever the data volume. Scans keep
+    Spark's 128 MB splits.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes_per_task,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": shuffle_bytes_per_task,
+        "spark.sql.files.maxPartitionBytes": "128m",
+    }
