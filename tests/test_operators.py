@@ -43,3 +43,33 @@ def test_large_k_path_equals_sorted_limit(spark):
     numbered = with_global_row_number(df, order, "n").orderBy("n").collect()
     assert [r.n for r in numbered] == list(range(1, 501))
     assert [(r.v, r.id) for r in numbered] == [tuple(r) for r in df.orderBy(*order).collect()]
+
+
+def test_missing_rows_counts_null_keys_as_missing(spark):
+    from tidemark.operators.joins import missing_rows
+    source = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    target = spark.createDataFrame([("a",), (None,)], "k string")
+    assert sorted(map(tuple, missing_rows(source, target, ["k"]).collect()), key=repr) == [("b", 2), (None, 3)]
+
+
+def test_conform_schema_by_position_and_by_name(spark):
+    import datetime as dt
+
+    import pytest
+
+    from tidemark.sources.tables import conform_schema
+    df = spark.createDataFrame([("E1", "75000.50", "2020-01-15")], "a string, b string, c string")
+    typed = conform_schema(df, "id string, salary double, hire date").first()
+    assert typed == ("E1", 75000.5, dt.date(2020, 1, 15))
+    named = conform_schema(df.select("c", "a"), "id string, salary double, hire date", ["hire", "id"]).first()
+    assert named == ("E1", None, dt.date(2020, 1, 15))
+    with pytest.raises(Exception):
+        conform_schema(df, "id string, salary double, hire int").collect()
+
+
+def test_row_changed_blind_and_null_safe(spark):
+    from tidemark.functions.columns import row_changed
+    df = spark.createDataFrame([(1, 1, None, 2), (1, 2, 3, 3), (None, None, 1, 1)], "a int, b int, c int, d int")
+    old, new = [F.col("a"), F.col("c")], [F.col("b"), F.col("d")]
+    got = df.select(row_changed(old, new).alias("x"), row_changed(old, new, null_safe=True).alias("y")).collect()
+    assert [(r.x, r.y) for r in got] == [(False, True), (True, True), (False, False)]

@@ -58,6 +58,20 @@ def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def row_changed(old: list[Column], new: list[Column], null_safe: bool = False) -> Column:
+    """True when some column pair differs.
+
+    With ``null_safe=False`` this is an ``OR`` of ``<>`` tests, so a change to
+    or from NULL alone is not seen; with ``null_safe=True`` NULL equals only
+    NULL. Never NULL itself.
+    """
+    tests = [~a.eqNullSafe(b) if null_safe else (a != b) for a, b in zip(old, new)]
+    changed = tests[0]
+    for test in tests[1:]:
+        changed = changed | test
+    return F.coalesce(changed, F.lit(False))
+
+
 def exact_sum(value: str | Column) -> Column:
     """Sum of a double column that does not depend on row order.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (as_of_date, calendar_years_between, days_between,
                                         first_field, last_field)
+from tidemark.operators.joins import missing_rows
 from tidemark.operators.ordered_prefix import first_rows_in_order
 from tidemark.operators.ranking import rank_order, top_k
 from tidemark.session import new_work_dir
@@ -162,7 +163,7 @@ def rows_for_new_ids(raw: DataFrame, existing_ids: DataFrame | None) -> DataFram
     execution splits a hot id's partition).
     """
     if existing_ids is not None:
-        raw = raw.join(existing_ids.select("employee_id").distinct(), "employee_id", "left_anti")
+        raw = missing_rows(raw, existing_ids, ["employee_id"])
     file_order = F.struct("landed_at", "file_name")
     first_file = (raw.where(F.col("employee_id").isNotNull())
                   .groupBy("employee_id").agg(F.min(file_order).alias("_first")))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import strict_iso_date
+from tidemark.operators.joins import missing_rows
 from tidemark.operators.multiset import expand_counts, net_counts
 from tidemark.operators.ordered_prefix import with_global_row_number
 from tidemark.session import new_work_dir
@@ -171,8 +172,7 @@ def delete_where(log: RosterLog, predicate: Column, stmt_text: str) -> tuple[Dat
 
 def rows_to_restore(before: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of ``before`` whose employee id no current row has; a NULL id always qualifies."""
-    current_ids = current.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-    return before.join(current_ids, "employee_id", "left_anti").select(*ROW_COLUMNS)
+    return missing_rows(before, current, ["employee_id"]).select(*ROW_COLUMNS)
 
 
 def restore_deleted(log: RosterLog, stmt_id: str) -> tuple[DataFrame, str]:

@@ -73,3 +73,22 @@ def rows_where(df: DataFrame, condition) -> DataFrame:
     """
     packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
     return df.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
+def conform_schema(df: DataFrame, schema: str, columns: list[str] | None = None) -> DataFrame:
+    """Fit rows to a declared table schema (Spark DDL), converting types explicitly.
+
+    Without ``columns`` the input's columns map to the schema by position, as
+    an ``INSERT ... SELECT`` does; with ``columns`` they map by those names and
+    schema columns not listed are NULL. A value that does not convert fails the
+    statement (ANSI cast), never silently becomes NULL.
+    """
+    from pyspark.sql.types import StructType
+    fields = StructType.fromDDL(schema).fields
+    if columns is None:
+        if len(df.columns) != len(fields):
+            raise ValueError(f"{len(df.columns)} columns for a {len(fields)}-column table")
+        return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)])
+    given = dict(zip(columns, df.columns))
+    return df.select(*[(F.col(given[f.name]) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in fields])
