@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-import json_reference as ref
+import json_rules as rules
 from conftest import assert_same_rows
 from tidemark.plans import company_sales, purchases
 
@@ -24,17 +24,17 @@ def _expected(root, table, id_col, reader):
 
 
 @pytest.mark.parametrize("where", ["small", "odd"])
-def test_purchases_match_reference(spark, request, where):
+def test_purchases_match_python_rules(spark, request, where):
     root = request.getfixturevalue(where)
-    rows, errors = _expected(root, "purchase_docs", "doc_id", ref.purchase_rows)
+    rows, errors = _expected(root, "purchase_docs", "doc_id", rules.purchase_rows)
     assert_same_rows(purchases.flat_purchases(spark, root), rows)
     assert_same_rows(purchases.purchase_doc_errors(spark, root), errors)
 
 
 @pytest.mark.parametrize("where", ["small", "odd"])
-def test_company_sales_match_reference(spark, request, where):
+def test_company_sales_match_python_rules(spark, request, where):
     root = request.getfixturevalue(where)
-    rows, errors = _expected(root, "company_reports", "report_id", ref.company_rows)
+    rows, errors = _expected(root, "company_reports", "report_id", rules.company_rows)
     assert_same_rows(company_sales.flat_sales(spark, root), rows)
     assert_same_rows(company_sales.company_report_errors(spark, root), errors)
 
