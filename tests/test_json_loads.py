@@ -80,6 +80,7 @@ def test_purchase_rules_on_edge_documents(spark):
 
 
 def test_company_rules_on_edge_documents(spark):
+    # Made-up company sales documents; the last three are defective on purpose.
     bodies = [
         '{"companies": {"Acme": {"sales_period": "2024-Q1", "total_revenue": 1000, "regions": {'
         '"north": {"total_sales": 700, "products": {"laptop": {"units_sold": 2, "revenue": "500"},'

@@ -60,6 +60,7 @@ def _feed(spark, files):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
+# Made-up full and change extracts of four and five products.
 FULL = ("product_fulldata.csv", [("P1", "Desk", "Office", 100.0, 5.0, "S1", 4.0),
                                  ("P2", "Lamp", "Home", 20.0, 9.0, "S2", 3.5),
                                  ("P3", "Mug", "Home", 5.0, 50.0, None, 4.5),

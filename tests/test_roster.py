@@ -22,6 +22,7 @@ def test_restore_then_restore_again_returns_only_null_ids(spark, odd, tmp_path):
 
 
 def test_delete_then_restore_is_identity_on_unique_ids(spark, tmp_path):
+    # Made-up employees with unique ids.
     rows = [("E1", "A", "B", "HR", 1.0, None), ("E2", "C", "D", "IT", 2.0, None), ("E3", "E", "F", "IT", None, None)]
     log = roster.RosterLog(spark, spark.createDataFrame([], ", ".join(
         f"{c} {t}" for c, t in zip(roster.LOG_COLUMNS, ["bigint", "string", "timestamp", "string", "string",

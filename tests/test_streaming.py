@@ -16,6 +16,7 @@ HEADER = "employee_id,first_name,last_name,department,salary,hire_date,location"
 
 
 def _file(spark, name, day, body_lines):
+    """A made-up landed employee file: header plus the given lines."""
     rows = [(day * 100 + i, name, dt.datetime(2024, 1, day), i + 1, text)
             for i, text in enumerate([HEADER, *body_lines])]
     return spark.createDataFrame(rows, LINE_SCHEMA)
