@@ -61,3 +61,20 @@ def test_product_files_full_then_change(spark, tmp_path):
     assert rows["P3"].supplier is None and rows["P5"].price == 60.0
     source = spark.read.parquet(str(tmp_path / "source"))
     assert source.count() == 8 and source.select("row_id").distinct().count() == 8
+
+
+def test_generic_csv_load_is_strict(spark, tmp_path):
+    import pytest
+
+    from tidemark.sources.landed_files import load_csv
+    stage = tmp_path / "csv"
+    schema = "productid string, price double"
+    # Made-up files: one clean, one with a price that is not a number.
+    _write(stage, "good.csv", "productid,price\nP1,1.5\nP2,\n")
+    rows = sorted(map(tuple, load_csv(spark, str(stage), schema).collect()), key=repr)
+    assert rows == [("P1", 1.5), ("P2", None)]
+    _write(stage, "bad.csv", "productid,price\nP3,abc\n")
+    with pytest.raises(Exception):
+        load_csv(spark, str(stage), schema).collect()
+    kept = load_csv(spark, str(stage), schema, {"mode": "DROPMALFORMED"}).collect()
+    assert sorted(r.productid for r in kept) == ["P1", "P2"]

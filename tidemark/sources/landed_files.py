@@ -27,6 +27,28 @@ def list_stage(spark: SparkSession, stage: str) -> DataFrame:
             .select("path", "length", "modificationTime"))
 
 
+# Reader options of the comma-separated format: one header line, ``\n``
+# records, no quote character, and a malformed row fails the whole load.
+CSV_FORMAT = {"header": "true", "sep": ",", "lineSep": "\n", "quote": "", "mode": "FAILFAST"}
+
+
+def load_csv(spark: SparkSession, stage: str, schema: str, options: dict[str, str] | None = None,
+             pattern: str | None = "*.csv") -> DataFrame:
+    """Every CSV file of a stage folder as typed columns (Spark DDL ``schema``).
+
+    Splittable and parallel per file split. With the default options a row
+    with the wrong number of fields or a value that does not convert fails
+    the load when it runs; pass ``{"mode": "DROPMALFORMED"}`` or
+    ``"PERMISSIVE"`` to skip or keep such rows instead. Column pruning would
+    hide bad values in unread columns, so callers that need the strict check
+    should read every column.
+    """
+    reader = spark.read.schema(schema).options(**{**CSV_FORMAT, **(options or {})})
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.csv(stage)
+
+
 def _whole_files(spark: SparkSession, stage: str, pattern: str | None) -> DataFrame:
     files = spark.read.text(stage, wholetext=True, pathGlobFilter=pattern)
     return files.select(F.col("_metadata.file_name").alias("file_name"),
