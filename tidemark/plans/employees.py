@@ -191,66 +191,50 @@ def staff_insert_new(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 # ---------------------------------------------------------------- analyses
+# Each analysis is a function of curated rows (``*_of``), so it runs as well
+# over a stored curated table; the function without the suffix derives the
+# curated rows from the landing table first.
 
-def headcount_by_department(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Curated rows per department (exact text; NULL is a group)."""
-    return curated_staff(spark, root, as_of).groupBy("department").agg(F.count("*").alias("n"))
+EARNER_COLUMNS = ["employee_id", "full_name", "annual_salary"]
 
 
-def headcount_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Curated rows per country, sorted by country (code-point order, NULL last)."""
-    return (curated_staff(spark, root, as_of).groupBy("country").agg(F.count("*").alias("n"))
-            .orderBy(F.col("country").asc_nulls_last()))
+def headcount_by_department_of(curated: DataFrame) -> DataFrame:
+    return curated.groupBy("department").agg(F.count("*").alias("n"))
 
 
-def new_hires(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rows classed ``New Hire`` (hired this calendar year or last, or later), by hire date."""
-    return (curated_staff(spark, root, as_of).where(F.col("experience_level") == "New Hire")
-            .select("employee_id", "full_name", "hire_date").orderBy("hire_date"))
+def headcount_by_country_of(curated: DataFrame) -> DataFrame:
+    return curated.groupBy("country").agg(F.count("*").alias("n")).orderBy(F.col("country").asc_nulls_last())
 
 
-def hired_within_months(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                        months: int = 12) -> DataFrame:
-    """Rows hired after ``as_of`` minus ``months`` calendar months and not after ``as_of``."""
-    today = as_of_date(as_of)
-    return (curated_staff(spark, root, as_of)
-            .where((F.col("hire_date") > F.add_months(today, -months)) & (F.col("hire_date") <= today))
+def new_hires_of(curated: DataFrame) -> DataFrame:
+    return (curated.where(F.col("experience_level") == "New Hire")
             .select("employee_id", "full_name", "hire_date").orderBy("hire_date"))
 
 
-EARNER_COLUMNS = ["employee_id", "full_name", "annual_salary"]
+def hired_within_months_of(curated: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    today = as_of_date(as_of)
+    return (curated.where((F.col("hire_date") > F.add_months(today, -months)) & (F.col("hire_date") <= today))
+            .select("employee_id", "full_name", "hire_date").orderBy("hire_date"))
 
 
-def top_earners(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
-    """The k rows with the highest annual salary (a NULL salary ranks first)."""
-    rows = curated_staff(spark, root, as_of).select(*EARNER_COLUMNS)
-    return top_k(rows, "annual_salary", k, ["employee_id", "full_name"])
+def top_earners_of(curated: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(curated.select(*EARNER_COLUMNS), "annual_salary", k, ["employee_id", "full_name"])
 
 
-def top_earners_percent(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                        fraction: float = 0.1) -> DataFrame:
-    """The first ceil(fraction x rows) rows by annual salary, exactly."""
-    rows = curated_staff(spark, root, as_of).select(*EARNER_COLUMNS)
+def top_earners_percent_of(curated: DataFrame, fraction: float = 0.1) -> DataFrame:
+    rows = curated.select(*EARNER_COLUMNS)
     k = math.ceil(fraction * rows.count())
     return first_rows_in_order(rows, rank_order("annual_salary", True, ["employee_id", "full_name"]), k)
 
 
-def top_earners_percent_approx(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                               fraction: float = 0.1, accuracy: int = 10000) -> DataFrame:
-    """Rows at or above an estimated (1 - fraction) salary quantile, in one pass.
-
-    The quantile sketch merges per partition, so this costs one aggregate and
-    one filter however large the table is; the rank error is about
-    1/accuracy of the non-null rows.
-    """
-    rows = curated_staff(spark, root, as_of).select(*EARNER_COLUMNS)
+def top_earners_percent_approx_of(curated: DataFrame, fraction: float = 0.1, accuracy: int = 10000) -> DataFrame:
+    rows = curated.select(*EARNER_COLUMNS)
     threshold = (rows.agg(F.percentile_approx("annual_salary", 1.0 - fraction, accuracy)
                           .cast("decimal(10,2)")).scalar())
-    return (rows.where(F.col("annual_salary") >= threshold)
-            .withColumn("threshold", threshold))
+    return rows.where(F.col("annual_salary") >= threshold).withColumn("threshold", threshold)
 
 
-def _expense_by_year(curated: DataFrame, worked_days: bool) -> DataFrame:
+def salary_expense_of(curated: DataFrame, worked_days: bool = False) -> DataFrame:
     hire, pay = F.col("hire_date"), F.col("annual_salary")
     hire_year = F.year(hire)
     sums = []
@@ -268,30 +252,78 @@ def _expense_by_year(curated: DataFrame, worked_days: bool) -> DataFrame:
     return curated.groupBy("department").agg(*sums)
 
 
+def long_tenure_count_of(curated: DataFrame, as_of=DEFAULT_AS_OF, years: int = 5) -> DataFrame:
+    since = calendar_years_between(F.col("hire_date"), as_of_date(as_of))
+    return curated.agg(F.count_if(since >= years).cast("bigint").alias("more_than_5_years"))
+
+
+def staff_level_mix_of(curated: DataFrame) -> DataFrame:
+    return (curated.groupBy("department", "experience_level")
+            .agg(F.count("*").alias("n"),
+                 F.count_if(F.col("bonus_eligibility") == "YES").cast("bigint").alias("bonus_yes"),
+                 F.count_if(F.col("high_potential_flag") == "YES").cast("bigint").alias("high_potential_yes")))
+
+
+def headcount_by_department(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Curated rows per department (exact text; NULL is a group)."""
+    return headcount_by_department_of(curated_staff(spark, root, as_of))
+
+
+def headcount_by_country(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Curated rows per country, sorted by country (code-point order, NULL last)."""
+    return headcount_by_country_of(curated_staff(spark, root, as_of))
+
+
+def new_hires(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows classed ``New Hire`` (hired this calendar year or last, or later), by hire date."""
+    return new_hires_of(curated_staff(spark, root, as_of))
+
+
+def hired_within_months(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+    """Rows hired after ``as_of`` minus ``months`` calendar months and not after ``as_of``."""
+    return hired_within_months_of(curated_staff(spark, root, as_of), as_of, months)
+
+
+def top_earners(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The k rows with the highest annual salary (a NULL salary ranks first)."""
+    return top_earners_of(curated_staff(spark, root, as_of), k)
+
+
+def top_earners_percent(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, fraction: float = 0.1) -> DataFrame:
+    """The first ceil(fraction x rows) rows by annual salary, exactly."""
+    return top_earners_percent_of(curated_staff(spark, root, as_of), fraction)
+
+
+def top_earners_percent_approx(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                               fraction: float = 0.1, accuracy: int = 10000) -> DataFrame:
+    """Rows at or above an estimated (1 - fraction) salary quantile, in one pass.
+
+    The quantile sketch merges per partition, so this costs one aggregate and
+    one filter however large the table is; the rank error is about
+    1/accuracy of the non-null rows.
+    """
+    return top_earners_percent_approx_of(curated_staff(spark, root, as_of), fraction, accuracy)
+
+
 def salary_expense_by_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Expense per department and year 2018-2024; the hire year is charged for the
     days before the hire date, as the original formula does (a 1 January hire costs 0)."""
-    return _expense_by_year(curated_staff(spark, root, as_of), worked_days=False)
+    return salary_expense_of(curated_staff(spark, root, as_of), worked_days=False)
 
 
 def salary_expense_worked(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Expense per department and year 2018-2024, charging the hire year for days worked."""
-    return _expense_by_year(curated_staff(spark, root, as_of), worked_days=True)
+    return salary_expense_of(curated_staff(spark, root, as_of), worked_days=True)
 
 
 def long_tenure_count(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, years: int = 5) -> DataFrame:
     """Number of rows with at least ``years`` calendar years since hire; always one row."""
-    since = calendar_years_between(F.col("hire_date"), as_of_date(as_of))
-    return (curated_staff(spark, root, as_of)
-            .agg(F.count_if(since >= years).cast("bigint").alias("more_than_5_years")))
+    return long_tenure_count_of(curated_staff(spark, root, as_of), as_of, years)
 
 
 def staff_level_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Headcount, bonus-eligible and high-potential counts per department and level."""
-    return (curated_staff(spark, root, as_of).groupBy("department", "experience_level")
-            .agg(F.count("*").alias("n"),
-                 F.count_if(F.col("bonus_eligibility") == "YES").cast("bigint").alias("bonus_yes"),
-                 F.count_if(F.col("high_potential_flag") == "YES").cast("bigint").alias("high_potential_yes")))
+    return staff_level_mix_of(curated_staff(spark, root, as_of))
 
 
 def load_staff_files(spark: SparkSession, stage: str, work_dir: str | None = None) -> DataFrame:
