@@ -28,46 +28,62 @@ FLAT_COLUMNS = ["report_id"] + LEAF_COLUMNS
 DOC_COLUMNS = ["report_id", "file_name", "landed_at", "body"]
 
 
-def _children(parent: str, key: str) -> str:
-    """Entries of the object under ``key`` of ``parent``; NULL when missing or not an object."""
-    return f"map_entries({as_object(field(parent, key))})"
-
-
-def _leaves_sql(doc: str) -> str:
-    company_num = {k: json_double(field("c.value", k))[0] for k in ("total_revenue", "total_units_sold")}
-    region_total = json_double(field("r.value", "total_sales"))[0]
-    product_num = {k: json_double(field("p.value", k))[0] for k in ("units_sold", "revenue")}
-    sales_period = f"try_variant_get({field('c.value', 'sales_period')}, '$', 'string')"
-    leaf = (f"named_struct('companies', c.key, 'sales_period', {sales_period}, "
-            f"'total_revenue', {company_num['total_revenue']}, "
-            f"'total_units_sold', {company_num['total_units_sold']}, "
-            f"'regions', r.key, 'total_sales', {region_total}, 'products', p.key, "
-            f"'units_sold', {product_num['units_sold']}, 'revenue', {product_num['revenue']})")
-    products = f"transform({_children('r.value', 'products')}, p -> {leaf})"
-    regions = (f"flatten(filter(transform({_children('c.value', 'regions')}, r -> {products}), "
-               f"x -> x IS NOT NULL))")
-    return (f"flatten(filter(transform({_children(doc, 'companies')}, c -> {regions}), "
-            f"x -> x IS NOT NULL))")
-
-
-def _bad_value_sql(doc: str) -> str:
-    def bad(v: str, key: str) -> str:
-        return json_double(field(v, key))[1]
-    product_bad = f"exists({_children('r.value', 'products')}, p -> {bad('p.value', 'units_sold')} OR {bad('p.value', 'revenue')})"
-    region_bad = f"exists({_children('c.value', 'regions')}, r -> {bad('r.value', 'total_sales')} OR {product_bad})"
-    company_bad = (f"exists({_children(doc, 'companies')}, c -> {bad('c.value', 'total_revenue')} "
-                   f"OR {bad('c.value', 'total_units_sold')} OR {region_bad})")
+def _entries(v: str, key: str) -> str:
+    """Entries of the object under ``key`` of ``v``; NULL when missing or not an object."""
+    return f"map_entries({as_object(field(v, key))})"
+
+
+def _extracted_sql(doc: str) -> str:
+    """The document's three levels with every field pulled out once.
+
+    ``array<struct<name, sales_period, total_revenue, total_units_sold, regions:
+    array<struct<name, total_sales, products: array<struct<name, units_sold,
+    revenue>>>>>>`` with the values still as variants; a level that is
+    missing or not an object is NULL.
+    """
+    products = (f"transform({_entries('r.value', 'products')}, p -> named_struct('name', p.key, "
+                f"'units_sold', {field('p.value', 'units_sold')}, 'revenue', {field('p.value', 'revenue')}))")
+    regions = (f"transform({_entries('c.value', 'regions')}, r -> named_struct('name', r.key, "
+               f"'total_sales', {field('r.value', 'total_sales')}, 'products', {products}))")
+    return (f"transform({_entries(doc, 'companies')}, c -> named_struct('name', c.key, "
+            f"'sales_period', {field('c.value', 'sales_period')}, "
+            f"'total_revenue', {field('c.value', 'total_revenue')}, "
+            f"'total_units_sold', {field('c.value', 'total_units_sold')}, 'regions', {regions}))")
+
+
+def _leaves_sql(companies: str) -> str:
+    number = {k: json_double(v)[0] for k, v in [("total_revenue", "c.total_revenue"),
+                                                ("total_units_sold", "c.total_units_sold"),
+                                                ("total_sales", "r.total_sales"),
+                                                ("units_sold", "p.units_sold"), ("revenue", "p.revenue")]}
+    leaf = (f"named_struct('companies', c.name, "
+            f"'sales_period', try_variant_get(c.sales_period, '$', 'string'), "
+            f"'total_revenue', {number['total_revenue']}, 'total_units_sold', {number['total_units_sold']}, "
+            f"'regions', r.name, 'total_sales', {number['total_sales']}, 'products', p.name, "
+            f"'units_sold', {number['units_sold']}, 'revenue', {number['revenue']})")
+    regions = f"flatten(filter(transform(c.regions, r -> transform(r.products, p -> {leaf})), x -> x IS NOT NULL))"
+    return f"flatten(filter(transform({companies}, c -> {regions}), x -> x IS NOT NULL))"
+
+
+def _bad_value_sql(companies: str) -> str:
+    def bad(v: str) -> str:
+        return json_double(v)[1]
+    product_bad = f"exists(r.products, p -> {bad('p.units_sold')} OR {bad('p.revenue')})"
+    region_bad = f"exists(c.regions, r -> {bad('r.total_sales')} OR coalesce({product_bad}, false))"
+    company_bad = (f"exists({companies}, c -> {bad('c.total_revenue')} OR {bad('c.total_units_sold')} "
+                   f"OR coalesce({region_bad}, false))")
     return f"coalesce({company_bad}, false)"
 
 
 def check_company_reports(reports: DataFrame) -> DataFrame:
     """Each document with ``reason`` (NULL when it loads) and ``leaves``, its typed leaf rows."""
     parsed = with_parsed_document(reports.select(*[c for c in DOC_COLUMNS if c in reports.columns]))
+    extracted = parsed.withColumn("_companies", F.expr(_extracted_sql("_doc")))
     not_object = F.expr(f"{as_object('_doc')} IS NULL")
-    reason = document_reason((not_object, "not_object"), F.expr(_bad_value_sql("_doc")))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("leaves", F.expr(_leaves_sql("_doc")))
-            .drop("_wrapped", "_doc"))
+    reason = document_reason((not_object, "not_object"), F.expr(_bad_value_sql("_companies")))
+    return (extracted.withColumn("reason", reason)
+            .withColumn("leaves", F.expr(_leaves_sql("_companies")))
+            .drop("_wrapped", "_doc", "_companies"))
 
 
 def explode_leaves(checked: DataFrame) -> DataFrame:

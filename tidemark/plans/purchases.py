@@ -46,13 +46,15 @@ DOC_COLUMNS = ["doc_id", "file_name", "landed_at", "body"]
 
 
 def _typed_items_sql(array_sql: str) -> str:
+    # Each field is pulled out of its element once, then converted and checked.
+    raw = ", ".join(f"'{name}', {field('e', name)}" for name, _ in PURCHASE_FIELDS)
     parts, bad = [], []
     for name, convert in PURCHASE_FIELDS:
-        value, is_bad = convert(field("e", name))
+        value, is_bad = convert(f"r.{name}")
         parts.append(f"'{name}', {value}")
         bad.append(is_bad)
-    return (f"transform({array_sql}, e -> named_struct({', '.join(parts)}, "
-            f"'_bad', {' OR '.join(bad)}))")
+    return (f"transform(transform({array_sql}, e -> named_struct({raw})), "
+            f"r -> named_struct({', '.join(parts)}, '_bad', {' OR '.join(bad)}))")
 
 
 def check_purchase_docs(docs: DataFrame) -> DataFrame:
