@@ -104,3 +104,38 @@ def test_actions_label_every_row(spark):
 def test_change_feed_pushes_the_window_into_the_scan(spark, small):
     plan = products.product_change_feed(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "loaded_at" in plan.split("PushedFilters")[1][:300]
+
+
+def test_actions_across_many_blocks_match_replay(spark, monkeypatch):
+    import random
+
+    from tidemark.operators import scd1
+    monkeypatch.setattr(scd1, "ACTION_BLOCK", 3)
+    rng = random.Random(7)
+    files = []
+    for n in range(20):
+        # Made-up loads of two products whose values flip between a few states, NULLs included.
+        lines = [(k, "N", "C", rng.choice([1.0, 2.0, None]), 1.0, rng.choice(["S1", None]), 4.0)
+                 for k in ("P1", "P1", "P2")]
+        files.append((f"product_changedata_{n:02d}.csv", lines))
+    feed = _feed(spark, files)
+    actions = {r.row_id: r.action for r in merge_actions(feed, KEY, ATTRIBUTES).collect()}
+    rows = sorted(map(tuple, feed.collect()), key=lambda r: r[0])
+    expected, target = {}, {}
+    for n in range(20):
+        load = [r for r in rows if r[1] == f"product_changedata_{n:02d}.csv"]
+        last = {}
+        for r in load:
+            if r[5] in last:
+                expected[last[r[5]][0]] = "superseded"
+            last[r[5]] = r
+        for key, r in last.items():
+            new = tuple(r[6:])
+            old = target.get(key)
+            if old is None:
+                expected[r[0]], target[key] = "insert", new
+            elif any(a is not None and c is not None and a != c for a, c in zip(old, new)):
+                expected[r[0]], target[key] = "update", new
+            else:
+                expected[r[0]] = "unchanged"
+    assert actions == expected

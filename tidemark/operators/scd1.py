@@ -51,30 +51,45 @@ def _versions(rows: DataFrame, key: str, order: Sequence[str], attributes: Seque
     return rows.select(key, F.struct(*sort_key, *[F.col(c) for c in (*extra, *attributes)]).alias("_v"))
 
 
+# Versions per block when recording what the fold did with each version.
+ACTION_BLOCK = 256
+
+
 def fold_versions(versions: DataFrame, key: str, attributes: Sequence[str], null_safe: bool,
                   with_actions: bool = False) -> DataFrame:
     """Fold each key's versions in sort order; returns the final row per key.
 
     With ``with_actions`` also returns ``_actions``: for every version, whether
-    it was inserted, updated the row, or left it unchanged.
+    it was inserted, updated the row, or left it unchanged. Arrays cannot be
+    appended to in place, so recording actions step by step would cost
+    quadratic time in a key's versions; instead the versions are cut into
+    blocks and each block's actions are recorded in a short array of their
+    own, so the work is linear in the versions times the block size.
     """
     element = versions.schema["_v"].dataType.simpleString()
     grouped = versions.groupBy(key).agg(F.array_sort(F.collect_list("_v")).alias("_vs"))
-    changed = _changed_sql("acc.cur", "x", attributes, null_safe)
     if not with_actions:
-        fold = (f"aggregate(_vs, CAST(NULL AS {element}), "
-                f"(cur, x) -> CASE WHEN cur IS NULL OR {_changed_sql('cur', 'x', attributes, null_safe)} "
-                f"THEN x ELSE cur END)")
+        step = f"CASE WHEN cur IS NULL OR {_changed_sql('cur', 'x', attributes, null_safe)} THEN x ELSE cur END"
+        fold = f"aggregate(_vs, CAST(NULL AS {element}), (cur, x) -> {step})"
         return grouped.select(key, F.expr(fold).alias("_final"))
-    acts = "array<struct<row_id:bigint,action:string>>"
-    step = (f"named_struct('cur', CASE WHEN acc.cur IS NULL OR {changed} THEN x ELSE acc.cur END, "
-            f"'acts', array_append(acc.acts, named_struct('row_id', x.row_id, 'action', "
-            f"CASE WHEN x._phase = 0 THEN NULL WHEN acc.cur IS NULL THEN 'insert' "
-            f"WHEN {changed} THEN 'update' ELSE 'unchanged' END)))")
-    fold = (f"aggregate(_vs, named_struct('cur', CAST(NULL AS {element}), 'acts', CAST(array() AS {acts})), "
-            f"(acc, x) -> {step})")
-    return grouped.select(key, F.expr(fold).alias("_r")).select(
-        key, F.col("_r.cur").alias("_final"), F.col("_r.acts").alias("_actions"))
+    b = ACTION_BLOCK
+    blocks = f"transform(sequence(0, (size(_vs) - 1) div {b}), i -> slice(_vs, i * {b} + 1, {b}))"
+    changed = _changed_sql("acc.cur", "x", attributes, null_safe)
+    acts_type = "array<struct<row_id:bigint,action:string>>"
+    record = (f"named_struct('cur', CASE WHEN acc.cur IS NULL OR {changed} THEN x ELSE acc.cur END, "
+              f"'acts', array_append(acc.acts, named_struct('row_id', x.row_id, 'action', "
+              f"CASE WHEN x._phase = 0 THEN NULL WHEN acc.cur IS NULL THEN 'insert' "
+              f"WHEN {changed} THEN 'update' ELSE 'unchanged' END)), 'done', acc.done)")
+    # The inner fold starts a block from the state the outer fold has reached,
+    # records the block's actions, and its finish step adds them to the
+    # finished blocks; appends thus copy at most one block's worth of entries.
+    block = (f"aggregate(blk, named_struct('cur', outer.cur, 'acts', CAST(array() AS {acts_type}), "
+             f"'done', outer.done), (acc, x) -> {record}, "
+             f"r -> named_struct('cur', r.cur, 'done', array_append(r.done, r.acts)))")
+    fold = (f"aggregate({blocks}, named_struct('cur', CAST(NULL AS {element}), "
+            f"'done', CAST(array() AS array<{acts_type}>)), (outer, blk) -> {block})")
+    return (grouped.select(key, F.expr(fold).alias("_r"))
+            .select(key, F.col("_r.cur").alias("_final"), F.flatten("_r.done").alias("_actions")))
 
 
 def merge_scd1(target: DataFrame | None, changes: DataFrame, key: str, attributes: Sequence[str],
