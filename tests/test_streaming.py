@@ -67,3 +67,21 @@ def test_product_merge_resume_and_replay(spark, small, tmp_path):
     batch_id = int(last.rsplit("=", 1)[1])
     product_merge.merge_batch(feed.where(feed.loaded_at > cut), batch_id, target)
     assert_same_rows(product_merge.read_dimension(spark, target), expected)
+
+
+def test_merge_stream_keeps_only_recent_snapshots_of_its_run(spark, small, tmp_path):
+    from tidemark.sources.tables import list_children
+    feed = spark.read.parquet(f"{small}/product_feed.parquet")
+    landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
+    loads = feed.select("file_name", "loaded_at").distinct().orderBy("loaded_at", "file_name").collect()
+    files = [r.file_name for r in loads[:4]]
+    for name in files:
+        feed.where(feed.file_name == name).write.parquet(landing, mode="append")
+    query = product_merge.start_product_merge(spark, landing, feed.schema, target, checkpoint,
+                                              trigger={"availableNow": True}, keep_snapshots=1,
+                                              max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    assert len([n for n in list_children(spark, target) if n.startswith("v=")]) == 1
+    expected = merge_scd1(None, feed.where(feed.file_name.isin(files)), KEY, ATTRIBUTES).collect()
+    assert_same_rows(product_merge.read_dimension(spark, target), expected)

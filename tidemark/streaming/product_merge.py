@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans.products import ATTRIBUTES, KEY, PRODUCT_COLUMNS
-from tidemark.sources.tables import list_children, write_table
+from tidemark.sources.tables import list_children, remove_path, write_table
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
 _TARGET_SCHEMA = ("productid string, productname string, category string, price double, "
@@ -55,28 +55,59 @@ def read_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*PRODUCT_COLUMNS)
 
 
-def merge_batch(changes: DataFrame, batch_id: int, target_dir: str, null_safe: bool = False) -> None:
-    """Merge one micro-batch of source rows into a new snapshot of the dimension."""
+def merge_batch(changes: DataFrame, batch_id: int, target_dir: str, null_safe: bool = False) -> str | None:
+    """Merge one micro-batch of source rows into a new snapshot of the dimension.
+
+    Returns the snapshot written, or None for an empty batch.
+    """
     spark = changes.sparkSession
     base = latest_snapshot(spark, target_dir, below=batch_id)
     target = spark.read.parquet(base) if base else None
     changes = changes.persist()
     try:
         if changes.isEmpty():
-            return
+            return None
         merged = merge_scd1(target, changes, KEY, ATTRIBUTES, null_safe)
-        write_table(merged, f"{target_dir}/{_snapshot_name(batch_id)}", "overwrite")
+        path = f"{target_dir}/{_snapshot_name(batch_id)}"
+        write_table(merged, path, "overwrite")
+        return path
     finally:
         changes.unpersist()
 
 
+# Snapshots written by one run of the stream that are kept: the newest, and
+# the one before it, which a replay of the newest batch reads as its base.
+KEEP_SNAPSHOTS = 2
+
+
 def start_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
                         target_dir: str, checkpoint_dir: str, null_safe: bool = False,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Start the merge stream: on each trigger, merge newly appended source rows."""
-    stream = spark.readStream.schema(source_schema).parquet(source_dir)
-    return (stream.writeStream
-            .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, target_dir, null_safe))
+                        trigger: dict | None = None, keep_snapshots: int = KEEP_SNAPSHOTS,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the merge stream: on each trigger, merge newly appended source rows.
+
+    ``max_files_per_trigger`` bounds how many new source files one batch
+    takes (for example while catching up on a backlog); the fold makes the
+    result the same however the loads are split into batches.
+
+    Each run removes the snapshots it wrote itself once ``keep_snapshots``
+    newer ones exist, so storage does not grow with the number of batches;
+    snapshots from earlier runs are left as they are.
+    """
+    written: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        path = merge_batch(batch, batch_id, target_dir, null_safe)
+        if path is not None and path not in written:
+            written.append(path)
+        while len(written) > keep_snapshots:
+            remove_path(spark, written.pop(0))
+
+    reader = spark.readStream.schema(source_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_dir)
+    return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_MINUTE))
             .start())
