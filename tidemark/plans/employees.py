@@ -21,7 +21,7 @@ from tidemark.operators.ranking import rank_order, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.staff_csv import (RAW_COLUMNS, RAW_SCHEMA_DDL, accepted_staff_rows,
                                         check_staff_lines, rejected_staff_lines)
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import path_exists, read_table, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 EXPENSE_YEARS = list(range(2024, 2017, -1))
@@ -167,15 +167,15 @@ def rows_for_new_ids(raw: DataFrame, existing_ids: DataFrame | None) -> DataFram
     file_order = F.struct("landed_at", "file_name")
     first_file = (raw.where(F.col("employee_id").isNotNull())
                   .groupBy("employee_id").agg(F.min(file_order).alias("_first")))
-    keyed = (raw.where(F.col("employee_id").isNotNull()).join(first_file, "employee_id")
-             .where(file_order == F.col("_first")).drop("_first"))
-    return keyed.unionByName(raw.where(F.col("employee_id").isNull()))
+    # A NULL id matches no group, so the left join keeps those rows as they are.
+    return (raw.join(first_file, "employee_id", "left")
+            .where(F.col("employee_id").isNull() | (file_order == F.col("_first")))
+            .drop("_first").select(*raw.columns))
 
 
 def append_new_employees(spark: SparkSession, raw: DataFrame, curated_path: str,
                          as_of=DEFAULT_AS_OF) -> None:
     """Append curated rows for ids the table lacks; earlier rows are never rewritten."""
-    from tidemark.sources.tables import path_exists
     existing = spark.read.parquet(curated_path) if path_exists(spark, curated_path) else None
     new_rows = curate(rows_for_new_ids(raw, existing), as_of).select(*CURATED_COLUMNS)
     write_table(new_rows, curated_path, "append")
