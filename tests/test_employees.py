@@ -69,9 +69,18 @@ def test_calendar_years_not_whole_years(lines):
     assert employees.curate(raw, dt.date(2025, 1, 1)).first().experience_level == "Senior"
 
 
-def test_strict_load_fails_without_writing(spark, small):
+def test_strict_load_fails_without_writing(spark, small, tmp_path):
+    from tidemark.sources.tables import list_children
     with pytest.raises(ValueError, match="line"):
-        employees.staff_strict_load(spark, small)
+        employees.staff_strict_load(spark, small, str(tmp_path / "strict"))
+    assert list_children(spark, str(tmp_path / "strict")) == []
+
+
+def test_strict_load_of_clean_lines(spark, lines, tmp_path, monkeypatch):
+    clean = lines.where("line_no <= 8")
+    monkeypatch.setattr(employees, "staff_lines", lambda spark, root: clean)
+    raw = employees.staff_strict_load(spark, "unused", str(tmp_path / "strict"))
+    assert sorted(r.employee_id for r in raw.collect()) == ["E1", "E2", "E3", "E4", "E5", "E6", "E7"]
 
 
 def test_named_file_must_exist(spark, small):

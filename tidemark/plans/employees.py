@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tidemark.operators.ranking import rank_order, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.staff_csv import (RAW_COLUMNS, RAW_SCHEMA_DDL, accepted_staff_rows,
                                         check_staff_lines, rejected_staff_lines)
-from tidemark.sources.tables import path_exists, read_table, write_table
+from tidemark.sources.tables import path_exists, read_table, remove_path, write_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 EXPENSE_YEARS = list(range(2024, 2017, -1))
@@ -110,15 +111,21 @@ def staff_raw_load(spark: SparkSession, root: str, work_dir: str | None = None)
 
 
 def staff_strict_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """All-or-nothing load: one malformed line fails the load and nothing is written."""
-    checked = check_staff_lines(staff_lines(spark, root))
-    bad = rejected_staff_lines(checked).limit(1).collect()
+    """All-or-nothing load: one malformed line fails the load and no raw table is left.
+
+    The lines are parsed once, into a newly named table of this run split by
+    outcome; if the rejected half holds any line, that new table is removed
+    again and the load fails naming a bad file and line.
+    """
+    work_dir = work_dir or new_work_dir(spark, "staff-strict")
+    table = f"{work_dir}/lines-{uuid.uuid4().hex[:12]}"
+    load_checked_lines(check_staff_lines(staff_lines(spark, root)), table)
+    bad = quarantined_lines(spark, table).orderBy("file_name", "line_no").limit(1).collect()
     if bad:
+        remove_path(spark, table)
         row = bad[0]
         raise ValueError(f"load rejected: {row.file_name} line {row.line_no} ({row.reason})")
-    work_dir = work_dir or new_work_dir(spark, "staff-strict")
-    write_table(accepted_staff_rows(checked), f"{work_dir}/raw", "append")
-    return spark.read.parquet(f"{work_dir}/raw")
+    return raw_rows(spark, table)
 
 
 def first_landed_file(lines: DataFrame) -> str | None:
