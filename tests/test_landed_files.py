@@ -78,3 +78,23 @@ def test_generic_csv_load_is_strict(spark, tmp_path):
         load_csv(spark, str(stage), schema).collect()
     kept = load_csv(spark, str(stage), schema, {"mode": "DROPMALFORMED"}).collect()
     assert sorted(r.productid for r in kept) == ["P1", "P2"]
+
+
+def test_line_numbers_are_exact_across_many_splits(spark, tmp_path):
+    stage = tmp_path / "big"
+    # Made-up lines of varying length, some blank and some ending in a carriage return.
+    lines = [("" if i % 17 == 0 else f"row {i}," + "x" * (i % 23)) + ("\r" if i % 5 == 0 else "")
+             for i in range(1, 400)]
+    _write(stage, "data.csv", "\n".join(lines) + "\n")
+    _write(stage, "small.csv", "a\nb")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = landed_lines(spark, str(stage))
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((r.file_name, r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = sorted([("data.csv", i + 1, text) for i, text in enumerate(lines)] +
+                      [("small.csv", 1, "a"), ("small.csv", 2, "b")])
+    assert rows == expected

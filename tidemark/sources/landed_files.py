@@ -2,15 +2,14 @@
 
 The loaders work on rows that carry the file they came from, its landing
 time (the file's modification time) and a position in the file: one row per
-text line for CSV files, one row per JSON document for JSON files. Each file
-is read whole (``wholetext``) and split inside its task, which gives exact
-line numbers; a single file must therefore fit in one string (2 GiB), and
-parallelism comes from the number of files.
+text line for CSV files, one row per JSON document for JSON files. Lines are
+read in parallel splits with exact line numbers; only a JSON file that holds
+one document is read whole, since the document cannot be split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import strip_one_trailing
@@ -57,18 +56,30 @@ def _whole_files(spark: SparkSession, stage: str, pattern: str | None) -> DataFr
 
 
 def landed_lines(spark: SparkSession, stage: str, pattern: str | None = "*.csv") -> DataFrame:
-    """One row per text line of every file: ``file_name, landed_at, line_no, line`` (1-based).
-
-    Lines split on ``\\n``; a carriage return before it stays on the line, as
-    the parsers expect. The empty piece after a final newline is not a line.
+    """One row per text line of every file: ``line_id, file_name, landed_at, line_no, line`` (1-based).
+
+    Lines split on ``\n`` only; a carriage return before it stays on the line,
+    as the parsers expect, and a final newline ends the last line. Files are
+    read in parallel splits, so a single very large file is spread over many
+    tasks: each split's lines are counted, a window over each file's splits
+    (a handful of rows per file) turns the counts into offsets, and a line's
+    number is its split's offset plus its position in the split.
     """
-    files = _whole_files(spark, stage, pattern)
-    pieces = files.select("file_name", "landed_at", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-                          F.size(F.split("value", "\n", -1)).alias("_n"))
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return (pieces.where(~last_empty)
-            .select(F.xxhash64("file_name", "landed_at", "pos").alias("line_id"), "file_name", "landed_at",
-                    (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    rows = (spark.read.text(stage, lineSep="\n", pathGlobFilter=pattern)
+            .select(F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_modification_time").alias("landed_at"),
+                    F.col("_metadata.file_block_start").alias("_split"),
+                    F.monotonically_increasing_id().alias("_row"),
+                    F.col("value").alias("line")))
+    splits = (rows.groupBy("file_name", "landed_at", "_split")
+              .agg(F.count("*").alias("_n"), F.min("_row").alias("_first")))
+    earlier = Window.partitionBy("file_name", "landed_at").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return (rows.join(splits, ["file_name", "landed_at", "_split"])
+            .select(F.xxhash64("file_name", "landed_at", line_no).alias("line_id"), "file_name", "landed_at",
+                    line_no.alias("line_no"), "line"))
 
 
 def landed_documents(spark: SparkSession, stage: str, one_per_file: bool,
@@ -76,14 +87,16 @@ def landed_documents(spark: SparkSession, stage: str, one_per_file: bool,
     """One row per JSON document: ``<id_col>, file_name, landed_at, body``.
 
     With ``one_per_file`` each file is one document (which may span lines);
-    otherwise each non-blank line is a document (JSON Lines). Ids are stable
-    hashes of the file, its landing time and the document's position.
+    otherwise each non-blank line is a document (JSON Lines), read in parallel
+    splits like ``landed_lines``. Ids are stable hashes of the file, its
+    landing time and the document's position.
     """
-    files = _whole_files(spark, stage, pattern)
     if one_per_file:
-        docs = files.select("file_name", "landed_at", F.lit(0).alias("pos"), F.col("value").alias("body"))
+        docs = _whole_files(spark, stage, pattern).select(
+            "file_name", "landed_at", F.lit(0).alias("pos"), F.col("value").alias("body"))
     else:
-        docs = (files.select("file_name", "landed_at", F.posexplode(F.split("value", "\n", -1)).alias("pos", "body"))
+        docs = (landed_lines(spark, stage, pattern)
+                .select("file_name", "landed_at", (F.col("line_no") - 1).alias("pos"), F.col("line").alias("body"))
                 .where(F.trim("body") != ""))
     return docs.select(F.xxhash64("file_name", "landed_at", "pos").alias(id_col), "file_name", "landed_at", "body")
 
