@@ -313,8 +313,8 @@ def top_earners_percent_approx(spark: SparkSession, root: str, as_of=DEFAULT_AS_
 
 
 def salary_expense_by_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Expense per department and year 2018-2024; the hire year is charged for the
-    days before the hire date, as the original formula does (a 1 January hire costs 0)."""
+    """Expense per department and year 2018-2024; the hire year is charged
+    annual salary x (day of year - 1) / 365, so a 1 January hire costs 0 that year."""
     return salary_expense_of(curated_staff(spark, root, as_of), worked_days=False)
 
 
