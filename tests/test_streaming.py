@@ -8,6 +8,7 @@ from conftest import assert_same_rows
 from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans import purchases
 from tidemark.plans.products import ATTRIBUTES, KEY
+from tidemark.sources.tables import list_children
 from tidemark.streaming import landed_loads, product_merge
 from tidemark.streaming.file_loads import run_until_caught_up
 
@@ -70,7 +71,6 @@ def test_product_merge_resume_and_replay(spark, small, tmp_path):
 
 
 def test_merge_stream_keeps_only_recent_snapshots_of_its_run(spark, small, tmp_path):
-    from tidemark.sources.tables import list_children
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
     loads = feed.select("file_name", "loaded_at").distinct().orderBy("loaded_at", "file_name").collect()
@@ -85,3 +85,24 @@ def test_merge_stream_keeps_only_recent_snapshots_of_its_run(spark, small, tmp_p
     assert len([n for n in list_children(spark, target) if n.startswith("v=")]) == 1
     expected = merge_scd1(None, feed.where(feed.file_name.isin(files)), KEY, ATTRIBUTES).collect()
     assert_same_rows(product_merge.read_dimension(spark, target), expected)
+
+
+def test_bucketed_merge_matches_full_merge_and_survives_replay(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/product_feed.parquet")
+    landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
+    loads = feed.select("file_name", "loaded_at").distinct().orderBy("loaded_at", "file_name").collect()
+    for load in loads:
+        feed.where((feed.file_name == load.file_name) & (feed.loaded_at == load.loaded_at)).write.parquet(
+            landing, mode="append")
+    query = product_merge.start_bucketed_product_merge(spark, landing, feed.schema, target, checkpoint,
+                                                       buckets=8, trigger={"availableNow": True},
+                                                       max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
+    expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
+    assert_same_rows(product_merge.read_bucketed_dimension(spark, target), expected)
+    last = max(int(n[2:]) for n in list_children(spark, target) if n.startswith("v="))
+    last_load = loads[-1]
+    replayed = feed.where((feed.file_name == last_load.file_name) & (feed.loaded_at == last_load.loaded_at))
+    product_merge.merge_batch_bucketed(replayed, last, target, 8)
+    assert_same_rows(product_merge.read_bucketed_dimension(spark, target), expected)

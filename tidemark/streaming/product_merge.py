@@ -17,6 +17,7 @@ finished snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -128,3 +129,96 @@ def run_product_pipeline(spark: SparkSession, stage: str, file_names: list[str],
         run_until_caught_up(start_product_merge(spark, source_table, schema, target_dir, checkpoint_dir,
                                                 null_safe=null_safe, trigger={"availableNow": True}))
     return read_dimension(spark, target_dir)
+
+
+# ---------------------------------------------------------------- bucketed layout
+# With ``buckets`` set, batch N writes ``v=N/bucket=b`` only for the key-hash
+# buckets its rows touch, each rebuilt from that bucket's newest finished
+# version below N. The dimension is every bucket's newest finished version, so
+# a batch costs in proportion to the buckets it touches, not the whole table.
+
+def _bucket_of(key_col: str, buckets: int):
+    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
+
+
+def bucket_versions(spark: SparkSession, target_dir: str, below: int | None = None) -> dict[int, str]:
+    """For each bucket, the folder of its newest finished version (below ``below`` if given)."""
+    newest: dict[int, str] = {}
+    versions = sorted((int(n[2:]) for n in list_children(spark, target_dir) if n.startswith("v=")), reverse=True)
+    for batch_id in versions:
+        if below is not None and batch_id >= below:
+            continue
+        folder = f"{target_dir}/{_snapshot_name(batch_id)}"
+        children = list_children(spark, folder)
+        if "_SUCCESS" not in children:
+            continue
+        for name in children:
+            if name.startswith("bucket="):
+                newest.setdefault(int(name.split("=", 1)[1]), f"{folder}/{name}")
+    return newest
+
+
+def read_bucketed_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The product dimension of a bucketed target: every bucket's newest finished version."""
+    paths = sorted(bucket_versions(spark, target_dir).values())
+    if not paths:
+        return spark.createDataFrame([], _TARGET_SCHEMA)
+    return spark.read.schema(_TARGET_SCHEMA).parquet(*paths).select(*PRODUCT_COLUMNS)
+
+
+def merge_batch_bucketed(changes: DataFrame, batch_id: int, target_dir: str, buckets: int,
+                         null_safe: bool = False) -> str | None:
+    """Merge one micro-batch into new versions of the buckets its keys fall in."""
+    spark = changes.sparkSession
+    changes = changes.persist()
+    try:
+        touched = [r.b for r in changes.select(_bucket_of(KEY, buckets).alias("b")).distinct().collect()]
+        if not touched:
+            return None
+        bases = bucket_versions(spark, target_dir, below=batch_id)
+        paths = sorted(bases[b] for b in touched if b in bases)
+        target = spark.read.schema(_TARGET_SCHEMA).parquet(*paths) if paths else None
+        merged = merge_scd1(target, changes, KEY, ATTRIBUTES, null_safe)
+        path = f"{target_dir}/{_snapshot_name(batch_id)}"
+        write_table(merged.withColumn("bucket", _bucket_of(KEY, buckets)), path, "overwrite",
+                    partition_by=["bucket"])
+        return path
+    finally:
+        changes.unpersist()
+
+
+def _superseded(spark: SparkSession, target_dir: str, version_path: str) -> bool:
+    """True when every bucket of ``version_path`` has a newer finished version."""
+    newest = bucket_versions(spark, target_dir)
+    return all(newest.get(int(name.split("=", 1)[1])) != f"{version_path}/{name}"
+               for name in list_children(spark, version_path) if name.startswith("bucket="))
+
+
+def start_bucketed_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
+                                 target_dir: str, checkpoint_dir: str, buckets: int = 64,
+                                 null_safe: bool = False, trigger: dict | None = None,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The scheduled merge writing only touched key-hash buckets per batch.
+
+    A run removes a version it wrote itself once every bucket in it has a
+    newer finished version and it is not among the two newest it wrote (a
+    replay of the newest batch reads the one before).
+    """
+    written: list[str] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        path = merge_batch_bucketed(batch, batch_id, target_dir, buckets, null_safe)
+        if path is not None and path not in written:
+            written.append(path)
+        for old in list(written[:-KEEP_SNAPSHOTS]):
+            if _superseded(spark, target_dir, old):
+                remove_path(spark, old)
+                written.remove(old)
+
+    reader = spark.readStream.schema(source_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source_dir).writeStream.foreachBatch(merge)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or EVERY_MINUTE))
+            .start())
