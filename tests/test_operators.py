@@ -73,3 +73,21 @@ def test_row_changed_blind_and_null_safe(spark):
     old, new = [F.col("a"), F.col("c")], [F.col("b"), F.col("d")]
     got = df.select(row_changed(old, new).alias("x"), row_changed(old, new, null_safe=True).alias("y")).collect()
     assert [(r.x, r.y) for r in got] == [(False, True), (True, True), (False, False)]
+
+
+def test_generic_flattens(spark):
+    from tidemark.operators.flatten import extract_fields, flatten_array, flatten_nested
+    # A made-up nested sales document and a made-up purchase array.
+    doc = ('{"companies": {"Acme": {"regions": {"north": {"products": {"laptop": {"revenue": 500}, '
+           '"phone": {"revenue": 200}}}, "west": {"products": {}}}}, "Bolt": {"regions": {"south": '
+           '{"products": {"laptop": {"revenue": 900}}}}}}}')
+    df = spark.createDataFrame([(doc,)], "body string").select(F.parse_json("body").alias("v"))
+    leaves = flatten_nested(df, "v", [("companies", "c"), ("regions", "r"), ("products", "p")])
+    got = sorted((r.c_key, r.r_key, r.p_key, r.revenue) for r in
+                 leaves.select("c_key", "r_key", "p_key", *extract_fields("p_value", {"revenue": "double"})).collect())
+    assert got == [("Acme", "north", "laptop", 500.0), ("Acme", "north", "phone", 200.0),
+                   ("Bolt", "south", "laptop", 900.0)]
+    arr = spark.createDataFrame([('[{"a": 1}, {"a": "2"}]',), ('{"a": 3}',)], "body string").select(
+        F.parse_json("body").alias("v"))
+    rows = flatten_array(arr, "v").select("pos", *extract_fields("value", {"a": "bigint"})).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1), (1, 2)]
