@@ -139,3 +139,11 @@ def test_actions_across_many_blocks_match_replay(spark, monkeypatch):
             else:
                 expected[r[0]] = "unchanged"
     assert actions == expected
+
+
+@pytest.mark.parametrize("at", [dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc),
+                                dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)])
+def test_target_as_of_matches_replay_of_earlier_loads(spark, small, at):
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{small}/product_feed.parquet') "
+                      f"WHERE loaded_at <= TIMESTAMPTZ '{at.isoformat()}'").fetchall()
+    assert_same_rows(products.product_target_as_of(spark, small, at), replay(rows))

@@ -83,3 +83,12 @@ def test_company_analyses(spark, request, where):
     con.register("s", _flat(root, "company_reports", "report_id", rules.company_rows))
     for name, sql in SALES_SQL.items():
         assert_same_rows(getattr(company_sales, name)(spark, root), con.execute(sql).fetchall())
+
+
+def test_views_publish_every_analysis(spark, small, tmp_path):
+    from tidemark.plans import views
+    listing = {r.view_name: (r.reads, r.n_rows) for r in views.analysis_views(spark, small, str(tmp_path)).collect()}
+    assert listing["top_region"][0] == "sales_by_region"
+    assert listing["top_companies"][0] == "revenue_by_company"
+    assert listing["sales_by_region"][1] == purchases.sales_by_region(spark, small).count()
+    assert spark.table("top_companies").count() == listing["top_companies"][1] <= 3
