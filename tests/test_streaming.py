@@ -60,7 +60,7 @@ def test_product_merge_resume_and_replay(spark, small, tmp_path):
     for part in (feed.where(feed.loaded_at <= cut), feed.where(feed.loaded_at > cut)):
         part.write.parquet(landing, mode="append")
         run_until_caught_up(product_merge.start_product_merge(
-            spark, landing, feed.schema, target, checkpoint, trigger={"availableNow": True}))
+            spark, landing, feed.schema, target, checkpoint, trigger={"availableNow": True}, buckets=None))
     resumed = product_merge.read_dimension(spark, target)
     expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
     assert_same_rows(resumed, expected)
@@ -79,7 +79,7 @@ def test_merge_stream_keeps_only_recent_snapshots_of_its_run(spark, small, tmp_p
         feed.where(feed.file_name == name).write.parquet(landing, mode="append")
     query = product_merge.start_product_merge(spark, landing, feed.schema, target, checkpoint,
                                               trigger={"availableNow": True}, keep_snapshots=1,
-                                              max_files_per_trigger=1)
+                                              max_files_per_trigger=1, buckets=None)
     query.awaitTermination()
     assert len(query.recentProgress) >= 4
     assert len([n for n in list_children(spark, target) if n.startswith("v=")]) == 1
@@ -101,6 +101,7 @@ def test_bucketed_merge_matches_full_merge_and_survives_replay(spark, small, tmp
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
     expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
     assert_same_rows(product_merge.read_bucketed_dimension(spark, target), expected)
+    assert_same_rows(product_merge.read_dimension(spark, target), expected)
     last = max(int(n[2:]) for n in list_children(spark, target) if n.startswith("v="))
     last_load = loads[-1]
     replayed = feed.where((feed.file_name == last_load.file_name) & (feed.loaded_at == last_load.loaded_at))

@@ -49,10 +49,15 @@ def latest_snapshot(spark: SparkSession, target_dir: str, below: int | None = No
 
 
 def read_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The product dimension as of the newest finished merge (empty before the first)."""
+    """The product dimension as of the newest finished merge (empty before the first).
+
+    Works for both layouts: whole snapshots, and key-hash buckets.
+    """
     path = latest_snapshot(spark, target_dir)
     if path is None:
         return spark.createDataFrame([], _TARGET_SCHEMA)
+    if any(name.startswith("bucket=") for name in list_children(spark, path)):
+        return read_bucketed_dimension(spark, target_dir)
     return spark.read.parquet(path).select(*PRODUCT_COLUMNS)
 
 
@@ -81,12 +86,21 @@ def merge_batch(changes: DataFrame, batch_id: int, target_dir: str, null_safe: b
 KEEP_SNAPSHOTS = 2
 
 
+# Key-hash buckets of the dimension by default; a batch rewrites only those it touches.
+DEFAULT_BUCKETS = 64
+
+
 def start_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
                         target_dir: str, checkpoint_dir: str, null_safe: bool = False,
                         trigger: dict | None = None, keep_snapshots: int = KEEP_SNAPSHOTS,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        buckets: int | None = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the merge stream: on each trigger, merge newly appended source rows.
 
+    With ``buckets`` (the default) each batch rewrites only the key-hash
+    buckets it touches (see ``start_bucketed_product_merge``); with
+    ``buckets=None`` each batch writes a whole new snapshot.
+
     ``max_files_per_trigger`` bounds how many new source files one batch
     takes (for example while catching up on a backlog); the fold makes the
     result the same however the loads are split into batches.
@@ -95,6 +109,9 @@ def start_product_merge(spark: SparkSession, source_dir: str, source_schema: Str
     newer ones exist, so storage does not grow with the number of batches;
     snapshots from earlier runs are left as they are.
     """
+    if buckets:
+        return start_bucketed_product_merge(spark, source_dir, source_schema, target_dir, checkpoint_dir,
+                                            buckets, null_safe, trigger, max_files_per_trigger)
     written: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
