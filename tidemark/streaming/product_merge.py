@@ -86,8 +86,10 @@ def merge_batch(changes: DataFrame, batch_id: int, target_dir: str, null_safe: b
 KEEP_SNAPSHOTS = 2
 
 
-# Key-hash buckets of the dimension by default; a batch rewrites only those it touches.
-DEFAULT_BUCKETS = 64
+# Whole snapshots by default. For a large dimension pass ``buckets`` (about
+# its size / 256 MB) so that a batch rewrites only the buckets it touches; on
+# a small one the extra job and shuffle per batch cost more than they save.
+DEFAULT_BUCKETS = None
 
 
 def start_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
@@ -97,9 +99,9 @@ def start_product_merge(spark: SparkSession, source_dir: str, source_schema: Str
                         buckets: int | None = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the merge stream: on each trigger, merge newly appended source rows.
 
-    With ``buckets`` (the default) each batch rewrites only the key-hash
-    buckets it touches (see ``start_bucketed_product_merge``); with
-    ``buckets=None`` each batch writes a whole new snapshot.
+    With ``buckets`` each batch rewrites only the key-hash buckets it touches
+    (see ``start_bucketed_product_merge``); without, each batch writes a whole
+    new snapshot.
 
     ``max_files_per_trigger`` bounds how many new source files one batch
     takes (for example while catching up on a backlog); the fold makes the
@@ -197,8 +199,9 @@ def merge_batch_bucketed(changes: DataFrame, batch_id: int, target_dir: str, buc
         target = spark.read.schema(_TARGET_SCHEMA).parquet(*paths) if paths else None
         merged = merge_scd1(target, changes, KEY, ATTRIBUTES, null_safe)
         path = f"{target_dir}/{_snapshot_name(batch_id)}"
-        write_table(merged.withColumn("bucket", _bucket_of(KEY, buckets)), path, "overwrite",
-                    partition_by=["bucket"])
+        # One task per bucket writes one file per bucket version.
+        by_bucket = merged.withColumn("bucket", _bucket_of(KEY, buckets)).repartition("bucket")
+        write_table(by_bucket, path, "overwrite", partition_by=["bucket"])
         return path
     finally:
         changes.unpersist()
