@@ -10,8 +10,9 @@ The n-grams are single words, runs of punctuation, and one more for a word that
 repeats the word before it. Longer ones are so rare in most corpora that
 their ratios are noise.
 
-k defaults to the number of documents that are at least as likely under the
-target model as under the raw one, so the share that goes follows the corpus.
+k defaults to the number of documents whose log weight is at least
+``LEAST_LOG_WEIGHT``, that is, those the target model explains about as well as
+the raw one does. So the share that goes follows the corpus.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ from tidemark.sources.tables import read_table
 
 TARGET_ROWS = 50_000
 TEMPERATURE = 0.05
+LEAST_LOG_WEIGHT = -2.0
 _BUCKETS = 1 << 20
 _SEGMENTS = 64
 _MARKS = bytes(b if 0x20 < b < 0x7F and FOLD[b] == 0x20 else 0x20 for b in range(256))
 _MARK, _REPEAT = np.uint64(1 << 40), np.uint64(1 << 41)
 _SMOOTHING = 0.5  # added to each n-gram's count in the target, seen and expected
+_STANDARD_ERRORS = 4.0
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
@@ -76,30 +79,36 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _segments(total.items())
 
 
-def fit_log_ratios(docs: DataFrame, text_col: str, is_target: Column) -> np.ndarray:
-    """Log ratio of target to raw probability for every n-gram bucket.
-
-    Counts cover all of ``docs``. Ratios of rare n-grams shrink towards 1; with
-    no target rows every ratio is 1.
-    """
+def count_ngrams(docs: DataFrame, text_col: str, is_target: Column) -> tuple[np.ndarray, np.ndarray]:
+    """How often each n-gram bucket occurs in all of ``docs`` and in its target rows."""
     schema = "segment int, raw binary, target binary"
     rows = (docs.select(text_col, is_target).mapInArrow(_counted, schema)
             .repartition("segment").mapInArrow(_added, schema).collect())
     raw, target = np.zeros((_SEGMENTS, _BUCKETS // _SEGMENTS)), np.zeros((_SEGMENTS, _BUCKETS // _SEGMENTS))
     for row in rows:
         raw[row.segment], target[row.segment] = np.frombuffer(row.raw, np.int64), np.frombuffer(row.target, np.int64)
-    if not target.any():
-        return np.zeros(_BUCKETS, np.float32)
-    expected = raw * (target.sum() / raw.sum())
-    return np.log((target + _SMOOTHING) / (expected + _SMOOTHING)).ravel().astype(np.float32)
+    return raw.ravel(), target.ravel()
+
+
+def log_weight(text: bytes, in_target: bool, raw: np.ndarray, target: np.ndarray, share: float) -> float:
+    """Log ratio of the text's probabilities under the target and the raw model.
+
+    The text's own n-grams are taken out of the counts first; else a word that
+    only this text has would speak against it, or for it if it is a target.
+    ``share`` is the target's part of all n-grams.
+    """
+    buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
+    seen = target[buckets] - counts * in_target
+    expected = (raw[buckets] - counts) * share
+    telling = (seen - expected) ** 2 > _STANDARD_ERRORS ** 2 * (expected + 1)
+    return float((counts * telling) @ np.log((seen + _SMOOTHING) / (expected + _SMOOTHING)))
 
 
-def _scorer(ratios: Broadcast):
-    def log_weight(column: pa.Array) -> pa.Array:
-        table = ratios.value
-        return pa.array([float(table[ngram_buckets(text)].sum(dtype=np.float64)) for text in texts(column)],
-                        pa.float64())
-    return log_weight
+def _scorer(models: Broadcast):
+    def scored(column: pa.Array, is_target: pa.Array) -> pa.Array:
+        return pa.array([log_weight(text, bool(wanted), *models.value)
+                         for text, wanted in zip(texts(column), is_target.to_pylist())], pa.float64())
+    return scored
 
 
 def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: int | None = None,
@@ -114,15 +123,17 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     within a millionth of the corpus. A null or empty text has weight 1 and
     counts as target-like.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(fit_log_ratios(docs, text_col, is_target))
-    log_weight = F.arrow_udf(_scorer(ratios), "double")
+    raw, target = count_ngrams(docs, text_col, is_target)
+    share = target.sum() / max(raw.sum(), 1)
+    models = docs.sparkSession.sparkContext.broadcast((raw, target, share))
+    score = F.arrow_udf(_scorer(models), "double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
-    scored = (docs.select(F.struct("*").alias("row"))
-              .select("row", log_weight(F.col("row")[text_col]).alias("log_weight"))
+    scored = (docs.select(F.struct("*").alias("row"), is_target.alias("is_target"))
+              .select("row", score(F.col("row")[text_col], "is_target").alias("log_weight"))
               .withColumn("key", F.col("log_weight") - F.lit(temperature) * F.log(-F.log(uniform))))
     checkpoint_root(docs.sparkSession)
     keys = scored.select("key", "log_weight").checkpoint()
-    total, alike = keys.agg(F.count("*"), F.count_if(F.col("log_weight") >= 0)).first()
+    total, alike = keys.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
     wanted = alike if rows is None else min(rows, total)
     if not wanted:
         return scored.where(F.lit(False)).drop("key")
