@@ -11,7 +11,6 @@ documents is marked as rejected.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bucket_counts import bucket_counts
 from tidemark.llm.text import FOLD, texts
 from tidemark.sources.tables import read_table
 
@@ -50,25 +50,17 @@ def vector(text: bytes, idf: np.ndarray) -> np.ndarray:
     return (values / max(np.linalg.norm(values), 1e-12)).astype(np.float32)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, rows = np.zeros(_BUCKETS, np.int64), 0
-    for batch in batches:
-        for text in texts(batch.column(0)):
-            held += trigram_counts(text) > 0
-            rows += 1
-    yield pa.RecordBatch.from_arrays([pa.array([rows], pa.int64()), pa.array([held.tolist()], pa.list_(pa.int64()))],
-                                     names=["rows", "held"])
+def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add for each bucket how many texts have it, and behind them how many texts there are."""
+    for text in texts(batch.column(0)):
+        counts[:_BUCKETS] += trigram_counts(text) > 0
+        counts[_BUCKETS] += 1
 
 
 def _fit_idf(labelled: DataFrame) -> np.ndarray:
     """Inverse document frequency of each trigram bucket over all labelled rows."""
-    partial = labelled.select("text").mapInArrow(_document_counts, "rows bigint, held array<bigint>")
-    counts = partial.select("rows", F.posexplode("held").alias("bucket", "held")).groupBy("bucket").agg(
-        F.sum("held").alias("held"), F.sum("rows").alias("rows")).collect()
-    idf = np.zeros(_BUCKETS)
-    for bucket, held, rows in counts:
-        idf[bucket] = np.log((1 + rows) / (1 + held)) + 0.1
-    return idf
+    counts = bucket_counts(labelled.select("text"), _count, 2 * _BUCKETS)
+    return np.log((1 + counts[_BUCKETS]) / (1 + counts[:_BUCKETS])) + 0.1
 
 
 def clustered(vectors: np.ndarray, count: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:

@@ -1,36 +1,22 @@
 """Remove lines that many documents share, such as menus, license notes and forum footers.
 
-Almost every line of a corpus occurs once, so shuffling all of them to count
-them is wasted work. Two Bloom filters find the few that may repeat: the first
-holds the lines seen so far, the second those seen again. Only lines in the
-second filter are shuffled, counted exactly and, where confirmed, removed.
-
-The filters are built in segments by line hash, each segment in one task, from
-packed hashes; their total size is fixed (``segments`` times 256 KiB). On a
-corpus with more distinct lines than they can tell apart, more unique lines
-reach the exact count. That costs shuffle, never correctness.
-
-Two lines are the same if they agree after stripping ASCII white space and
-folding A-Z. Empty lines have no key and always stay.
+Two Bloom filters, for lines seen once and seen twice, leave only suspected
+repeats to shuffle, count exactly and, where confirmed, remove (see
+``shared_parts``). Two lines are the same if they agree after stripping ASCII
+white space and folding A-Z. Empty lines always stay.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.shared_parts import digest, with_shared_parts
 from tidemark.llm.text import texts
 from tidemark.sources.tables import read_table
 
-SEGMENTS = 256
-_SEGMENT_BITS = 21
-_KEY_BYTES = 16
+MIN_DOCUMENTS = 10
 
 _KEPT = "struct<text:string,n_lines:bigint,n_dropped:bigint>"
 _KEPT_ARROW = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
@@ -41,144 +27,46 @@ def line_keys(text: bytes) -> list[bytes]:
     return [line.strip() for line in text.lower().split(b"\n")]
 
 
-def _digests(text: bytes) -> set[bytes]:
-    """Digests of a document's distinct non-empty line keys."""
-    return {xxhash.xxh3_128_digest(key) for key in set(line_keys(text)) if key}
-
-
-def _hashes(digests: bytes) -> np.ndarray:
-    """The first half of each digest as a number."""
-    return np.frombuffer(digests, np.uint64)[::2]
-
-
-def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter positions of each hash within its segment."""
-    mask = np.uint64((1 << _SEGMENT_BITS) - 1)
-    return hashes & mask, (hashes >> np.uint64(_SEGMENT_BITS)) & mask
-
-
-def _segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
-    return ((hashes >> np.uint64(48)) * np.uint64(segments)) >> np.uint64(16)
-
-
-def _packed(segments: int):
-    """Per batch of documents and segment: its line hashes, and those that two of its documents share."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = _hashes(b"".join(b"".join(_digests(text)) for text in texts(batch.column(0))))
-            once, counts = np.unique(hashes, return_counts=True)
-            places = _segment_of(once, segments)
-            cuts = np.searchsorted(places, np.arange(segments + 1, dtype=np.uint64))
-            rows = [(k, once[a:b].tobytes(), once[a:b][counts[a:b] > 1].tobytes())
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_pydict(dict(zip(("segment", "hashes", "shared"), zip(*rows))) if rows else
-                                             {"segment": [], "hashes": [], "shared": []},
-                                             pa.schema([("segment", pa.int32()), ("hashes", pa.binary()),
-                                                        ("shared", pa.binary())]))
-    return pack
-
-
-def _seen_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The twice-seen filter of every segment in a partition, packed to bits."""
-    once, twice = (defaultdict(lambda: np.zeros(1 << _SEGMENT_BITS, bool)) for _ in range(2))
-    for batch in batches:
-        for segment, hashes, shared in zip(*(column.to_pylist() for column in batch.columns)):
-            first, second = _bits(np.frombuffer(hashes, np.uint64))
-            again = once[segment][first] & once[segment][second]
-            once[segment][first] = once[segment][second] = True
-            for positions in (first[again], second[again], *_bits(np.frombuffer(shared, np.uint64))):
-                twice[segment][positions] = True
-    for segment, bits in twice.items():
-        yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()),
-                                          "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-
-def twice_seen_filter(texts_only: DataFrame, segments: int = SEGMENTS) -> np.ndarray:
-    """The filter of lines that two documents or more may share, one row of packed bits per segment."""
-    found = np.zeros((segments, (1 << _SEGMENT_BITS) // 8), np.uint8)
-    rows = (texts_only.mapInArrow(_packed(segments), "segment int, hashes binary, shared binary")
-            .repartition("segment").mapInArrow(_seen_again, "segment int, bits binary"))
-    for segment, bits in rows.collect():
-        found[segment] = np.frombuffer(bits, np.uint8)
-    return found
-
-
-def _suspects(known):
-    """Rows (line digest, document) for the lines that the twice-seen filter holds."""
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits, digests, owners = known.value, [], []
-            for k, text in enumerate(texts(batch.column(0))):
-                own = _digests(text)
-                digests += own
-                owners += [k] * len(own)
-            hashes = _hashes(b"".join(digests))
-            segment, hit = _segment_of(hashes, len(bits)), np.ones(len(hashes), bool)
-            for place in _bits(hashes):
-                hit &= (bits[segment, place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
-            chosen = np.flatnonzero(hit)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([digests[k] for k in chosen], pa.binary()),
-                 *(column.take(pa.array(np.array(owners, np.int64)[chosen])) for column in batch.columns[1:])],
-                names=["line", "text_id", "place"])
-    return pick
-
-
-def _without_lines(column: pa.Array, dropped: pa.Array, place: pa.Array) -> pa.Array:
+def distinct_lines(text: bytes) -> set[bytes]:
+    return set(line_keys(text)) - {b""}
+
+
+def without_lines(text: bytes, shared: dict[bytes, bool]) -> list[bytes]:
+    """The lines to keep. ``shared`` says for each shared line's digest whether its first occurrence stays."""
+    kept, waiting = [], {line for line, stays in shared.items() if stays}
+    for line, key in zip(text.split(b"\n"), line_keys(text)):
+        mark = digest(key) if key else None
+        if mark not in shared:
+            kept.append(line)
+        elif mark in waiting:
+            kept.append(line)
+            waiting.remove(mark)
+    return kept
+
+
+def _kept(column: pa.Array, shared: pa.Array, place: pa.Array) -> pa.Array:
     rows = []
-    for text, lines, own in zip(texts(column), dropped, place):
-        keys = text.count(b"\n") + 1
-        own, gone = own.as_py(), {}
-        for line in lines.as_py() or ():
-            gone[line["line"]] = line["keep_in"] is not None and line["keep_in"] == own
-        if not gone:
-            rows.append((text.decode(), keys, 0))
-            continue
-        kept = []
-        for line, key in zip(text.split(b"\n"), line_keys(text)):
-            digest = xxhash.xxh3_128_digest(key) if key else None
-            if digest not in gone:
-                kept.append(line)
-            elif gone[digest]:
-                kept.append(line)
-                gone[digest] = False
-        rows.append((b"\n".join(kept).decode(), keys, keys - len(kept)))
-    return pa.array([dict(zip(("text", "n_lines", "n_dropped"), row)) for row in rows], _KEPT_ARROW)
-
-
-def drop_shared_lines(docs: DataFrame, text_col: str = "text", min_documents: int = 10,
-                      first_by: str | None = None, segments: int = SEGMENTS) -> DataFrame:
+    for text, lines, own in zip(texts(column), shared, place.to_pylist()):
+        total = text.count(b"\n") + 1
+        gone = {line["part"]: own is not None and line["first_in"] == own for line in lines.as_py() or ()}
+        kept = without_lines(text, gone) if gone else text.split(b"\n")
+        rows.append({"text": b"\n".join(kept).decode(), "n_lines": total, "n_dropped": total - len(kept)})
+    return pa.array(rows, _KEPT_ARROW)
+
+
+def drop_shared_lines(docs: DataFrame, text_col: str = "text", min_documents: int = MIN_DOCUMENTS,
+                      first_by: str | None = None) -> DataFrame:
     """``docs`` as column ``row`` and ``kept``: the text without shared lines, its line count and lines dropped.
 
     A line found in at least ``min_documents`` rows (two or more) is removed
     from all of them. With ``first_by``, the name of an ordering column, the
     row with the lowest value keeps the line's first occurrence; should several
     rows hold that value, each keeps one, and if it is null in every row, none
-    does. Every row counts as a document, repeated rows and null ids included.
-    A null text is one empty line. ``kept.text`` may end up empty; no row goes.
+    does. A null text is one empty line. ``kept.text`` may end up empty; no row
+    goes.
     """
-    if min_documents < 2:
-        raise ValueError("min_documents must be 2 or more")
-    spark = docs.sparkSession
-    place = F.col(first_by).cast("string") if first_by else F.lit(None).cast("string")
-    text_id = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    known = spark.sparkContext.broadcast(twice_seen_filter(docs.select(text_col), segments))
-    order = F.col(first_by) if first_by else F.lit(None).cast("bigint")
-    suspects = (docs.select(F.col(text_col).alias("text"), text_id.alias("text_id"), order.alias("place"))
-                .mapInArrow(_suspects(known), f"line binary, text_id binary, place {_type_of(docs, first_by)}")
-                .groupBy("line", "text_id").agg(F.count("*").alias("documents"), F.min("place").alias("place")))
-    shared = (suspects.groupBy("line").agg(F.sum("documents").alias("documents"), F.min("place").alias("keep_in"))
-              .where(F.col("documents") >= min_documents).select("line", F.col("keep_in").cast("string")))
-    lists = (suspects.select("line", "text_id").join(shared, "line")
-             .groupBy("text_id").agg(F.collect_list(F.struct("line", "keep_in")).alias("dropped")))
-    rows = docs.select(F.struct("*").alias("row"), text_id.alias("text_id"), place.alias("place"))
-    without_lines = F.arrow_udf(_without_lines, _KEPT)
-    return (rows.join(lists, "text_id", "left")
-            .select("row", without_lines(F.col("row")[text_col], "dropped", "place").alias("kept")))
-
-
-def _type_of(docs: DataFrame, column: str | None) -> str:
-    return docs.schema[column].dataType.simpleString() if column else "bigint"
+    shared = with_shared_parts(docs, text_col, distinct_lines, min_documents, first_by)
+    return shared.select("row", F.arrow_udf(_kept, _KEPT)(F.col("row")[text_col], "shared", "place").alias("kept"))
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

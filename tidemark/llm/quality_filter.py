@@ -17,14 +17,13 @@ the raw one does. So the share that goes follows the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.bucket_counts import bucket_counts
 from tidemark.llm.text import FOLD, mixed, texts, word_hashes
 from tidemark.session import checkpoint_root
 from tidemark.sources.tables import read_table
@@ -33,7 +32,6 @@ TARGET_ROWS = 50_000
 TEMPERATURE = 0.05
 LEAST_LOG_WEIGHT = -2.0
 _BUCKETS = 1 << 20
-_SEGMENTS = 64
 _MARKS = bytes(b if 0x20 < b < 0x7F and FOLD[b] == 0x20 else 0x20 for b in range(256))
 _MARK, _REPEAT = np.uint64(1 << 40), np.uint64(1 << 41)
 _SMOOTHING = 0.5  # added to each n-gram's count in the target, seen and expected
@@ -48,46 +46,13 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     return (mixed(np.concatenate([codes, marks, repeats])) & np.uint64(_BUCKETS - 1)).astype(np.int64)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of a partition's raw and target texts, in segments of the bucket range."""
-    raw, target = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS, np.int64)
-    for batch in batches:
-        for text, wanted in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
-            buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
-            raw[buckets] += counts
-            if wanted:
-                target[buckets] += counts
-    yield from _segments(enumerate(zip(raw.reshape(_SEGMENTS, -1), target.reshape(_SEGMENTS, -1))))
-
-
-def _segments(parts) -> Iterator[pa.RecordBatch]:
-    rows = [(k, raw.tobytes(), target.tobytes()) for k, (raw, target) in parts if raw.any()]
-    if rows:
-        segment, raw, target = zip(*rows)
-        yield pa.RecordBatch.from_arrays([pa.array(segment, pa.int32()), pa.array(raw, pa.binary()),
-                                          pa.array(target, pa.binary())], names=["segment", "raw", "target"])
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts added up by segment, one batch at a time."""
-    total: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for segment, raw, target in zip(*(column.to_pylist() for column in batch.columns)):
-            more = np.frombuffer(raw, np.int64), np.frombuffer(target, np.int64)
-            known = total.get(segment)
-            total[segment] = (known[0] + more[0], known[1] + more[1]) if known else more
-    yield from _segments(total.items())
-
-
-def count_ngrams(docs: DataFrame, text_col: str, is_target: Column) -> tuple[np.ndarray, np.ndarray]:
-    """How often each n-gram bucket occurs in all of ``docs`` and in its target rows."""
-    schema = "segment int, raw binary, target binary"
-    rows = (docs.select(text_col, is_target).mapInArrow(_counted, schema)
-            .repartition("segment").mapInArrow(_added, schema).collect())
-    raw, target = np.zeros((_SEGMENTS, _BUCKETS // _SEGMENTS)), np.zeros((_SEGMENTS, _BUCKETS // _SEGMENTS))
-    for row in rows:
-        raw[row.segment], target[row.segment] = np.frombuffer(row.raw, np.int64), np.frombuffer(row.target, np.int64)
-    return raw.ravel(), target.ravel()
+def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add a batch's n-grams to the raw counts, and those of target texts to the target counts behind them."""
+    for text, wanted in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
+        buckets, found = np.unique(ngram_buckets(text), return_counts=True)
+        counts[buckets] += found
+        if wanted:
+            counts[buckets + _BUCKETS] += found
 
 
 def log_weight(text: bytes, in_target: bool, raw: np.ndarray, target: np.ndarray, share: float) -> float:
@@ -123,7 +88,7 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     within a millionth of the corpus. A null or empty text has weight 1 and
     counts as target-like.
     """
-    raw, target = count_ngrams(docs, text_col, is_target)
+    raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
     share = target.sum() / max(raw.sum(), 1)
     models = docs.sparkSession.sparkContext.broadcast((raw, target, share))
     score = F.arrow_udf(_scorer(models), "double")
