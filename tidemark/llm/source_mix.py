@@ -139,4 +139,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return (mix(sizes, F.col("words"), F.col("spot"))
             .select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken",
                     F.get("passes", F.lit(0))["position"].alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
