@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import texts
+from tidemark.session import checkpoint_root
 
 SEGMENTS = 256
 _SEGMENT_BITS = 21
@@ -125,15 +126,18 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
     """
     if min_documents < 2:
         raise ValueError("min_documents must be 2 or more")
+    checkpoint_root(docs.sparkSession)
     order = F.col(first_by) if first_by else F.lit(None).cast("bigint")
     order_type = docs.schema[first_by].dataType.simpleString() if first_by else "bigint"
     text_id = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
     known = docs.sparkSession.sparkContext.broadcast(twice_seen_filter(docs.select(text_col), split, segments))
     suspects = (docs.select(F.col(text_col).alias("text"), text_id.alias("text_id"), order.alias("place"))
                 .mapInArrow(_suspects(split, known), f"part binary, text_id binary, place {order_type}")
-                .groupBy("part", "text_id").agg(F.count("*").alias("documents"), F.min("place").alias("place")))
+                .groupBy("part", "text_id").agg(F.count("*").alias("documents"), F.min("place").alias("place"))
+                .checkpoint())
     shared = (suspects.groupBy("part").agg(F.sum("documents").alias("documents"), F.min("place").alias("first_in"))
-              .where(F.col("documents") >= min_documents).select("part", F.col("first_in").cast("string")))
+              .where(F.col("documents") >= min_documents).select("part", F.col("first_in").cast("string"))
+              .checkpoint())  # a plain table on either side lets Spark split the join where a part is very common
     # Equal texts share all their parts, so the lists are kept by text and not by row.
     lists = (suspects.select("part", "text_id").join(shared, "part")
              .groupBy("text_id").agg(F.collect_list(F.struct("part", "first_in")).alias("shared")))
