@@ -140,7 +140,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     spark = docs.sparkSession
     result = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
     for count, items in enumerate(_passes(benchmark, item_col, item_text_col, words_per_pass)):
-        searched = F.arrow_udf(_searcher(spark.sparkContext.broadcast(test_strings(items, window))), _FOUND)
+        searched = F.arrow_udf(_searcher(spark.sparkContext.broadcast(test_strings(items, window))), _FOUND).asNondeterministic()
         if count:  # ends the pass before, so that its test strings can go
             checkpoint_root(spark)
             result = result.checkpoint()

@@ -91,7 +91,7 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
     share = target.sum() / max(raw.sum(), 1)
     models = docs.sparkSession.sparkContext.broadcast((raw, target, share))
-    score = F.arrow_udf(_scorer(models), "double")
+    score = F.arrow_udf(_scorer(models), "double").asNondeterministic()  # else the filter on it runs it twice
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     scored = (docs.select(F.struct("*").alias("row"), is_target.alias("is_target"))
               .select("row", score(F.col("row")[text_col], "is_target").alias("log_weight"))

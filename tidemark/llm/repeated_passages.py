@@ -96,7 +96,7 @@ def find_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
     ``found.text``; so does one with a null id. Null and empty texts have none.
     """
     shared = with_shared_parts(docs, text_col, distinct_chunks, 2, id_col)
-    find = F.arrow_udf(_finder(min_words), _FOUND)
+    find = F.arrow_udf(_finder(min_words), _FOUND).asNondeterministic()  # else a filter on the result runs it twice
     return shared.select("row", find(F.col("row")[text_col], "shared", "place").alias("found"))
 
 

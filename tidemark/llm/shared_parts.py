@@ -27,6 +27,7 @@ from tidemark.llm.text import texts
 from tidemark.session import checkpoint_root
 
 SEGMENTS = 256
+_ROWS = 2000  # documents whose parts a task holds at once
 _SEGMENT_BITS = 21
 
 Splitter = Callable[[bytes], set[bytes]]
@@ -37,6 +38,11 @@ def _digests(split: Splitter, text: bytes) -> list[bytes]:
     return list(map(digest, split(text)))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(k, _ROWS) for k in range(0, batch.num_rows, _ROWS))
+
+
 def _hashes(digests: bytes) -> np.ndarray:
     """The first half of each digest as a number."""
     return np.frombuffer(digests, np.uint64)[::2]
@@ -55,7 +61,7 @@ def _segment_of(hashes: np.ndarray, segments: int) -> np.ndarray:
 def _packed(split: Splitter, segments: int):
     """Per batch of documents and segment: its part hashes, and those that two of its documents share."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             hashes = _hashes(b"".join(b"".join(_digests(split, text)) for text in texts(batch.column(0))))
             once, counts = np.unique(hashes, return_counts=True)
             places = _segment_of(once, segments)
@@ -97,7 +103,7 @@ def twice_seen_filter(texts_only: DataFrame, split: Splitter, segments: int = SE
 def _suspects(split: Splitter, known: Broadcast):
     """Rows (part digest, text id, place) for the parts that the twice-seen filter holds."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             bits, digests, owners = known.value, [], []
             for k, text in enumerate(texts(batch.column(0))):
                 own = _digests(split, text)
