@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import json_rules as rules
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tidemark.plans import company_sales, purchases
 
 

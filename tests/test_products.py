@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tidemark.operators.scd1 import merge_actions, merge_scd1
 from tidemark.plans import products
 from tidemark.plans.products import ATTRIBUTES, KEY

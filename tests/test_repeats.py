@@ -7,7 +7,7 @@ import collections
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tidemark.plans import employees, purchases
 
 

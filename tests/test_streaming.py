@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans import purchases
 from tidemark.plans.products import ATTRIBUTES, KEY
