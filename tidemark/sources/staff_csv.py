@@ -26,7 +26,7 @@ from tidemark.sources.tables import rows_where
 
 STAFF_FIELDS = ["employee_id", "first_name", "last_name", "department", "salary",
                 "hire_date", "location"]
-SALARY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+SALARY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Largest monthly salary whose twelvefold still fits DECIMAL(10,2).
 MAX_MONTHLY_SALARY = "8333333.33"
 
