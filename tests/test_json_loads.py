@@ -63,6 +63,14 @@ PURCHASE_CASES = [
     ('[{"quantity": true}]', "bad_value"),
     ('[{"priceperunit": "12k"}]', "bad_value"),
     ('[{"customerid": 1e30}]', "bad_value"),
+    ('[{"customerid": 1}]] trailing', "parse"),
+    ('[{"customerid": 1}], 5] trailing', "parse"),
+    ('[{"customerid": 1}], 5', "parse"),
+    ('[{"priceperunit": "12f"}]', "bad_value"),
+    ('[{"priceperunit": "NaN"}]', "bad_value"),
+    ('[{"totalsales": "12\\n"}]', "bad_value"),
+    ('[{"purchasedate": "2024-02-29\\n"}]', "bad_value"),
+    ('[{"quantity": 2.4999999999, "customerid": "9223372036854775807"}]', None),
 ]
 
 
@@ -72,7 +80,9 @@ def test_purchase_rules_on_edge_documents(spark):
     reasons = {r.doc_id: r.reason for r in purchases.rejected_documents(checked).collect()}
     assert reasons == {i: reason for i, (_, reason) in enumerate(PURCHASE_CASES) if reason}
     flat = {(r.doc_id, r.pos): r for r in purchases.explode_purchases(checked).collect()}
-    assert set(flat) == {(0, 0), (1, 0)}
+    last = len(PURCHASE_CASES) - 1
+    assert set(flat) == {(0, 0), (1, 0), (last, 0)}
+    assert flat[(last, 0)].quantity == 2 and flat[(last, 0)].customerid == 2 ** 63 - 1
     assert flat[(0, 0)].quantity == 3 and flat[(0, 0)].priceperunit == 19.99
     assert flat[(0, 0)].totalsales == 50.0 and flat[(0, 0)].email is None
     assert flat[(1, 0)].customerid == 4 and flat[(1, 0)].quantity == -3

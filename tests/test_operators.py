@@ -34,11 +34,11 @@ def test_multiset_difference_with_nulls_and_repeats(spark):
     assert got == [("a", 1), ("b", 2)]
 
 
-def test_large_k_path_equals_sorted_limit(spark):
+def test_first_rows_equal_sorted_limit(spark):
     df = spark.range(0, 500).select((F.col("id") % 37).alias("v"), F.col("id").alias("id")).repartition(7)
     order = rank_order("v", True, ["id"])
     expected = [tuple(r) for r in df.orderBy(*order).limit(123).collect()]
-    got = [tuple(r) for r in first_rows_in_order(df, order, 123, small_k=10).orderBy(*order).collect()]
+    got = [tuple(r) for r in first_rows_in_order(df, order, 123).orderBy(*order).collect()]
     assert got == expected
     numbered = with_global_row_number(df, order, "n").orderBy("n").collect()
     assert [r.n for r in numbered] == list(range(1, 501))
@@ -91,3 +91,14 @@ def test_generic_flattens(spark):
         F.parse_json("body").alias("v"))
     rows = flatten_array(arr, "v").select("pos", *extract_fields("value", {"a": "bigint"})).collect()
     assert sorted(map(tuple, rows)) == [(0, 1), (1, 2)]
+
+
+def test_exact_sum_of_tiny_large_and_missing_values(spark):
+    from tidemark.functions.columns import exact_sum
+    rows = [("tiny", 1e-13), ("tiny", 2e-13), ("large", 1e20), ("large", 1e20), ("money", 0.1), ("money", 0.2),
+            ("none", None), ("part", None), ("part", 5.0), ("infinite", float("inf")), ("infinite", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.total for r in df.groupBy("k").agg(exact_sum("v").alias("total")).collect()}
+    assert abs(got["tiny"] - 3e-13) < 1e-25
+    assert (got["large"], got["money"], got["none"], got["part"]) == (2e20, 0.3, None, 5.0)
+    assert got["infinite"] == float("inf")

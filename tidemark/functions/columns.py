@@ -72,18 +72,26 @@ def row_changed(old: list[Column], new: list[Column], null_safe: bool = False) -
     return F.coalesce(changed, F.lit(False))
 
 
-def exact_sum(value: str | Column) -> Column:
-    """Sum of a double column that does not depend on row order.
+def sum_parts(value: str | Column) -> tuple[Column, Column]:
+    """Two additive aggregates that make up ``exact_sum``, for totals carried over from run to run.
 
-    Values below 1e15 in magnitude (any money amount) are taken to 12 decimal
-    places and summed as decimals, so any partitioning or batching of the rows
-    gives the same total to the last bit; larger or non-finite values are
-    summed as doubles and added, so they can never overflow the decimal. NULLs
-    are ignored; the sum is NULL when nothing was summed.
+    The first sums each value's decimal part (12 places), which gives the same
+    result in any order; the second sums what the decimal leaves over, which
+    is zero for amounts of money and the whole value where no decimal holds it.
     """
     column = F.col(value) if isinstance(value, str) else value
-    in_range = F.abs(column) < F.lit(1e15)
-    exact = F.sum(F.when(in_range, column.cast("decimal(38,12)")))
-    rest = F.sum(F.when(~in_range, column))
-    return F.when(exact.isNotNull() | rest.isNotNull(),
-                  F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0)))
+    part = F.coalesce(column.try_cast("decimal(28,12)"), F.lit(0).cast("decimal(28,12)"))
+    return F.sum(F.when(column.isNotNull(), part)), F.sum(column - part.cast("double"))
+
+
+def total_of_parts(part: Column, rest: Column) -> Column:
+    """The sum that the two results of ``sum_parts`` stand for; NULL when nothing was summed."""
+    return part.cast("double") + rest
+
+
+def exact_sum(value: str | Column) -> Column:
+    """Sum of a double column, the same to the last bit in any row order for values of up to 12 decimals.
+
+    NULLs are ignored; the sum is NULL when nothing was summed.
+    """
+    return total_of_parts(*sum_parts(value))

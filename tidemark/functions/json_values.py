@@ -11,7 +11,9 @@ documents on the executor that parsed them.
 from __future__ import annotations
 
 _NUMERIC_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
-ISO_DATE_SQL_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# SQL raw-string patterns: a date written YYYY-MM-DD, and a decimal number in a string.
+ISO_DATE_SQL_PATTERN = r"r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
+NUMBER_SQL_PATTERN = r"r'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z'"
 
 
 def _present(v: str) -> str:
@@ -30,18 +32,25 @@ def _is_string(v: str) -> str:
     return f"({_kind(v)} = 'STRING')"
 
 
+def _is_numeric(v: str) -> str:
+    """A JSON number, or a string that holds a number and nothing else."""
+    return f"({_is_number(v)} OR ({_is_string(v)} AND variant_get({v}, '$', 'string') RLIKE {NUMBER_SQL_PATTERN}))"
+
+
 def json_double(v: str) -> tuple[str, str]:
     """A number, or a string holding one, as double."""
-    value = (f"CASE WHEN {_present(v)} AND ({_is_number(v)} OR {_is_string(v)}) "
-             f"THEN try_variant_get({v}, '$', 'double') END")
+    value = f"CASE WHEN {_present(v)} AND {_is_numeric(v)} THEN try_variant_get({v}, '$', 'double') END"
     return value, f"({_present(v)} AND ({value}) IS NULL)"
 
 
 def json_bigint_rounded(v: str) -> tuple[str, str]:
     """An integer, a fractional number (rounded half away from zero) or a string holding
-    either, as bigint. Out-of-range values do not convert."""
-    exact = (f"CASE WHEN {_present(v)} AND ({_is_number(v)} OR {_is_string(v)}) "
-             f"THEN try_variant_get({v}, '$', 'decimal(38,9)') END")
+    either, as bigint. Out-of-range values do not convert.
+
+    The decimal has room for the 19 digits of a bigint and 19 more behind the
+    point, so a value just below a half is not rounded up on the way.
+    """
+    exact = f"CASE WHEN {_present(v)} AND {_is_numeric(v)} THEN try_variant_get({v}, '$', 'decimal(38,19)') END"
     value = f"try_cast(round({exact}, 0) AS bigint)"
     return value, f"({_present(v)} AND ({value}) IS NULL)"
 
@@ -55,7 +64,7 @@ def json_string(v: str) -> tuple[str, str]:
 def json_iso_date(v: str) -> tuple[str, str]:
     """A ``YYYY-MM-DD`` string naming a real day, as date."""
     text, _ = json_string(v)
-    value = f"CASE WHEN ({text}) RLIKE '{ISO_DATE_SQL_PATTERN}' THEN try_cast(({text}) AS date) END"
+    value = f"CASE WHEN ({text}) RLIKE {ISO_DATE_SQL_PATTERN} THEN try_cast(({text}) AS date) END"
     return value, f"({_present(v)} AND ({value}) IS NULL)"
 
 

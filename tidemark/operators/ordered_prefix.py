@@ -1,12 +1,12 @@
-"""The first k rows of a total order, for k of any size.
-
-For a small k, ``orderBy(...).limit(k)`` is best (``TakeOrderedAndProject``
-keeps k rows per partition). For a k that is a fraction of the table, that
-plan would hold k rows in every task and merge them in one, so instead the
-table is range-sorted across the cluster, frozen with a reliable checkpoint
-(so partition boundaries and row numbers stay fixed), and each row's global
-rank is its partition's offset plus its position in the partition. Only one
-count per partition reaches the driver.
+"""The first k rows of a total order, where k is a share of the table.
+
+For a fixed small k, ``orderBy(...).limit(k)`` is best (``TakeOrderedAndProject``
+keeps k rows per partition). For a k that grows with the table, that plan would
+hold k rows in every task and merge them in one, so here the table is
+range-sorted across the cluster, frozen with a reliable checkpoint (so
+partition boundaries and row numbers stay fixed), and each row's global rank
+is its partition's offset plus its position in the partition. Only one count
+per partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,16 +19,10 @@ from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
 
-# Above this many rows a top-k switches from TakeOrderedAndProject to the
-# distributed rank-by-offset plan.
-SMALL_K = 100_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def first_rows_in_order(df: DataFrame, order: Sequence[Column], k: int,
-                        small_k: int = SMALL_K) -> DataFrame:
-    if k <= small_k:
-        return df.orderBy(*order).limit(k)
+def first_rows_in_order(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     numbered = with_global_row_number(df, order, "_position")
     return numbered.where(F.col("_position") <= k).drop("_position")
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.multiset import expand_counts
 from tidemark.session import checkpoint_root
 
 
@@ -43,15 +42,16 @@ def bottom_k(df: DataFrame, value: str | Column, k: int, tie_break: Sequence[str
 def rows_at_extreme(df: DataFrame, value: str, largest: bool) -> DataFrame:
     """Every row whose ``value`` equals the largest (or smallest) non-null value.
 
-    Ties and duplicates are all kept and a NULL never qualifies. The input is
-    first reduced to its distinct rows with their multiplicities (a partially
-    aggregated group-by) and checkpointed, so the extreme and the matching
-    rows come from one computation of the input; the matches are then
-    expanded back to their multiplicities.
+    Ties and duplicates are all kept and a NULL never qualifies. Nothing is
+    shuffled but one value per task: the extreme is a scalar subquery and the
+    rows are a filter, so ``df`` is read twice. Pass costly inputs that are
+    small, such as totals per group, through ``computed_once``.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    checkpoint_root(df.sparkSession)
-    counted = counted.checkpoint()
     extreme = F.max(value) if largest else F.min(value)
-    best = counted.where(F.col(value) == counted.agg(extreme).scalar())
-    return expand_counts(best, "_copies")
+    return df.where(F.col(value) == df.agg(extreme).scalar())
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that readers don't compute it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

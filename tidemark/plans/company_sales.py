@@ -20,7 +20,7 @@ from tidemark.functions.json_values import as_object, field, json_double
 from tidemark.operators.ranking import bottom_k, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
-from tidemark.sources.tables import read_table, rows_where, spread_for_cpu, write_table
+from tidemark.sources.tables import read_table, rows_where, write_table
 
 LEAF_COLUMNS = ["companies", "sales_period", "total_revenue", "total_units_sold", "regions",
                 "total_sales", "products", "units_sold", "revenue"]
@@ -94,12 +94,13 @@ def explode_leaves(checked: DataFrame) -> DataFrame:
 
 
 def rejected_reports(checked: DataFrame) -> DataFrame:
-    return classify_rejected(rows_where(checked, F.col("reason").isNotNull())
-                             .select("report_id", "file_name", "body", "reason"))
+    """Rejected documents with their first failing reason."""
+    return classify_rejected(rows_where(checked.select("report_id", "file_name", "body", "reason"),
+                                        F.col("reason").isNotNull())).drop("body")
 
 
 def company_reports(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, root, "company_reports"))
+    return read_table(spark, root, "company_reports")
 
 
 def flat_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +117,8 @@ def load_company_reports(reports: DataFrame, raw_path: str, flat_path: str, quar
     write_table(check_company_reports(reports), raw_path, "overwrite")
     raw = spark.read.parquet(raw_path)
     write_table(explode_leaves(raw), flat_path, "overwrite")
-    write_table(rejected_reports(raw).select("report_id", "file_name", "reason"), quarantine_path, "overwrite")
+    rejected = raw.where(F.col("reason").isNotNull()).select("report_id", "file_name", "body", "reason")
+    write_table(classify_rejected(rejected).drop("body"), quarantine_path, "overwrite")
 
 
 def company_sales_flatten(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -129,8 +131,7 @@ def company_sales_flatten(spark: SparkSession, root: str, work_dir: str | None =
 
 def company_report_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every company sales document that cannot be loaded, with the first failing reason."""
-    return rejected_reports(check_company_reports(company_reports(spark, root))).select(
-        "report_id", "file_name", "reason")
+    return rejected_reports(check_company_reports(company_reports(spark, root)))
 
 
 # ---------------------------------------------------------------- analyses
@@ -239,6 +240,6 @@ def load_company_files(spark: SparkSession, stage: str, one_per_file: bool = Tru
     """Load the company sales JSON files of a stage folder; returns the flat sales table."""
     from tidemark.sources.landed_files import landed_documents
     work_dir = work_dir or new_work_dir(spark, "company-files")
-    docs = spread_for_cpu(landed_documents(spark, stage, one_per_file, id_col="report_id"))
+    docs = landed_documents(spark, stage, one_per_file, id_col="report_id")
     load_company_reports(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
     return spark.read.parquet(f"{work_dir}/flat")

@@ -18,10 +18,10 @@ from tidemark.functions.columns import exact_sum
 
 from tidemark.functions.json_values import (as_array, as_object, field, json_bigint_rounded,
                                             json_double, json_iso_date, json_string)
-from tidemark.operators.ranking import bottom_k, rows_at_extreme, top_k
+from tidemark.operators.ranking import bottom_k, computed_once, rows_at_extreme, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
-from tidemark.sources.tables import read_table, rows_where, spread_for_cpu, write_table
+from tidemark.sources.tables import read_table, rows_where, write_table
 
 # Purchase object keys, in column order, with how each converts.
 PURCHASE_FIELDS = [
@@ -79,12 +79,12 @@ def explode_purchases(checked: DataFrame) -> DataFrame:
 
 def rejected_documents(checked: DataFrame) -> DataFrame:
     """Rejected documents with their first failing reason."""
-    return classify_rejected(rows_where(checked, F.col("reason").isNotNull())
-                             .select("doc_id", "file_name", "body", "reason"))
+    return classify_rejected(rows_where(checked.select("doc_id", "file_name", "body", "reason"),
+                                        F.col("reason").isNotNull())).drop("body")
 
 
 def purchase_docs(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, root, "purchase_docs"))
+    return read_table(spark, root, "purchase_docs")
 
 
 def flat_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +104,8 @@ def load_purchase_docs(docs: DataFrame, raw_path: str, flat_path: str, quarantin
     write_table(check_purchase_docs(docs), raw_path, "overwrite")
     raw = spark.read.parquet(raw_path)
     write_table(explode_purchases(raw), flat_path, "overwrite")
-    write_table(rejected_documents(raw).select("doc_id", "file_name", "reason"), quarantine_path, "overwrite")
+    rejected = raw.where(F.col("reason").isNotNull()).select("doc_id", "file_name", "body", "reason")
+    write_table(classify_rejected(rejected).drop("body"), quarantine_path, "overwrite")
 
 
 def purchases_flatten(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -117,8 +118,7 @@ def purchases_flatten(spark: SparkSession, root: str, work_dir: str | None = Non
 
 def purchase_doc_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase document that cannot be loaded, with the first failing reason."""
-    return rejected_documents(check_purchase_docs(purchase_docs(spark, root))).select(
-        "doc_id", "file_name", "reason")
+    return rejected_documents(check_purchase_docs(purchase_docs(spark, root)))
 
 
 # ---------------------------------------------------------------- analyses
@@ -146,7 +146,7 @@ def least_sold_brand_of(brand_quantities: DataFrame) -> DataFrame:
 def least_sold_product_of(flat: DataFrame) -> DataFrame:
     totals = (flat.groupBy("productname", "productbrand")
               .agg(F.sum("quantity").alias("least_total_quantity")))
-    return rows_at_extreme(totals, "least_total_quantity", largest=False)
+    return rows_at_extreme(computed_once(totals), "least_total_quantity", largest=False)
 
 
 def largest_purchase_of(flat: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def largest_purchase_of(flat: DataFrame) -> DataFrame:
 def top_customer_by_sales_of(flat: DataFrame) -> DataFrame:
     totals = (flat.where(F.col("customerid").isNotNull())
               .groupBy("customerid").agg(exact_sum("totalsales").alias("customer_total")))
-    return rows_at_extreme(totals, "customer_total", largest=True)
+    return rows_at_extreme(computed_once(totals), "customer_total", largest=True)
 
 
 def cheapest_products_of(flat: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def top_region(spark: SparkSession, root: str) -> DataFrame:
     """Region(s) with the highest total sales; ties all kept, a NULL total never qualifies."""
-    return top_region_of(sales_by_region(spark, root))
+    return top_region_of(computed_once(sales_by_region(spark, root)))
 
 
 def quantity_by_brand(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def quantity_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 def least_sold_brand(spark: SparkSession, root: str) -> DataFrame:
     """Brand(s) with the smallest total quantity; ties all kept."""
-    return least_sold_brand_of(quantity_by_brand(spark, root))
+    return least_sold_brand_of(computed_once(quantity_by_brand(spark, root)))
 
 
 def least_sold_product(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +242,7 @@ def load_purchase_files(spark: SparkSession, stage: str, one_per_file: bool = Fa
     returns the flat purchase table."""
     from tidemark.sources.landed_files import landed_documents
     work_dir = work_dir or new_work_dir(spark, "purchase-files")
-    docs = spread_for_cpu(landed_documents(spark, stage, one_per_file))
+    docs = landed_documents(spark, stage, one_per_file)
     load_purchase_docs(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
     return spark.read.parquet(f"{work_dir}/flat")
 

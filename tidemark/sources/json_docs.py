@@ -2,10 +2,11 @@
 
 A document loads only when its text is exactly one JSON value with no object
 repeating a key. Spark's ``try_parse_json`` rejects malformed text and
-repeated keys but stops after the first value, so the text is parsed wrapped
-in brackets: ``[<text>]`` must give an array of exactly one element, which is
-then the document. Parsing, checking and flattening are row-local, so they
-run where the scan runs, with no shuffle.
+repeated keys but stops after the first value, so the text is parsed as
+``[<text>,<mark>]``, the mark being a hash of the text: only when the parser
+read the text to its end, as one value, does the array hold exactly two
+elements, the document and the mark. Parsing, checking and flattening are
+row-local, so they run where the scan runs, with no shuffle.
 
 Only for the few documents the JVM parser rejects does a small Python helper
 tell a syntax error apart from a repeated key; it runs (Arrow-batched) on
@@ -67,10 +68,13 @@ def with_parsed_document(docs: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``_wrapped`` (the bracketed parse) and ``_doc`` (the single root value).
 
     ``_wrapped`` is NULL when the text is malformed or repeats a key; ``_doc``
-    is NULL unless the text holds exactly one value.
+    is NULL unless the text holds exactly one value and nothing after it.
     """
-    wrapped = docs.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))))
-    one_value = F.expr("variant_get(_wrapped, '$[0]') IS NOT NULL AND variant_get(_wrapped, '$[1]') IS NULL")
+    mark = F.xxhash64(body)
+    wrapped = docs.withColumn("_wrapped", F.try_parse_json(
+        F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]"))))
+    at_end = F.expr("try_variant_get(_wrapped, '$[1]', 'bigint')") == mark
+    one_value = at_end & F.expr("variant_get(_wrapped, '$[2]') IS NULL")
     return wrapped.withColumn("_doc", F.when(one_value, F.expr("variant_get(_wrapped, '$[0]')")))
 
 
@@ -90,5 +94,8 @@ def classify_rejected(rejected: DataFrame, body: str = "body") -> DataFrame:
     helper only ever sees those few rows; the check itself runs once.
     """
     reason = F.col("reason")
+    # Spark evaluates a Python function for every row it gets, so texts whose
+    # reason is known are passed as NULL.
+    unparsed = F.when(reason == UNPARSED, F.col(body))
     return rejected.withColumn(
-        "reason", F.when(reason == UNPARSED, json_failure_reason(F.col(body))).otherwise(reason))
+        "reason", F.when(reason == UNPARSED, json_failure_reason(unparsed)).otherwise(reason))

@@ -1,11 +1,10 @@
 """Finding landed content that repeats earlier content verbatim.
 
-Landing areas receive re-sent files and documents. Repeats are found in two
-steps that both scale with the data: a cheap fingerprint groups candidates
+Landing areas receive re-sent files and documents. A fingerprint groups them
 (a partially aggregated group-by, so a file or document repeated very many
-times costs one partial row per task), then the candidates are verified
-exactly against the earliest holder of their fingerprint, so a hash
-collision can never report a false repeat.
+times costs one partial row per task). Documents match by a cryptographic
+digest; files, whose fingerprint adds up line hashes, are then compared line
+by line with the earliest holder of theirs.
 """
 
 from __future__ import annotations
@@ -34,8 +33,11 @@ def repeated_files(lines: DataFrame) -> DataFrame:
                           F.col("_first.landed_at").alias("first_landed_at")))
     theirs = lines.join(candidates.select("file_name", "landed_at", "first_file_name", "first_landed_at"),
                         ["file_name", "landed_at"])
-    originals = lines.select(F.col("file_name").alias("first_file_name"),
-                             F.col("landed_at").alias("first_landed_at"), "line_no", "line")
+    holders = candidates.select(F.col("first_file_name").alias("file_name"),
+                                F.col("first_landed_at").alias("landed_at")).distinct()
+    originals = (lines.join(holders, ["file_name", "landed_at"], "left_semi")
+                 .select(F.col("file_name").alias("first_file_name"),
+                         F.col("landed_at").alias("first_landed_at"), "line_no", "line"))
     matched = (theirs.join(originals, ["first_file_name", "first_landed_at", "line_no", "line"])
                .groupBy("file_name", "landed_at").agg(F.count("*").alias("_matched")))
     return (candidates.join(matched, ["file_name", "landed_at"])
@@ -47,10 +49,14 @@ def repeated_documents(docs: DataFrame, id_col: str) -> DataFrame:
 
     Earlier means earlier landing time, then id. Returns ``<id_col>,
     file_name, landed_at, first_<id_col>``; the first holder itself is not
-    listed. Grouping is by the exact text, so only identical text matches.
+    listed. Texts count as equal when their length and SHA-256 are, so no text
+    is shuffled.
     """
-    keyed = docs.select(id_col, "file_name", "landed_at", "body", F.xxhash64("body").alias("_h"))
+    same_text = ["_n", "_digest"]
+    keyed = docs.select(id_col, "file_name", "landed_at", F.length("body").alias("_n"),
+                        F.unhex(F.sha2("body", 256)).alias("_digest"))
     order = F.struct("landed_at", id_col)
-    firsts = keyed.groupBy("_h", "body").agg(F.min(order).alias("_first"))
-    return (keyed.join(firsts, ["_h", "body"]).where(order != F.col("_first"))
+    firsts = (keyed.groupBy(*same_text).agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
+              .where(F.col("_copies") > 1))
+    return (keyed.join(firsts, same_text).where(order != F.col("_first"))
             .select(id_col, "file_name", "landed_at", F.col(f"_first.{id_col}").alias(f"first_{id_col}")))

@@ -57,26 +57,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row-local work (parsing, validation) at least one task per core.
-
-    A small table stored as one file scans as a single split, leaving all but
-    one core idle. When the scan has fewer splits than the cluster has cores,
-    rows are dealt round-robin over that many partitions; a large table already
-    has enough splits and is left alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def rows_where(df: DataFrame, condition) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, tested after ``df`` is computed.
 
-    A plain filter on a computed column is pushed below the computation, and
-    below any repartition that spread the rows, so the expensive expression
-    runs in the scan task and again above it. Emitting each row through a
+    A plain filter on a computed column is pushed below the computation, so
+    the expensive expression runs twice. Emitting each row through a
     generator that the condition empties keeps the test where it is written.
     """
     packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in df.columns])))
