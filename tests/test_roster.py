@@ -47,3 +47,9 @@ def test_bad_literal_date_changes_nothing(spark, small, tmp_path):
     with pytest.raises(ValueError):
         roster.insert_values(log, [("X9", "A", "B", "C", 1.0, "2021-02-30")])
     assert log.state().count() == before
+
+
+def test_recovery_of_a_delete_that_matched_nothing(spark, small):
+    expected = sorted(map(tuple, roster.roster_current(spark, small).collect()), key=repr)
+    kept = roster.roster_delete_and_recover(spark, small, department="no such department")
+    assert sorted(map(tuple, kept.collect()), key=repr) == expected

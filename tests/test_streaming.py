@@ -9,7 +9,7 @@ from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans import purchases
 from tidemark.plans.products import ATTRIBUTES, KEY
 from tidemark.sources.tables import list_children
-from tidemark.streaming import landed_loads, product_merge
+from tidemark.streaming import file_loads, landed_loads, product_merge
 from tidemark.streaming.file_loads import run_until_caught_up
 
 LINE_SCHEMA = "line_id bigint, file_name string, landed_at timestamp, line_no int, line string"
@@ -53,6 +53,56 @@ def test_region_totals_survive_restart(spark, small, tmp_path):
     assert_same_rows(landed_loads.region_totals(spark, out), expected, rel=0.0)
 
 
+def test_file_in_several_parts_loads_whole_in_single_file_batches(spark, tmp_path):
+    landing, out, checkpoint = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    lines = _file(spark, "employees_a.csv", 1, [f"E{i},A,B,IT,100.00,2020-01-01,TX-USA" for i in range(39)])
+    lines.repartition(4).write.parquet(landing)
+
+    def load():
+        query = landed_loads.start_staff_loads(spark, landing, lines.schema, out, checkpoint, max_files_per_trigger=1)
+        query.awaitTermination()
+
+    load()
+    assert landed_loads.staff_loaded_rows(spark, out).distinct().count() == 39
+    _file(spark, "employees_a.csv", 2, ["E99,A,B,IT,100.00,2020-01-01,TX-USA"]).write.parquet(landing, mode="append")
+    load()
+    assert landed_loads.staff_loaded_rows(spark, out).count() == 39
+
+
+def test_register_is_complete_after_being_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_loads, "WHOLE_REGISTER_EVERY", 2)
+    landing, out, checkpoint = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for day in (1, 2, 3, 4, 5, 6):  # the last two land the first two names again
+        part = _file(spark, f"employees_{(day - 1) % 4}.csv", day, [f"E{day},A,B,IT,100.00,2020-01-01,TX-USA"])
+        part.coalesce(1).write.parquet(landing, mode="append")
+        landed_loads.start_staff_loads(spark, landing, part.schema, out, checkpoint).awaitTermination()
+    loaded = sorted(r.employee_id for r in landed_loads.staff_loaded_rows(spark, out).collect())
+    assert loaded == ["E1", "E2", "E3", "E4"]
+
+
+def test_region_totals_after_every_file_count_a_name_once(spark, tmp_path):
+    landing, out, checkpoint = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def land(name, day, region, amount):
+        # A made-up purchase document with one sale.
+        body = f'[{{"region": "{region}", "totalsales": {amount}}}]'
+        docs = spark.createDataFrame([(day, name, dt.datetime(2024, 1, day), body)],
+                                     "doc_id bigint, file_name string, landed_at timestamp, body string")
+        docs.write.parquet(landing, mode="append")
+        return docs.schema
+
+    land("a.json", 1, "north", 5.0)
+    schema = land("b.json", 2, "north", 2.5)
+    landed_loads.start_region_totals(spark, landing, schema, out, checkpoint).awaitTermination()
+    land("a.json", 3, "north", 5.0)
+    land("c.json", 4, "south", 1.0)
+    landed_loads.start_region_totals(spark, landing, schema, out, checkpoint).awaitTermination()
+    assert sorted(map(tuple, landed_loads.region_totals(spark, out).collect())) == [("north", 7.5), ("south", 1.0)]
+    after = landed_loads.region_totals_after_files(spark, out).orderBy("landed_at").collect()
+    assert [(r.file_name, r.region, r.region_total_sales) for r in after] == [
+        ("a.json", "north", 5.0), ("b.json", "north", 7.5), ("c.json", "south", 1.0)]
+
+
 def test_product_merge_resume_and_replay(spark, small, tmp_path):
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")

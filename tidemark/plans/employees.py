@@ -111,21 +111,23 @@ def staff_raw_load(spark: SparkSession, root: str, work_dir: str | None = None)
 
 
 def staff_strict_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """All-or-nothing load: one malformed line fails the load and no raw table is left.
+    """All-or-nothing load: one malformed line fails the load, and no raw table is written.
 
-    The lines are parsed once, into a newly named table of this run split by
-    outcome; if the rejected half holds any line, that new table is removed
-    again and the load fails naming a bad file and line.
+    The lines are parsed once, into a staging table split by outcome. Only if
+    its rejected half is empty is the raw table written from it; else the load
+    fails naming a bad file and line.
     """
     work_dir = work_dir or new_work_dir(spark, "staff-strict")
-    table = f"{work_dir}/lines-{uuid.uuid4().hex[:12]}"
-    load_checked_lines(check_staff_lines(staff_lines(spark, root)), table)
-    bad = quarantined_lines(spark, table).orderBy("file_name", "line_no").limit(1).collect()
+    staging, raw = f"{work_dir}/staging-{uuid.uuid4().hex[:12]}", f"{work_dir}/raw"
+    load_checked_lines(check_staff_lines(staff_lines(spark, root)), staging)
+    bad = quarantined_lines(spark, staging).orderBy("file_name", "line_no").limit(1).collect()
+    if not bad:
+        write_table(raw_rows(spark, staging), raw)
+    remove_path(spark, staging)
     if bad:
-        remove_path(spark, table)
         row = bad[0]
         raise ValueError(f"load rejected: {row.file_name} line {row.line_no} ({row.reason})")
-    return raw_rows(spark, table)
+    return spark.read.parquet(raw)
 
 
 def first_landed_file(lines: DataFrame) -> str | None:
@@ -174,10 +176,8 @@ def rows_for_new_ids(raw: DataFrame, existing_ids: DataFrame | None) -> DataFram
     file_order = F.struct("landed_at", "file_name")
     first_file = (raw.where(F.col("employee_id").isNotNull())
                   .groupBy("employee_id").agg(F.min(file_order).alias("_first")))
-    # A NULL id matches no group, so the left join keeps those rows as they are.
-    return (raw.join(first_file, "employee_id", "left")
-            .where(F.col("employee_id").isNull() | (file_order == F.col("_first")))
-            .drop("_first").select(*raw.columns))
+    named = raw.join(first_file, "employee_id").where(file_order == F.col("_first")).select(*raw.columns)
+    return named.unionByName(raw.where(F.col("employee_id").isNull()))
 
 
 def append_new_employees(spark: SparkSession, raw: DataFrame, curated_path: str,

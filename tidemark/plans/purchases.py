@@ -11,6 +11,8 @@ groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,13 +70,16 @@ def check_purchase_docs(docs: DataFrame) -> DataFrame:
             .drop("_wrapped", "_doc", "_elements"))
 
 
-def explode_purchases(checked: DataFrame) -> DataFrame:
-    """One row per purchase of every loaded document, with its 0-based position."""
+def explode_purchases(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per purchase of every loaded document, with its 0-based position.
+
+    ``keep`` names columns of the document to put before them.
+    """
     # The reason test sits inside the generator rather than in a filter, which
     # the optimizer would push below the parse and so evaluate it twice.
     loaded_items = F.when(F.col("reason").isNull(), F.col("items"))
-    return (checked.select("doc_id", F.posexplode(loaded_items).alias("pos", "item"))
-            .select("doc_id", "pos", *[F.col(f"item.{c}").alias(c) for c in PURCHASE_COLUMNS]))
+    return (checked.select(*keep, "doc_id", F.posexplode(loaded_items).alias("pos", "item"))
+            .select(*keep, "doc_id", "pos", *[F.col(f"item.{c}").alias(c) for c in PURCHASE_COLUMNS]))
 
 
 def rejected_documents(checked: DataFrame) -> DataFrame:

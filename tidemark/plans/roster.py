@@ -83,7 +83,8 @@ class RosterLog:
     def state(self, upto: Column | None = None) -> DataFrame:
         """The table after the statements selected by ``upto`` (all when None)."""
         log = self.rows() if upto is None else self.rows().where(upto)
-        sign = F.when(F.col("change") == "INSERT", 1).when(F.col("change") == "DELETE", -1).otherwise(0)
+        log = log.where(F.col("change").isin("INSERT", "DELETE"))
+        sign = F.when(F.col("change") == "INSERT", 1).otherwise(-1)
         return expand_counts(net_counts(log, ROW_COLUMNS, sign))
 
     def before(self, stmt_id: str) -> DataFrame:
@@ -97,7 +98,9 @@ class RosterLog:
         """Append ``rows`` as one statement; returns its new id.
 
         The commit time is now, or just after the latest logged commit if the
-        log runs ahead of this clock, so the statement orders last.
+        log runs ahead of this clock, so the statement orders last. A statement
+        that changes no row leaves one log row whose ``change`` is NULL, so that
+        the history has it too.
         """
         log = self.rows()
         latest = log.agg(F.max("committed_at")).scalar()
@@ -112,8 +115,21 @@ class RosterLog:
             F.lit(change).alias("change"),
             *ROW_COLUMNS)
         write_table(entries, self.appended_path, "append")
+        if self.spark.read.parquet(self.appended_path).where(F.col("stmt_id") == stmt_id).isEmpty():
+            nothing = self.spark.range(1).select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                                   for c in ROW_COLUMNS])
+            empty = nothing.select(
+                first_id.alias("log_id"), F.lit(stmt_id).alias("stmt_id"),
+                F.coalesce(committed_at, F.current_timestamp()).alias("committed_at"),
+                F.lit(stmt_text).alias("stmt_text"), F.lit(None).cast("string").alias("change"), *ROW_COLUMNS)
+            write_table(empty, self.appended_path, "append")
         return stmt_id
 
+    def changed_rows(self, stmt_id: str, change: str) -> DataFrame:
+        """The rows that an appended statement added or removed, as written to the log."""
+        appended = self.spark.read.parquet(self.appended_path)
+        return appended.where((F.col("stmt_id") == stmt_id) & (F.col("change") == change)).select(*ROW_COLUMNS)
+
 
 # ---------------------------------------------------------------- queries
 
@@ -166,8 +182,7 @@ def delete_where(log: RosterLog, predicate: Column, stmt_text: str) -> tuple[Dat
     """
     removed = log.state().where(F.coalesce(predicate, F.lit(False)))
     stmt_id = log.append_statement(removed, "DELETE", stmt_text)
-    written = log.spark.read.parquet(log.appended_path).where(F.col("stmt_id") == stmt_id)
-    return written.select(*ROW_COLUMNS), stmt_id
+    return log.changed_rows(stmt_id, "DELETE"), stmt_id
 
 
 def rows_to_restore(before: DataFrame, current: DataFrame) -> DataFrame:
@@ -184,8 +199,7 @@ def restore_deleted(log: RosterLog, stmt_id: str) -> tuple[DataFrame, str]:
     restored = rows_to_restore(log.before(stmt_id), log.state())
     new_id = log.append_statement(restored, "INSERT", f"INSERT INTO employee SELECT * FROM employee "
                                                       f"BEFORE (STATEMENT => '{stmt_id}') /* restore */")
-    written = log.spark.read.parquet(log.appended_path).where(F.col("stmt_id") == new_id)
-    return written.select(*ROW_COLUMNS), new_id
+    return log.changed_rows(new_id, "INSERT"), new_id
 
 
 def roster_delete_where(spark: SparkSession, root: str, department: str = DEFAULT_DEPARTMENT) -> DataFrame:
