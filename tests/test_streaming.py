@@ -8,7 +8,6 @@ from row_compare import assert_same_rows
 from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans import purchases
 from tidemark.plans.products import ATTRIBUTES, KEY
-from tidemark.sources.tables import list_children
 from tidemark.streaming import file_loads, landed_loads, product_merge
 from tidemark.streaming.file_loads import run_until_caught_up
 
@@ -103,57 +102,69 @@ def test_region_totals_after_every_file_count_a_name_once(spark, tmp_path):
         ("a.json", "north", 5.0), ("b.json", "north", 7.5), ("c.json", "south", 1.0)]
 
 
-def test_product_merge_resume_and_replay(spark, small, tmp_path):
+def _merge_all(spark, landing, schema, target, checkpoint, **options):
+    product_merge.start_product_merge(spark, landing, schema, target, checkpoint, trigger={"availableNow": True},
+                                      **options).awaitTermination()
+
+
+def test_product_merge_resumes_and_survives_replay(spark, small, tmp_path):
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
     cut = dt.datetime(2023, 9, 1)
     for part in (feed.where(feed.loaded_at <= cut), feed.where(feed.loaded_at > cut)):
         part.write.parquet(landing, mode="append")
-        run_until_caught_up(product_merge.start_product_merge(
-            spark, landing, feed.schema, target, checkpoint, trigger={"availableNow": True}, buckets=None))
-    resumed = product_merge.read_dimension(spark, target)
+        _merge_all(spark, landing, feed.schema, target, checkpoint)
     expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
-    assert_same_rows(resumed, expected)
-    last = product_merge.latest_snapshot(spark, target)
-    batch_id = int(last.rsplit("=", 1)[1])
-    product_merge.merge_batch(feed.where(feed.loaded_at > cut), batch_id, target)
     assert_same_rows(product_merge.read_dimension(spark, target), expected)
+    loads = feed.select("file_name", "loaded_at").distinct().count()
+    assert product_merge.merge_log(spark, target).count() == loads
+    assert product_merge.merge_arrived(feed.where(feed.loaded_at > cut), feed, target) == 0
 
 
-def test_merge_stream_keeps_only_recent_snapshots_of_its_run(spark, small, tmp_path):
-    feed = spark.read.parquet(f"{small}/product_feed.parquet")
+def _product_load(spark, at, rows):
+    """Made-up product rows of one load: (row id, product id, price)."""
+    return spark.createDataFrame(
+        [(i, f"load{at}.csv", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, at), i, p, "n", "c", price, 1.0, "s", 1.0)
+         for i, p, price in rows],
+        "row_id bigint, file_name string, extract_date date, loaded_at timestamp, line_no int, productid string, "
+        "productname string, category string, price double, stockquantity double, supplier string, rating double")
+
+
+def test_load_in_parts_and_late_load_merge_as_if_whole_and_in_order(spark, tmp_path):
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
-    loads = feed.select("file_name", "loaded_at").distinct().orderBy("loaded_at", "file_name").collect()
-    files = [r.file_name for r in loads[:4]]
-    for name in files:
-        feed.where(feed.file_name == name).write.parquet(landing, mode="append")
-    query = product_merge.start_product_merge(spark, landing, feed.schema, target, checkpoint,
-                                              trigger={"availableNow": True}, keep_snapshots=1,
-                                              max_files_per_trigger=1, buckets=None)
-    query.awaitTermination()
-    assert len(query.recentProgress) >= 4
-    assert len([n for n in list_children(spark, target) if n.startswith("v=")]) == 1
-    expected = merge_scd1(None, feed.where(feed.file_name.isin(files)), KEY, ATTRIBUTES).collect()
-    assert_same_rows(product_merge.read_dimension(spark, target), expected)
+    part_one = _product_load(spark, 5, [(10, "a", 1.0), (11, None, 7.0)])
+    part_two = _product_load(spark, 5, [(12, "a", 2.0)])
+    later = _product_load(spark, 8, [(20, "a", None), (21, "b", 3.0), (22, "d", 1.0)])
+    late = _product_load(spark, 3, [(1, "c", 5.0), (2, "b", 4.0), (3, "a", 9.0)])
+    everything = part_one
+    for n, part in enumerate((part_one, later, part_two, late)):
+        part.coalesce(1).write.parquet(landing, mode="append")
+        _merge_all(spark, landing, part.schema, target, checkpoint, max_files_per_trigger=1)
+        everything = everything.unionByName(part) if n else part
+        assert_same_rows(product_merge.read_dimension(spark, target),
+                         merge_scd1(None, everything, KEY, ATTRIBUTES).collect())
 
 
-def test_bucketed_merge_matches_full_merge_and_survives_replay(spark, small, tmp_path):
+def test_split_loads_merge_once_each_and_whole_states_are_written_now_and_then(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(product_merge, "WHOLE_EVERY", 2)
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
-    loads = feed.select("file_name", "loaded_at").distinct().orderBy("loaded_at", "file_name").collect()
-    for load in loads:
-        feed.where((feed.file_name == load.file_name) & (feed.loaded_at == load.loaded_at)).write.parquet(
-            landing, mode="append")
-    query = product_merge.start_bucketed_product_merge(spark, landing, feed.schema, target, checkpoint,
-                                                       buckets=8, trigger={"availableNow": True},
-                                                       max_files_per_trigger=1)
-    query.awaitTermination()
-    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) >= 2
-    expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
-    assert_same_rows(product_merge.read_bucketed_dimension(spark, target), expected)
-    assert_same_rows(product_merge.read_dimension(spark, target), expected)
-    last = max(int(n[2:]) for n in list_children(spark, target) if n.startswith("v="))
-    last_load = loads[-1]
-    replayed = feed.where((feed.file_name == last_load.file_name) & (feed.loaded_at == last_load.loaded_at))
-    product_merge.merge_batch_bucketed(replayed, last, target, 8)
-    assert_same_rows(product_merge.read_bucketed_dimension(spark, target), expected)
+    feed.repartition(3).write.parquet(landing)
+    _merge_all(spark, landing, feed.schema, target, checkpoint, max_files_per_trigger=1, null_safe=True)
+    log = product_merge.merge_log(spark, target)
+    assert log.count() == feed.select("file_name", "loaded_at").distinct().count()
+    assert log.select("whole").distinct().count() == 2
+    assert_same_rows(product_merge.read_dimension(spark, target),
+                     merge_scd1(None, feed, KEY, ATTRIBUTES, null_safe=True).collect())
+
+
+def test_loads_of_one_minute_merge_as_one(spark, tmp_path):
+    landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
+    first = _product_load(spark, 5, [(1, "a", 1.0)])
+    second = first.selectExpr("row_id + 1 AS row_id", "'other.csv' AS file_name", "extract_date",
+                              "loaded_at + INTERVAL 30 SECONDS AS loaded_at", "line_no", "productid", "productname",
+                              "category", "2D AS price", "stockquantity", "supplier", "rating")
+    first.unionByName(second).write.parquet(landing)
+    _merge_all(spark, landing, first.schema, target, checkpoint, per_minute=True)
+    assert product_merge.merge_log(spark, target).count() == 1
+    assert [r.price for r in product_merge.read_dimension(spark, target).collect()] == [2.0]

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import row_changed
+
 LOAD_ORDER = ("loaded_at", "file_name")
 
 
@@ -120,6 +122,22 @@ def merge_scd1(target: DataFrame | None, changes: DataFrame, key: str, attribute
     return kept.unionByName(merged).unionByName(inserted_null_keys)
 
 
+def rows_to_write(target: DataFrame, load: DataFrame, key: str, attributes: Sequence[str],
+                  null_safe: bool = False, order: Sequence[str] = (*LOAD_ORDER, "row_id")) -> DataFrame:
+    """The rows that merging one load inserts or updates in ``target``; the others stay as they are.
+
+    Per non-null key the load's last row in ``order`` counts. Each row with a
+    NULL key is inserted.
+    """
+    last = (load.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.max_by(F.struct(*attributes), F.struct(*order)).alias("_new")))
+    old = target.where(F.col(key).isNotNull()).select(key, F.struct(*attributes).alias("_old"))
+    changed = row_changed([F.col(f"_old.{a}") for a in attributes], [F.col(f"_new.{a}") for a in attributes],
+                          null_safe)
+    written = last.join(old, key, "left").where(F.col("_old").isNull() | changed).select(key, "_new.*")
+    return written.unionByName(load.where(F.col(key).isNull()).select(key, *attributes))
+
+
 def merge_actions(changes: DataFrame, key: str, attributes: Sequence[str], null_safe: bool = False,
                   load_order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """What a load-by-load merge into an empty target does with every change row.

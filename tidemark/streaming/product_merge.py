@@ -1,133 +1,146 @@
 """The scheduled type 1 merge of the product source into the product dimension.
 
-The product source is an append-only table whose new files are read as a
-stream. Every trigger (one minute when scheduled) merges whatever loads
-arrived since the last one, one load at a time in load order (a set-based
-fold, see ``tidemark.operators.scd1``), so the result does not depend on how
-loads fall into batches, and a stopped job resumes from its checkpoint with
-the loads it has not merged yet.
-
-Plain Parquet cannot be updated in place, so micro-batch N reads the newest
-finished snapshot below N and writes snapshot ``v=N`` with ``overwrite``: a
-batch replayed after a failure rewrites the same snapshot from the same
-input, which makes the replay harmless. The dimension is the newest
-finished snapshot.
+The product source is an append-only table, and a stream over its files tells
+which loads have arrived. A load (all rows with one load time and file) is
+merged whole, read from the source table itself, and loads are merged one at a
+time in load order. A load whose rows arrive over several batches, or after a
+later load, is merged again together with the loads after it, so the dimension
+doesn't depend on how rows fall into batches.
+
+Plain Parquet cannot be updated in place, so merge N writes the rows that it
+inserts or updates as ``rows/merge=N``; every few merges, and when merging
+again, the whole dimension is written there instead. The dimension is each
+product's newest row since the last whole one. A batch ends by logging its
+merges; what a failed batch wrote is not in the log, and the replay overwrites
+it. Nothing is deleted, so a reader keeps the files that it started with.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.operators.scd1 import merge_scd1
+from tidemark.operators.scd1 import rows_to_write
 from tidemark.plans.products import ATTRIBUTES, KEY, PRODUCT_COLUMNS
-from tidemark.sources.tables import list_children, remove_path, write_table
+from tidemark.sources.tables import path_exists, write_table
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
-_TARGET_SCHEMA = ("productid string, productname string, category string, price double, "
-                  "stockquantity double, supplier string, rating double")
+MINUTE_US = 60_000_000
+# Merges between two that write the whole dimension.
+WHOLE_EVERY = 20
+_ROWS_SCHEMA = ("productid string, productname string, category string, price double, "
+                "stockquantity double, supplier string, rating double, merge bigint")
+# One row per merge: the oldest merge that its state is read from, the load and its number of source rows.
+_LOG_SCHEMA = "merge bigint, whole bigint, at_us bigint, file_name string, n_rows bigint"
 
 
-def _snapshot_name(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
+def merge_log(spark: SparkSession, target_dir: str) -> DataFrame:
+    """One row per merge that took place."""
+    if not path_exists(spark, f"{target_dir}/log"):
+        return spark.createDataFrame([], _LOG_SCHEMA)
+    return spark.read.schema(_LOG_SCHEMA).parquet(f"{target_dir}/log")
 
 
-def latest_snapshot(spark: SparkSession, target_dir: str, below: int | None = None) -> str | None:
-    """Path of the newest finished snapshot (optionally with batch id below ``below``)."""
-    finished = []
-    for name in list_children(spark, target_dir):
-        if not name.startswith("v="):
-            continue
-        batch_id = int(name[2:])
-        if below is not None and batch_id >= below:
-            continue
-        if "_SUCCESS" in list_children(spark, f"{target_dir}/{name}"):
-            finished.append(batch_id)
-    return f"{target_dir}/{_snapshot_name(max(finished))}" if finished else None
+def _written_rows(spark: SparkSession, target_dir: str, whole: int, merge: int) -> DataFrame:
+    paths = [f"{target_dir}/rows/merge={n}" for n in range(whole, merge + 1)]
+    return spark.read.schema(_ROWS_SCHEMA).option("basePath", f"{target_dir}/rows").parquet(*paths)
 
 
-def read_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The product dimension as of the newest finished merge (empty before the first).
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per product the row of the last merge that wrote it, and all rows without a product id."""
+    named = (rows.where(F.col(KEY).isNotNull()).groupBy(KEY)
+             .agg(F.max_by(F.struct(*ATTRIBUTES), "merge").alias("_row")).select(KEY, "_row.*"))
+    return named.unionByName(rows.where(F.col(KEY).isNull()).select(*PRODUCT_COLUMNS))
 
-    Works for both layouts: whole snapshots, and key-hash buckets.
-    """
-    path = latest_snapshot(spark, target_dir)
-    if path is None:
-        return spark.createDataFrame([], _TARGET_SCHEMA)
-    if any(name.startswith("bucket=") for name in list_children(spark, path)):
-        return read_bucketed_dimension(spark, target_dir)
-    return spark.read.parquet(path).select(*PRODUCT_COLUMNS)
+
+def read_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The product dimension after the last logged merge (empty before the first)."""
+    last = merge_log(spark, target_dir).orderBy(F.col("merge").desc()).first()
+    if last is None:
+        return spark.createDataFrame([], _ROWS_SCHEMA).select(*PRODUCT_COLUMNS)
+    return _newest(_written_rows(spark, target_dir, last.whole, last.merge))
 
 
-def merge_batch(changes: DataFrame, batch_id: int, target_dir: str, null_safe: bool = False) -> str | None:
-    """Merge one micro-batch of source rows into a new snapshot of the dimension.
+def _load_of(per_minute: bool) -> list[Column]:
+    at = F.unix_micros("loaded_at")
+    if per_minute:
+        return [(at - F.pmod(at, F.lit(MINUTE_US))).alias("at_us"), F.lit("").alias("file_name")]
+    return [at.alias("at_us"), F.coalesce("file_name", F.lit("")).alias("file_name")]
 
-    Returns the snapshot written, or None for an empty batch.
-    """
-    spark = changes.sparkSession
-    base = latest_snapshot(spark, target_dir, below=batch_id)
-    target = spark.read.parquet(base) if base else None
-    changes = changes.persist()
-    try:
-        if changes.isEmpty():
-            return None
-        merged = merge_scd1(target, changes, KEY, ATTRIBUTES, null_safe)
-        path = f"{target_dir}/{_snapshot_name(batch_id)}"
-        write_table(merged, path, "overwrite")
-        return path
-    finally:
-        changes.unpersist()
 
+def _rows_of(source: DataFrame, load: tuple[int, str], per_minute: bool) -> DataFrame:
+    at_us, file_name = load
+    if per_minute:
+        return source.where((F.col("loaded_at") >= F.timestamp_micros(F.lit(at_us)))
+                            & (F.col("loaded_at") < F.timestamp_micros(F.lit(at_us + MINUTE_US))))
+    return source.where((F.col("loaded_at") == F.timestamp_micros(F.lit(at_us)))
+                        & (F.coalesce("file_name", F.lit("")) == file_name))
 
-# Snapshots written by one run of the stream that are kept: the newest, and
-# the one before it, which a replay of the newest batch reads as its base.
-KEEP_SNAPSHOTS = 2
 
+def merge_arrived(arrived: DataFrame, source: DataFrame, target_dir: str, null_safe: bool = False,
+                  per_minute: bool = False) -> int:
+    """Merge every load that has rows in ``arrived`` and isn't merged whole yet; returns the number of merges.
 
-# Whole snapshots by default. For a large dimension pass ``buckets`` (about
-# its size / 256 MB) so that a batch rewrites only the buckets it touches; on
-# a small one the extra job and shuffle per batch cost more than they save.
-DEFAULT_BUCKETS = None
+    ``source`` is the product source table. With ``per_minute`` the loads of
+    one minute are merged as one. Only loads and their row counts reach the driver.
+    """
+    spark = source.sparkSession
+    loads = {(r.at_us, r.file_name) for r in arrived.select(*_load_of(per_minute)).distinct().collect()}
+    if not loads:
+        return 0
+    since = min(loads)[0]
+    counts = (source.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
+              .groupBy(*_load_of(per_minute)).count().collect())
+    n_rows = {(r.at_us, r.file_name): r["count"] for r in counts}
+    log = merge_log(spark, target_dir)
+    earlier = log.where(F.col("at_us") < since).orderBy(*[F.col(c).desc() for c in ("at_us", "file_name", "merge")])
+    known = earlier.limit(1).unionByName(log.where(F.col("at_us") >= since)).collect()
+    merged = {(r.at_us, r.file_name): r for r in sorted(known, key=lambda r: r.merge)}
+    incomplete = {x for x in loads if x not in merged or merged[x].n_rows != n_rows[x]}
+    if not incomplete:
+        return 0
+    first = min(incomplete)
+    again = {x for x in merged if x > first}
+    base = max((x for x in merged if x < first), default=None)
+    state = (merged[base].whole, merged[base].merge) if base else None
+    number = (log.agg(F.max("merge").alias("m")).first().m or 0) + 1
+    start_over = state is None or state[1] != number - 1
+    done = []
+    for load in sorted(incomplete | again):
+        rows = _rows_of(source, load, per_minute)
+        before = _written_rows(spark, target_dir, *state) if state else spark.createDataFrame([], _ROWS_SCHEMA)
+        touched = before.join(rows.select(KEY).distinct(), KEY, "left_semi")
+        written = rows_to_write(_newest(touched), rows, KEY, ATTRIBUTES, null_safe)
+        whole = start_over or number - state[0] >= WHOLE_EVERY
+        if whole:
+            written = _newest(before.unionByName(written.withColumn("merge", F.lit(number).cast("bigint"))))
+        write_table(written, f"{target_dir}/rows/merge={number}")
+        state = (number if whole else state[0], number)
+        done.append((number, state[0], *load, n_rows[load]))
+        number, start_over = number + 1, False
+    write_table(spark.createDataFrame(done, _LOG_SCHEMA).coalesce(1), f"{target_dir}/log", "append")
+    return len(done)
 
 
 def start_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
                         target_dir: str, checkpoint_dir: str, null_safe: bool = False,
-                        trigger: dict | None = None, keep_snapshots: int = KEEP_SNAPSHOTS,
-                        max_files_per_trigger: int | None = None,
-                        buckets: int | None = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Start the merge stream: on each trigger, merge newly appended source rows.
-
-    With ``buckets`` each batch rewrites only the key-hash buckets it touches
-    (see ``start_bucketed_product_merge``); without, each batch writes a whole
-    new snapshot.
-
-    ``max_files_per_trigger`` bounds how many new source files one batch
-    takes (for example while catching up on a backlog); the fold makes the
-    result the same however the loads are split into batches.
-
-    Each run removes the snapshots it wrote itself once ``keep_snapshots``
-    newer ones exist, so storage does not grow with the number of batches;
-    snapshots from earlier runs are left as they are.
-    """
-    if buckets:
-        return start_bucketed_product_merge(spark, source_dir, source_schema, target_dir, checkpoint_dir,
-                                            buckets, null_safe, trigger, max_files_per_trigger)
-    written: list[str] = []
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                        per_minute: bool = False) -> StreamingQuery:
+    """Start the merge stream: on each trigger, merge the loads newly appended to the source.
 
+    ``max_files_per_trigger`` bounds how many new source files one batch takes,
+    for example while catching up on a backlog.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        path = merge_batch(batch, batch_id, target_dir, null_safe)
-        if path is not None and path not in written:
-            written.append(path)
-        while len(written) > keep_snapshots:
-            remove_path(spark, written.pop(0))
+        source = batch.sparkSession.read.schema(source_schema).parquet(source_dir)
+        merge_arrived(batch, source, target_dir, null_safe, per_minute)
 
     reader = spark.readStream.schema(source_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    return (stream.writeStream.foreachBatch(merge)
+    return (reader.parquet(source_dir).writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_MINUTE))
             .start())
@@ -148,97 +161,3 @@ def run_product_pipeline(spark: SparkSession, stage: str, file_names: list[str],
         run_until_caught_up(start_product_merge(spark, source_table, schema, target_dir, checkpoint_dir,
                                                 null_safe=null_safe, trigger={"availableNow": True}))
     return read_dimension(spark, target_dir)
-
-
-# ---------------------------------------------------------------- bucketed layout
-# With ``buckets`` set, batch N writes ``v=N/bucket=b`` only for the key-hash
-# buckets its rows touch, each rebuilt from that bucket's newest finished
-# version below N. The dimension is every bucket's newest finished version, so
-# a batch costs in proportion to the buckets it touches, not the whole table.
-
-def _bucket_of(key_col: str, buckets: int):
-    return F.pmod(F.xxhash64(key_col), F.lit(buckets)).cast("int")
-
-
-def bucket_versions(spark: SparkSession, target_dir: str, below: int | None = None) -> dict[int, str]:
-    """For each bucket, the folder of its newest finished version (below ``below`` if given)."""
-    newest: dict[int, str] = {}
-    versions = sorted((int(n[2:]) for n in list_children(spark, target_dir) if n.startswith("v=")), reverse=True)
-    for batch_id in versions:
-        if below is not None and batch_id >= below:
-            continue
-        folder = f"{target_dir}/{_snapshot_name(batch_id)}"
-        children = list_children(spark, folder)
-        if "_SUCCESS" not in children:
-            continue
-        for name in children:
-            if name.startswith("bucket="):
-                newest.setdefault(int(name.split("=", 1)[1]), f"{folder}/{name}")
-    return newest
-
-
-def read_bucketed_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The product dimension of a bucketed target: every bucket's newest finished version."""
-    paths = sorted(bucket_versions(spark, target_dir).values())
-    if not paths:
-        return spark.createDataFrame([], _TARGET_SCHEMA)
-    return spark.read.schema(_TARGET_SCHEMA).parquet(*paths).select(*PRODUCT_COLUMNS)
-
-
-def merge_batch_bucketed(changes: DataFrame, batch_id: int, target_dir: str, buckets: int,
-                         null_safe: bool = False) -> str | None:
-    """Merge one micro-batch into new versions of the buckets its keys fall in."""
-    spark = changes.sparkSession
-    changes = changes.persist()
-    try:
-        touched = [r.b for r in changes.select(_bucket_of(KEY, buckets).alias("b")).distinct().collect()]
-        if not touched:
-            return None
-        bases = bucket_versions(spark, target_dir, below=batch_id)
-        paths = sorted(bases[b] for b in touched if b in bases)
-        target = spark.read.schema(_TARGET_SCHEMA).parquet(*paths) if paths else None
-        merged = merge_scd1(target, changes, KEY, ATTRIBUTES, null_safe)
-        path = f"{target_dir}/{_snapshot_name(batch_id)}"
-        # One task per bucket writes one file per bucket version.
-        by_bucket = merged.withColumn("bucket", _bucket_of(KEY, buckets)).repartition("bucket")
-        write_table(by_bucket, path, "overwrite", partition_by=["bucket"])
-        return path
-    finally:
-        changes.unpersist()
-
-
-def _superseded(spark: SparkSession, target_dir: str, version_path: str) -> bool:
-    """True when every bucket of ``version_path`` has a newer finished version."""
-    newest = bucket_versions(spark, target_dir)
-    return all(newest.get(int(name.split("=", 1)[1])) != f"{version_path}/{name}"
-               for name in list_children(spark, version_path) if name.startswith("bucket="))
-
-
-def start_bucketed_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
-                                 target_dir: str, checkpoint_dir: str, buckets: int = 64,
-                                 null_safe: bool = False, trigger: dict | None = None,
-                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The scheduled merge writing only touched key-hash buckets per batch.
-
-    A run removes a version it wrote itself once every bucket in it has a
-    newer finished version and it is not among the two newest it wrote (a
-    replay of the newest batch reads the one before).
-    """
-    written: list[str] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        path = merge_batch_bucketed(batch, batch_id, target_dir, buckets, null_safe)
-        if path is not None and path not in written:
-            written.append(path)
-        for old in list(written[:-KEEP_SNAPSHOTS]):
-            if _superseded(spark, target_dir, old):
-                remove_path(spark, old)
-                written.remove(old)
-
-    reader = spark.readStream.schema(source_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(source_dir).writeStream.foreachBatch(merge)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or EVERY_MINUTE))
-            .start())
