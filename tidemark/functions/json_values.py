@@ -1,71 +1,54 @@
-"""Typed reads of parsed JSON (variant) values, with a flag for values that do not convert.
-
-Each helper takes a SQL expression of variant type and returns a pair of SQL
-expressions ``(value, bad)``: the converted value (NULL when the field is
-missing or JSON null) and a boolean that is true when a present, non-null
-value cannot be converted. They are SQL text so they can be used inside
-higher-order-function lambdas (``transform``, ``exists``), which keeps whole
-documents on the executor that parsed them.
+"""Typed reads of parsed JSON (variant) values.
+
+Each ``json_*`` helper takes a SQL expression of variant type and returns one
+for the converted value: NULL when the field is missing, is JSON null or can't
+be converted. ``unconverted`` tells the last case apart. They are SQL text so
+they can be used inside higher-order-function lambdas (``transform``,
+``exists``), which keeps whole documents on the executor that parsed them.
 """
 
 from __future__ import annotations
 
-_NUMERIC_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
-# SQL raw-string patterns: a date written YYYY-MM-DD, and a decimal number in a string.
+# SQL raw-string patterns: a date written YYYY-MM-DD, and a number.
 ISO_DATE_SQL_PATTERN = r"r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
 NUMBER_SQL_PATTERN = r"r'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z'"
 
 
-def _present(v: str) -> str:
-    return f"({v} IS NOT NULL AND NOT is_variant_null({v}))"
-
-
-def _kind(v: str) -> str:
-    return f"schema_of_variant({v})"
-
-
-def _is_number(v: str) -> str:
-    return f"({_kind(v)} IN {_NUMERIC_KINDS} OR {_kind(v)} LIKE 'DECIMAL%')"
-
-
-def _is_string(v: str) -> str:
-    return f"({_kind(v)} = 'STRING')"
+def unconverted(v: str, value: str) -> str:
+    """True when ``v`` is there and not JSON null, but its converted ``value`` is NULL."""
+    return f"({v} IS NOT NULL AND ({value}) IS NULL AND NOT is_variant_null({v}))"
 
 
-def _is_numeric(v: str) -> str:
-    """A JSON number, or a string that holds a number and nothing else."""
-    return f"({_is_number(v)} OR ({_is_string(v)} AND variant_get({v}, '$', 'string') RLIKE {NUMBER_SQL_PATTERN}))"
+def _numeric_as(v: str, sql_type: str) -> str:
+    # Read as text, only numbers and strings holding one look like a number.
+    return (f"CASE WHEN try_variant_get({v}, '$', 'string') RLIKE {NUMBER_SQL_PATTERN} "
+            f"THEN try_variant_get({v}, '$', '{sql_type}') END")
 
 
-def json_double(v: str) -> tuple[str, str]:
+def json_double(v: str) -> str:
     """A number, or a string holding one, as double."""
-    value = f"CASE WHEN {_present(v)} AND {_is_numeric(v)} THEN try_variant_get({v}, '$', 'double') END"
-    return value, f"({_present(v)} AND ({value}) IS NULL)"
+    return _numeric_as(v, "double")
 
 
-def json_bigint_rounded(v: str) -> tuple[str, str]:
+def json_bigint_rounded(v: str) -> str:
     """An integer, a fractional number (rounded half away from zero) or a string holding
     either, as bigint. Out-of-range values do not convert.
 
     The decimal has room for the 19 digits of a bigint and 19 more behind the
     point, so a value just below a half is not rounded up on the way.
     """
-    exact = f"CASE WHEN {_present(v)} AND {_is_numeric(v)} THEN try_variant_get({v}, '$', 'decimal(38,19)') END"
-    value = f"try_cast(round({exact}, 0) AS bigint)"
-    return value, f"({_present(v)} AND ({value}) IS NULL)"
+    return f"try_cast(round({_numeric_as(v, 'decimal(38,19)')}, 0) AS bigint)"
 
 
-def json_string(v: str) -> tuple[str, str]:
-    """A JSON string, unchanged; any other present value does not convert."""
-    value = f"CASE WHEN {_present(v)} AND {_is_string(v)} THEN variant_get({v}, '$', 'string') END"
-    return value, f"({_present(v)} AND NOT {_is_string(v)})"
+def json_string(v: str) -> str:
+    """A JSON string, unchanged."""
+    return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') END"
 
 
-def json_iso_date(v: str) -> tuple[str, str]:
+def json_iso_date(v: str) -> str:
     """A ``YYYY-MM-DD`` string naming a real day, as date."""
-    text, _ = json_string(v)
-    value = f"CASE WHEN ({text}) RLIKE {ISO_DATE_SQL_PATTERN} THEN try_cast(({text}) AS date) END"
-    return value, f"({_present(v)} AND ({value}) IS NULL)"
+    text = f"try_variant_get({v}, '$', 'string')"
+    return f"CASE WHEN {text} RLIKE {ISO_DATE_SQL_PATTERN} THEN try_cast({text} AS date) END"
 
 
 def field(v: str, key: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import exact_sum
 
-from tidemark.functions.json_values import as_object, field, json_double
+from tidemark.functions.json_values import as_object, field, json_double, unconverted
 from tidemark.operators.ranking import bottom_k, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
@@ -52,7 +52,7 @@ def _extracted_sql(doc: str) -> str:
 
 
 def _leaves_sql(companies: str) -> str:
-    number = {k: json_double(v)[0] for k, v in [("total_revenue", "c.total_revenue"),
+    number = {k: json_double(v) for k, v in [("total_revenue", "c.total_revenue"),
                                                 ("total_units_sold", "c.total_units_sold"),
                                                 ("total_sales", "r.total_sales"),
                                                 ("units_sold", "p.units_sold"), ("revenue", "p.revenue")]}
@@ -67,7 +67,7 @@ def _leaves_sql(companies: str) -> str:
 
 def _bad_value_sql(companies: str) -> str:
     def bad(v: str) -> str:
-        return json_double(v)[1]
+        return unconverted(v, json_double(v))
     product_bad = f"exists(r.products, p -> {bad('p.units_sold')} OR {bad('p.revenue')})"
     region_bad = f"exists(c.regions, r -> {bad('r.total_sales')} OR coalesce({product_bad}, false))"
     company_bad = (f"exists({companies}, c -> {bad('c.total_revenue')} OR {bad('c.total_units_sold')} "

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact_sum
 
 from tidemark.functions.json_values import (as_array, as_object, field, json_bigint_rounded,
-                                            json_double, json_iso_date, json_string)
+                                            json_double, json_iso_date, json_string, unconverted)
 from tidemark.operators.ranking import bottom_k, computed_once, rows_at_extreme, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
@@ -48,15 +48,14 @@ DOC_COLUMNS = ["doc_id", "file_name", "landed_at", "body"]
 
 
 def _typed_items_sql(array_sql: str) -> str:
-    # Each field is pulled out of its element once, then converted and checked.
+    # Each field is pulled out of its element once, converted once, then checked.
     raw = ", ".join(f"'{name}', {field('e', name)}" for name, _ in PURCHASE_FIELDS)
-    parts, bad = [], []
-    for name, convert in PURCHASE_FIELDS:
-        value, is_bad = convert(f"r.{name}")
-        parts.append(f"'{name}', {value}")
-        bad.append(is_bad)
-    return (f"transform(transform({array_sql}, e -> named_struct({raw})), "
-            f"r -> named_struct({', '.join(parts)}, '_bad', {' OR '.join(bad)}))")
+    typed = ", ".join(f"'{name}', {convert(f'r.{name}')}" for name, convert in PURCHASE_FIELDS)
+    values = ", ".join(f"'{name}', x.typed.{name}" for name, _ in PURCHASE_FIELDS)
+    bad = " OR ".join(unconverted(f"x.r.{name}", f"x.typed.{name}") for name, _ in PURCHASE_FIELDS)
+    return (f"transform(transform(transform({array_sql}, e -> named_struct({raw})), "
+            f"r -> named_struct('r', r, 'typed', named_struct({typed}))), "
+            f"x -> named_struct({values}, '_bad', {bad}))")
 
 
 def check_purchase_docs(docs: DataFrame) -> DataFrame:
