@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import company_sales, employees, purchases
+from tidemark.plans import stage_loads
 from tidemark.sources.landed_files import landed_lines, list_stage
 from tidemark.streaming.product_merge import run_product_pipeline
 
@@ -26,7 +26,7 @@ def test_csv_stage_lines_and_load(spark, tmp_path):
     assert lines == [("employees_20240101_a.csv", 1), ("employees_20240101_a.csv", 2),
                      ("employees_20240101_a.csv", 3), ("employees_20240102_b.csv", 1),
                      ("employees_20240102_b.csv", 2)]
-    raw = employees.load_staff_files(spark, str(stage), str(tmp_path / "out"))
+    raw = stage_loads.load_staff_files(spark, str(stage), str(tmp_path / "out"))
     assert sorted(r.employee_id for r in raw.collect()) == ["E1", "E3"]
 
 
@@ -35,13 +35,13 @@ def test_json_stage_loads(spark, tmp_path):
     # Made-up purchase documents, one per line; the second is truncated on purpose.
     _write(stage, "purchases_1.json",
            '[{"customerid": 1, "region": "West", "totalsales": 5.5}]\n[{"customerid": 2\n\n')
-    flat = purchases.load_purchase_files(spark, str(stage), work_dir=str(tmp_path / "p"))
+    flat = stage_loads.load_purchase_files(spark, str(stage), str(tmp_path / "p"))
     assert [(r.customerid, r.totalsales) for r in flat.collect()] == [(1, 5.5)]
     sales_stage = tmp_path / "sales"
     _write(sales_stage, "company_sales_2024Q1.json",
            '{\n  "companies": {"Acme": {"sales_period": "2024-Q1", "regions": {\n'
            '    "north": {"products": {"laptop": {"units_sold": 2, "revenue": 10.5}}}}}}\n}\n')
-    leaves = company_sales.load_company_files(spark, str(sales_stage), work_dir=str(tmp_path / "s"))
+    leaves = stage_loads.load_company_files(spark, str(sales_stage), str(tmp_path / "s"))
     assert [(r.companies, r.products, r.revenue) for r in leaves.collect()] == [("Acme", "laptop", 10.5)]
 
 
@@ -98,3 +98,16 @@ def test_line_numbers_are_exact_across_many_splits(spark, tmp_path):
     expected = sorted([("data.csv", i + 1, text) for i, text in enumerate(lines)] +
                       [("small.csv", 1, "a"), ("small.csv", 2, "b")])
     assert rows == expected
+
+
+def test_second_load_of_a_stage_takes_only_new_files(spark, tmp_path):
+    stage, out = tmp_path / "stage", str(tmp_path / "loads")
+    stage.mkdir()
+    # Made-up purchase files.
+    (stage / "a.json").write_text('[{"customerid": 1}, {"customerid": 2}]\n')
+    assert stage_loads.load_purchase_files(spark, str(stage), out).count() == 2
+    assert stage_loads.load_purchase_files(spark, str(stage), out).count() == 2
+    (stage / "b.json").write_text('[{"customerid": 3}]\n')
+    loaded = stage_loads.load_purchase_files(spark, str(stage), out)
+    assert sorted(r.customerid for r in loaded.collect()) == [1, 2, 3]
+    assert {r.file_name: r.batch_id for r in stage_loads.taken_files(spark, out).collect()} == {"a.json": 1, "b.json": 2}

@@ -233,13 +233,3 @@ def company_revenue_by_period(spark: SparkSession, root: str) -> DataFrame:
 def company_total_check(spark: SparkSession, root: str, tolerance: float = 0.01) -> DataFrame:
     """Reported company revenue against the sum of its leaves in the same document."""
     return company_total_check_of(flat_sales(spark, root), tolerance)
-
-
-def load_company_files(spark: SparkSession, stage: str, one_per_file: bool = True,
-                       work_dir: str | None = None) -> DataFrame:
-    """Load the company sales JSON files of a stage folder; returns the flat sales table."""
-    from tidemark.sources.landed_files import landed_documents
-    work_dir = work_dir or new_work_dir(spark, "company-files")
-    docs = landed_documents(spark, stage, one_per_file, id_col="report_id")
-    load_company_reports(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
-    return spark.read.parquet(f"{work_dir}/flat")

@@ -333,17 +333,6 @@ def staff_level_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return staff_level_mix_of(curated_staff(spark, root, as_of))
 
 
-def load_staff_files(spark: SparkSession, stage: str, work_dir: str | None = None) -> DataFrame:
-    """Load every CSV file in a stage folder with the raw-load rules; returns the raw rows.
-
-    Rejected lines go to the quarantine half of the same loaded-lines table.
-    """
-    from tidemark.sources.landed_files import landed_lines
-    work_dir = work_dir or new_work_dir(spark, "staff-files")
-    load_checked_lines(check_staff_lines(landed_lines(spark, stage)), f"{work_dir}/lines")
-    return raw_rows(spark, f"{work_dir}/lines")
-
-
 def staff_repeated_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed employee files that are exact copies of an earlier file under another name.
 

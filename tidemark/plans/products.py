@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.scd1 import merge_actions, merge_scd1
@@ -91,3 +91,46 @@ def product_merge_actions(spark: SparkSession, root: str, null_safe: bool = Fals
     """Audit of the load-by-load merge: what it did with every source row."""
     return merge_actions(product_feed(spark, root), KEY, ATTRIBUTES, null_safe).select(
         "row_id", "file_name", "loaded_at", KEY, "action")
+
+
+def product_versions(feed: DataFrame) -> DataFrame:
+    """Every version of each product with the time it held, from the rows of all loads.
+
+    A load counts once per product, by its last row; a row equal to the one
+    before (NULL equal to NULL) starts no version.
+    """
+    per_load = (feed.where(F.col(KEY).isNotNull()).groupBy(KEY, "loaded_at")
+                .agg(F.max_by(F.struct(*ATTRIBUTES), "row_id").alias("_row")))
+    in_time = Window.partitionBy(KEY).orderBy("loaded_at")
+    starts = (per_load.withColumn("_before", F.lag("_row").over(in_time))
+              .where(~F.col("_row").eqNullSafe(F.col("_before"))))
+    return starts.select(KEY, F.row_number().over(in_time).cast("bigint").alias("version"), "_row.*",
+                         F.col("loaded_at").alias("valid_from"),
+                         F.lead("loaded_at").over(in_time).alias("valid_to"))
+
+
+def product_history_scd2(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Write and return the type 2 dimension: all versions of each product."""
+    path = f"{work_dir or new_work_dir(spark, 'product-history')}/history"
+    write_table(product_versions(product_feed(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def product_target_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the load-by-load merge left wrong, with the columns that differ from the newest extract.
+
+    ``null_change_missed``: the merge ignored a change to or from NULL;
+    ``late_file_won``: a file loaded late overwrote newer data.
+    """
+    feed = product_feed(spark, root)
+    row = F.struct(*ATTRIBUTES)
+    newest = (feed.where(F.col(KEY).isNotNull()).groupBy(KEY)
+              .agg(F.max_by(row, F.struct("loaded_at", "row_id")).alias("_loaded"),
+                   F.max_by(row, F.struct("extract_date", "loaded_at", "row_id")).alias("_extracted")))
+    merged = merge_scd1(None, feed.where(F.col(KEY).isNotNull()), KEY, ATTRIBUTES).select(KEY, row.alias("_merged"))
+    differing = [F.when(~F.col(f"_merged.{a}").eqNullSafe(F.col(f"_extracted.{a}")), a) for a in ATTRIBUTES]
+    return (merged.join(newest, KEY)
+            .select(KEY, (~F.col("_merged").eqNullSafe(F.col("_loaded"))).alias("null_change_missed"),
+                    (~F.col("_loaded").eqNullSafe(F.col("_extracted"))).alias("late_file_won"),
+                    F.concat_ws(",", *differing).alias("differing"))
+            .where(F.col("null_change_missed") | F.col("late_file_won")))

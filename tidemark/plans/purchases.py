@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import exact_sum
@@ -23,6 +23,7 @@ from tidemark.functions.json_values import (as_array, as_object, field, json_big
 from tidemark.operators.ranking import bottom_k, computed_once, rows_at_extreme, top_k
 from tidemark.session import new_work_dir
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
+from tidemark.sources.repeats import repeated_documents, text_copies
 from tidemark.sources.tables import read_table, rows_where, write_table
 
 # Purchase object keys, in column order, with how each converts.
@@ -58,9 +59,12 @@ def _typed_items_sql(array_sql: str) -> str:
             f"x -> named_struct({values}, '_bad', {bad}))")
 
 
-def check_purchase_docs(docs: DataFrame) -> DataFrame:
-    """Each document with ``reason`` (NULL when it loads) and ``items``, its typed purchases."""
-    parsed = with_parsed_document(docs.select(*[c for c in DOC_COLUMNS if c in docs.columns]))
+def check_purchase_docs(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each document with ``reason`` (NULL when it loads) and ``items``, its typed purchases.
+
+    ``keep`` names columns to carry along besides those of a document.
+    """
+    parsed = with_parsed_document(docs.select(*[c for c in DOC_COLUMNS if c in docs.columns], *keep))
     elements = parsed.withColumn("_elements", F.expr(as_array("_doc")))
     not_array = F.expr(f"_elements IS NULL OR exists(_elements, e -> {as_object('e')} IS NULL)")
     typed = elements.withColumn("items", F.expr(_typed_items_sql("_elements")))
@@ -240,18 +244,44 @@ def brand_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     return brand_sales_by_region_of(flat_purchases(spark, root))
 
 
-def load_purchase_files(spark: SparkSession, stage: str, one_per_file: bool = False,
-                        work_dir: str | None = None) -> DataFrame:
-    """Load the JSON files of a stage folder (JSON Lines, or one document per file);
-    returns the flat purchase table."""
-    from tidemark.sources.landed_files import landed_documents
-    work_dir = work_dir or new_work_dir(spark, "purchase-files")
-    docs = landed_documents(spark, stage, one_per_file)
-    load_purchase_docs(docs, f"{work_dir}/raw", f"{work_dir}/flat", f"{work_dir}/quarantine")
-    return spark.read.parquet(f"{work_dir}/flat")
-
-
 def purchase_repeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Purchase documents whose text repeats an earlier document verbatim (counted again by the loads)."""
-    from tidemark.sources.repeats import repeated_documents
     return repeated_documents(read_table(spark, root, "purchase_docs"), "doc_id")
+
+
+GUEST_ACCOUNT = 1
+
+
+def customer_retention_of(flat: DataFrame, guest: int = GUEST_ACCOUNT) -> DataFrame:
+    """Per month of first purchase, how many customers bought again in each later month."""
+    bought = flat.where(F.col("purchasedate").isNotNull() & (F.col("customerid") != guest))
+    # A customer's months are a set no longer than the calendar, whatever they bought.
+    months = (bought.groupBy("customerid").agg(F.collect_set(F.trunc("purchasedate", "month")).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    month_no = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = (months.groupBy("cohort_month", month_no.cast("int").alias("month_no"))
+              .agg(F.count("*").alias("active_customers")))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_month", "month_no", "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
+
+
+def customer_retention(spark: SparkSession, root: str, guest: int = GUEST_ACCOUNT) -> DataFrame:
+    """The share of each month's new customers who buy in later months, without the guest account."""
+    return customer_retention_of(flat_purchases(spark, root), guest)
+
+
+def purchase_customer_dedup(spark: SparkSession, root: str, guest: int = GUEST_ACCOUNT) -> DataFrame:
+    """Purchases with repeated documents counted once, each told as guest, identified or unknown.
+
+    Later copies leave before anything is parsed; ``n_copies`` tells how often the document is there.
+    """
+    docs = purchase_docs(spark, root)
+    marked = (docs.join(text_copies(docs, "doc_id").select("doc_id", "first_doc_id", "n_copies"), "doc_id", "left")
+              .where(F.col("first_doc_id").isNull() | (F.col("first_doc_id") == F.col("doc_id")))
+              .withColumn("n_copies", F.coalesce("n_copies", F.lit(1).cast("bigint"))))
+    rows = explode_purchases(check_purchase_docs(marked, keep=["n_copies"]), keep=["n_copies"])
+    account = (F.when(F.col("customerid") == guest, "guest").when(F.col("customerid").isNull(), "unknown")
+               .otherwise("identified"))
+    return rows.select(*FLAT_COLUMNS, account.alias("account"), "n_copies")

@@ -19,10 +19,10 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import strict_iso_date
+from tidemark.functions.columns import strict_iso_date, sum_parts, total_of_parts
 from tidemark.operators.joins import missing_rows
 from tidemark.operators.multiset import expand_counts, net_counts
 from tidemark.operators.ordered_prefix import with_global_row_number
@@ -94,7 +94,7 @@ class RosterLog:
 
     # -- writing statements
 
-    def append_statement(self, rows: DataFrame, change: str, stmt_text: str) -> str:
+    def append_statement(self, rows: DataFrame, change: str | Column, stmt_text: str) -> str:
         """Append ``rows`` as one statement; returns its new id.
 
         The commit time is now, or just after the latest logged commit if the
@@ -112,7 +112,7 @@ class RosterLog:
             F.lit(stmt_id).alias("stmt_id"),
             F.coalesce(committed_at, F.current_timestamp()).alias("committed_at"),
             F.lit(stmt_text).alias("stmt_text"),
-            F.lit(change).alias("change"),
+            (F.lit(change) if isinstance(change, str) else change).alias("change"),
             *ROW_COLUMNS)
         write_table(entries, self.appended_path, "append")
         if self.spark.read.parquet(self.appended_path).where(F.col("stmt_id") == stmt_id).isEmpty():
@@ -254,3 +254,73 @@ def roster_insert_values(spark: SparkSession, root: str,
     log = RosterLog.open(spark, root)
     insert_values(log, rows)
     return log.state()
+
+
+def undo_statement(log: RosterLog, stmt_id: str) -> str:
+    """Log the inverse of one statement, as one new statement; all others keep their effect.
+
+    Per distinct row, what the log gives without the statement is compared
+    with what it gives now. Returns the new statement's id.
+    """
+    log.statement_time(stmt_id)
+    sign = F.when(F.col("change") == "INSERT", 1).when(F.col("change") == "DELETE", -1).otherwise(0)
+    others = F.when(F.col("stmt_id") == stmt_id, 0).otherwise(sign)
+    counts = log.rows().groupBy(*ROW_COLUMNS).agg(F.sum(sign).alias("_now"), F.sum(others).alias("_without"))
+    more = F.greatest("_without", F.lit(0)) - F.greatest("_now", F.lit(0))
+    inverse = expand_counts(counts.select(*ROW_COLUMNS, F.when(more > 0, "INSERT").otherwise("DELETE").alias("change"),
+                                          F.abs(more).alias("_copies")))
+    return log.append_statement(inverse, F.col("change"), f"UNDO STATEMENT '{stmt_id}'")
+
+
+def last_update(log: RosterLog) -> str:
+    """The last statement that both added and removed rows, or the last of all if none did."""
+    per_statement = log.rows().groupBy("stmt_id").agg(
+        F.min("committed_at").alias("at"),
+        (F.bool_or(F.col("change") == "INSERT") & F.bool_or(F.col("change") == "DELETE")).alias("both"))
+    found = per_statement.agg(F.max(F.struct(F.coalesce("both", F.lit(False)), "at", "stmt_id")).alias("s")).first().s
+    if found is None:
+        raise UnknownStatement("the log holds no statement")
+    return found.stmt_id
+
+
+def roster_statement_undo(spark: SparkSession, root: str, stmt: str | None = None) -> DataFrame:
+    """Undo any one statement; returns the distinct rows put back or taken out, with their number."""
+    log = RosterLog.open(spark, root)
+    new_id = undo_statement(log, stmt or last_update(log))
+    return (log.rows().where((F.col("stmt_id") == new_id) & F.col("change").isNotNull())
+            .groupBy("change", *ROW_COLUMNS).agg(F.count("*").alias("n")))
+
+
+def payroll_by_month(log: DataFrame) -> DataFrame:
+    """Headcount and total salary per department at every month's end, from the change log alone.
+
+    Changes are summed per distinct row and month, then per department and
+    month; only those sums are carried forward, never the table's rows.
+    """
+    month = F.trunc(F.to_utc_timestamp("committed_at", F.current_timezone()), "month")
+    sign = F.when(F.col("change") == "INSERT", 1).when(F.col("change") == "DELETE", -1).otherwise(0)
+    changes = log.groupBy(month.alias("month"), *ROW_COLUMNS).agg(F.sum(sign).alias("_change"))
+    so_far = Window.partitionBy(*ROW_COLUMNS).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_change").over(so_far)
+    copies = changes.select("*", F.greatest(total, F.lit(0)).alias("_copies"),
+                            F.greatest(total - F.col("_change"), F.lit(0)).alias("_before"))
+    copies = copies.withColumn("_n", F.col("_copies") - F.col("_before"))
+    part, rest = sum_parts(F.col("salary") * F.col("_n"))
+    moves = copies.groupBy("department", "month").agg(
+        F.sum("_n").alias("n"), F.sum(F.when(F.col("salary").isNotNull(), F.col("_n"))).alias("paid"),
+        part.alias("part"), rest.alias("rest"))
+    last = log.agg(F.max(month)).scalar()
+    months = moves.groupBy("department").agg(F.min("month").alias("_first")).select(
+        "department", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = moves.unionByName(months, allowMissingColumns=True).groupBy("department", "month").agg(
+        *[F.sum(c).alias(c) for c in ("n", "paid", "part", "rest")])
+    to_date = Window.partitionBy("department").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    state = filled.select("month", "department", *[F.sum(c).over(to_date).alias(c) for c in ("n", "paid", "part", "rest")])
+    return state.where(F.col("n") > 0).select(
+        "month", "department", F.col("n").cast("bigint").alias("headcount"),
+        F.when(F.col("paid") > 0, total_of_parts(F.col("part"), F.col("rest"))).alias("total_salary"))
+
+
+def department_payroll_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and total salary per department at the end of every month of the log."""
+    return payroll_by_month(read_table(spark, root, "roster_log"))

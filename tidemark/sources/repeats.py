@@ -44,19 +44,23 @@ def repeated_files(lines: DataFrame) -> DataFrame:
             .where(F.col("_matched") == F.col("n_lines")).drop("_matched"))
 
 
-def repeated_documents(docs: DataFrame, id_col: str) -> DataFrame:
-    """Documents whose text equals that of an earlier document.
+def text_copies(docs: DataFrame, id_col: str) -> DataFrame:
+    """Every document whose text is there more than once: ``<id_col>, file_name, landed_at,
+    first_<id_col>, n_copies``.
 
-    Earlier means earlier landing time, then id. Returns ``<id_col>,
-    file_name, landed_at, first_<id_col>``; the first holder itself is not
-    listed. Texts count as equal when their length and SHA-256 are, so no text
-    is shuffled.
+    First means earliest landing time, then smallest id. Texts count as equal
+    when their length and SHA-256 are, so no text is shuffled.
     """
     same_text = ["_n", "_digest"]
     keyed = docs.select(id_col, "file_name", "landed_at", F.length("body").alias("_n"),
                         F.unhex(F.sha2("body", 256)).alias("_digest"))
-    order = F.struct("landed_at", id_col)
-    firsts = (keyed.groupBy(*same_text).agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
-              .where(F.col("_copies") > 1))
-    return (keyed.join(firsts, same_text).where(order != F.col("_first"))
-            .select(id_col, "file_name", "landed_at", F.col(f"_first.{id_col}").alias(f"first_{id_col}")))
+    groups = (keyed.groupBy(*same_text)
+              .agg(F.min(F.struct("landed_at", id_col)).alias("_first"), F.count("*").alias("n_copies"))
+              .where(F.col("n_copies") > 1))
+    return keyed.join(groups, same_text).select(
+        id_col, "file_name", "landed_at", F.col(f"_first.{id_col}").alias(f"first_{id_col}"), "n_copies")
+
+
+def repeated_documents(docs: DataFrame, id_col: str) -> DataFrame:
+    """Documents whose text equals that of an earlier document, without that first one."""
+    return text_copies(docs, id_col).where(F.col(id_col) != F.col(f"first_{id_col}")).drop("n_copies")
