@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from row_compare import assert_same_rows
-from tidemark.plans import employees, products, purchases, roster, stage_loads
+from tidemark.plans import company_sales, employees, products, purchases, roster, stage_loads, views
 from tidemark.plans.products import ATTRIBUTES
 
 
@@ -99,3 +99,14 @@ def test_three_loads_take_every_file_once(spark, small):
         loaded[r.stage] += r.n_loaded
     assert loaded["employees"] == employees.raw_staff(spark, small).count()
     assert loaded["purchases"] == purchases.flat_purchases(spark, small).count()
+
+
+def test_saved_views_show_the_named_analyses_over_all_documents(spark, small):
+    saved = {r.view_name: r for r in views.saved_analysis_views(spark, small).collect()}
+    assert len(saved) == 15
+    for name, view in saved.items():
+        query = getattr(purchases, name, None) or getattr(company_sales, name)
+        rows = query(spark, small).collect()
+        values = [r[-1] for r in rows if r[-1] is not None]
+        assert view.n_rows == len(rows), name
+        assert view.total == (pytest.approx(sum(values)) if values else None), name
