@@ -27,9 +27,11 @@ from tidemark.operators.joins import missing_rows
 from tidemark.operators.multiset import expand_counts, net_counts
 from tidemark.operators.ordered_prefix import with_global_row_number
 from tidemark.session import new_work_dir
-from tidemark.sources.tables import path_exists, read_table, write_table
+from tidemark.sources.tables import conform_schema, path_exists, read_table, write_table
 
 ROW_COLUMNS = ["employee_id", "first_name", "last_name", "department", "salary", "hire_date"]
+ROW_SCHEMA = ("employee_id string, first_name string, last_name string, department string, "
+              "salary double, hire_date date")
 LOG_COLUMNS = ["log_id", "stmt_id", "committed_at", "stmt_text", "change"] + ROW_COLUMNS
 DEFAULT_UNDO_TEXT = "DELETE FROM employee WHERE employee_id IN ('E2', 'E7')"
 DEFAULT_AT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -244,8 +246,8 @@ def insert_values(log: RosterLog, rows: Sequence[tuple]) -> str:
     if bad:
         raise ValueError(f"not a date: {bad[0].hire_date!r}; nothing inserted")
     values = ", ".join(repr(tuple(r)) for r in rows)
-    return log.append_statement(typed.withColumn("hire_date", F.col("_date")).select(*ROW_COLUMNS),
-                                "INSERT", f"INSERT INTO employee VALUES {values}")
+    conformed = conform_schema(typed.withColumn("hire_date", F.col("_date")).select(*ROW_COLUMNS), ROW_SCHEMA)
+    return log.append_statement(conformed, "INSERT", f"INSERT INTO employee VALUES {values}")
 
 
 def roster_insert_values(spark: SparkSession, root: str,
