@@ -317,7 +317,8 @@ def payroll_by_month(log: DataFrame) -> DataFrame:
     filled = moves.unionByName(months, allowMissingColumns=True).groupBy("department", "month").agg(
         *[F.sum(c).alias(c) for c in ("n", "paid", "part", "rest")])
     to_date = Window.partitionBy("department").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    state = filled.select("month", "department", *[F.sum(c).over(to_date).alias(c) for c in ("n", "paid", "part", "rest")])
+    state = filled.select("month", "department",
+                          *[F.sum(c).over(to_date).alias(c) for c in ("n", "paid", "part", "rest")])
     return state.where(F.col("n") > 0).select(
         "month", "department", F.col("n").cast("bigint").alias("headcount"),
         F.when(F.col("paid") > 0, total_of_parts(F.col("part"), F.col("rest"))).alias("total_salary"))

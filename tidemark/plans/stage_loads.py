@@ -122,5 +122,5 @@ def stage_load_new_files(spark: SparkSession, root: str, cut: dt.datetime = DEFA
             files = files.select("*", F.lit(0).alias("n_loaded"), F.lit(0).alias("n_rejected"))
         reports.append(files.select(
             F.lit(stage).alias("stage"), "file_name", F.col("batch_id").alias("load_no"),
-            *[F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in ("n_loaded", "n_rejected")]))
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")]))
     return reduce(DataFrame.unionByName, reports)
