@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,23 @@ def test_near_copies_form_one_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 7]
 
 
+def test_copies_edited_apart_join_their_original(spark):
+    base = [f"w{k}" for k in range(300)]
+    # Each copy is near the original, which has the highest id, but not near the other copies.
+    copies = [[f"c{n}" if k % 150 == 7 * n else w for k, w in enumerate(base)] for n in range(20)]
+    docs = table(spark, [(n, " ".join(t), "a") for n, t in enumerate([*copies, base])])
+    assert {r.first_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+
+
+def test_blocks_link_all_groups():
+    base = [f"w{k}" for k in range(300)]
+    chain = [" ".join([f"new{k}" for k in range(15 * n)] + base[15 * n:]).encode() for n in range(6)]
+    idf = np.ones(1 << 20, np.float32)
+    for sides in ([0] * 6, [0, 1] * 3):
+        assert near_duplicates.new_links(chain, np.arange(6), np.array(sides), idf, 0.85) == [(k, k + 1) for k in range(5)]
+    assert near_duplicates.new_links(chain, np.array([0, 0, 0, 1, 1, 1]), np.zeros(6), idf, 0.85) == [(2, 3)]
+
+
 def test_passages_are_found_in_all_and_kept_in_the_first(spark, odd_docs):
     found = {r["row"].doc_id: r.found for r in repeated_passages.find_repeated_passages(odd_docs).collect()}
     assert [len(found[k].passages) for k in (1, 2, 3, 5, 6, 7)] == [0, 0, 0, 1, 1, 0]

@@ -6,11 +6,11 @@ their weighted Jaccard similarity is at least 0.8.
 
 * Improved consistent weighted sampling draws 56 shingles from each text so that
   two texts agree in a draw with exactly that probability.
-* Draws are banded by fours. Texts that share a band are candidates; each one is
-  compared with the first text of the band, never with all.
-* Candidates are verified by their real similarity. Texts that fail against the
-  first one may still be copies of another, so they get a second round with
-  bands of eight, which gather closer texts.
+* Draws are banded by fours. Texts that share a band are candidates.
+* Candidates are verified by their real similarity. First, each band's text with
+  most candidates is compared with the rest of the band, which joins most copies.
+  Where a band still has several groups, every two of its texts from different
+  groups are compared, block by block.
 * Verified links are contracted to groups by star operations, in a number of
   rounds that grows with the logarithm of the longest chain.
 
@@ -34,6 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 _BANDS, _DRAWS = 14, 4  # bands, and draws in each
 _BUCKETS = 1 << 20
+_BLOCK = 128  # texts of one band that are compared at once with as many others
 
 _rng = np.random.default_rng(20)
 _TABLE = 1 << 14
@@ -121,12 +122,70 @@ def _comparer(idf: Broadcast):
     return compared
 
 
-def _candidates(nodes: DataFrame, keys: Column) -> DataFrame:
-    """Pairs of a text and the first text with which it shares a key."""
-    keyed = nodes.select("node", "id", F.explode(F.array_distinct(keys)).alias("key"))
-    first = (keyed.groupBy("key").agg(F.min(F.struct("id", "node")).alias("first"), F.count("*").alias("texts"))
-             .where("texts > 1").select("key", F.col("first.node").alias("first")))
-    return keyed.join(first, "key").where("node != first").select("node", "first").distinct()
+def _band_members(nodes: DataFrame) -> DataFrame:
+    """Every text in each band that it shares, with its number of candidates (``near``)."""
+    keyed = nodes.select("node", F.explode(F.array_distinct("bands")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    members = keyed.join(shared, "key").checkpoint()
+    return members.join(members.groupBy("node").agg(F.sum("texts").alias("near")), "node").select("key", "node", "near")
+
+
+def new_links(bodies: list[bytes], labels: np.ndarray, sides: np.ndarray, idf: np.ndarray,
+              least: float) -> list[tuple[int, int]]:
+    """Near-copies among the texts that join different groups (``labels``), by position.
+
+    Texts of the two ``sides`` are compared with each other; if there is one side
+    only, all are. Two texts that are in one group by then are not compared.
+    """
+    found, labels = [], labels.copy()
+    shingles, weights = zip(*(weighted_shingles(text, idf) for text in bodies))
+    starts = np.cumsum([0, *map(len, shingles[:-1])])
+    distinct, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    totals, flat = np.array([w.sum(dtype=np.float64) for w in weights]), np.concatenate(weights)
+    one_side, own = (sides == sides[0]).all(), np.zeros(len(distinct), np.float32)
+    for k, start in enumerate(starts):
+        wanted = labels != labels[k]
+        wanted[:k + 1] = False
+        if not one_side:
+            wanted &= sides != sides[k]
+        if not wanted.any():
+            continue
+        mine = codes[start:start + len(weights[k])]
+        own[mine] = weights[k]
+        shared = np.add.reduceat(np.minimum(own[codes], flat), starts, dtype=np.float64)
+        own[mine] = 0
+        for other in np.flatnonzero(wanted & (shared >= least * (totals + totals[k] - shared))).tolist():
+            if labels[other] != labels[k]:
+                found.append((k, other))
+                labels[labels == labels[other]] = labels[k]
+    return found
+
+
+def _linker(idf: Broadcast, least: float):
+    def link(table: pa.Table) -> pa.Table:
+        nodes, side = table.column("node").combine_chunks(), table.column("block").to_numpy()
+        labels = table.column("group").combine_chunks().dictionary_encode().indices.to_numpy()
+        found = new_links(list(texts(table.column("text").combine_chunks())), labels, side, idf.value, least)
+        return pa.table({name: nodes.take(pa.array([pair[k] for pair in found], pa.int64()))
+                         for k, name in enumerate("ab")})
+    return link
+
+
+def _links_between_groups(members: DataFrame, placed: DataFrame, held: DataFrame, idf: Broadcast,
+                          least: float) -> DataFrame:
+    """Links (a, b) that join groups within a band, after all its texts from different groups are compared."""
+    members = (members.select("key", "node").join(placed, "node", "left")
+               .withColumn("group", F.coalesce("group", "node")).checkpoint())
+    several = (members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                          F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+               .where("low != high").select("key", "blocks"))
+    # A large band is cut into blocks by hash; each pair of blocks is a task of its own.
+    blocks = (members.join(several, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .select("key", "node", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")))
+    return (blocks.join(held, "node")
+            .select("key", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"),
+                    "node", "group", "block", "text")
+            .groupBy("key", "one", "two").applyInArrow(_linker(idf, least), "a binary, b binary"))
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -171,27 +230,23 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
     keyed = docs.select(_text_id(F.col(text_col)).alias("node"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     nodes = (keyed.select("node", "id", banded("text").alias("bands"))
              .groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands")).checkpoint())
-    pairs = _candidates(nodes, F.col("bands")).checkpoint()
-    # Only texts in a pair are needed again, each once: its row with the lowest id.
-    paired = pairs.select("node").union(pairs.select("first")).distinct().join(nodes.select("node", "id"), "node")
-    wanted = paired.select(F.col("node").alias("own"), F.col("id").alias("own_id"))
+    members = _band_members(nodes).checkpoint()
+    # Only texts with candidates are needed again, each once: its row with the lowest id.
+    wanted = members.select("node").distinct().join(nodes, "node").select(
+        F.col("node").alias("own"), F.col("id").alias("own_id"))
     held = (keyed.join(wanted, (F.col("node") == F.col("own")) & F.col("id").eqNullSafe(F.col("own_id")))
             .select("node", "text").dropDuplicates(["node"]).checkpoint())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = held.select("node", F.col("text").alias("left"))
-        right = held.select(F.col("node").alias("first"), F.col("text").alias("right"))
-        return (pairs.join(left, "node").join(right, "first")
-                .select("node", "first", compared("left", "right").alias("similarity")).checkpoint())
-
-    tried = verified(pairs)
-    open_nodes = tried.where(F.col("similarity") < least)
-    open_nodes = open_nodes.select("node").union(open_nodes.select("first")).distinct().join(nodes, "node")
-    closer = F.zip_with("bands", F.concat(F.slice("bands", 2, _BANDS - 1), F.slice("bands", 1, 1)),
-                        lambda a, b: F.xxhash64(a, b))
-    again = verified(_candidates(open_nodes, closer).join(pairs, ["node", "first"], "left_anti"))
-    links = tried.union(again).where(F.col("similarity") >= least).select(
-        F.col("node").alias("a"), F.col("first").alias("b")).checkpoint()
+    first = members.groupBy("key").agg(F.max(F.struct("near", "node")).alias("first")).select(
+        "key", F.col("first.node").alias("first"))
+    pairs = members.join(first, "key").where("node != first").select(
+        F.greatest("node", "first").alias("node"), F.least("node", "first").alias("first")).distinct()
+    left = held.select("node", F.col("text").alias("left"))
+    right = held.select(F.col("node").alias("first"), F.col("text").alias("right"))
+    links = (pairs.join(left, "node").join(right, "first")
+             .select(F.col("node").alias("a"), F.col("first").alias("b"), compared("left", "right").alias("similarity"))
+             .where(F.col("similarity") >= least).select("a", "b").checkpoint())
+    more = _links_between_groups(members, groups(links), held, idf, least)
+    links = links.union(more).distinct().checkpoint()
     ends = links.select(F.col("a").alias("node")).union(links.select(F.col("b").alias("node")))
     placed = (nodes.select("node", "id").join(groups(links), "node", "left")
               .join(ends.groupBy("node").agg(F.count("*").alias("links")), "node", "left")
