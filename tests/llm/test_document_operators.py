@@ -80,6 +80,14 @@ def test_passages_are_found_in_all_and_kept_in_the_first(spark, odd_docs):
     assert found[6].passages[0].first_in == "5" and "shared30" in found[5].text and "shared30" not in found[6].text
 
 
+def test_text_after_a_shared_passage_stays_in_its_own_first_document(spark):
+    longer = " ".join(f"further{k}" for k in range(90))
+    docs = table(spark, [(3, PASSAGE, "a"), (5, f"{PASSAGE} {longer}", "a"), (12, f"{PASSAGE} {longer}", "a")])
+    found = {r["row"].doc_id: r.found for r in repeated_passages.find_repeated_passages(docs).collect()}
+    assert found[3].text == PASSAGE and "further50" in found[5].text and "shared30" not in found[5].text
+    assert [p.first_in for p in found[12].passages] == ["3", "5"] and "further50" not in found[12].text
+
+
 def test_benchmark_passages(spark, odd_docs):
     items = spark.createDataFrame([("8", PASSAGE), ("10", "no id"), ("11", None), (None, "one")], "item_id string, text string")
     for limit in (1_000_000, 5):  # in one pass, and in several

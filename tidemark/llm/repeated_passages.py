@@ -4,13 +4,12 @@ Texts are cut into chunks where a gear rolling hash of the last 16 bytes falls
 under a threshold. The cuts depend on nearby content only, so text inserted
 before a passage shifts its chunks but doesn't change them. Chunks that several
 documents share are found by digest (see ``shared_parts``), and a run of shared
-chunks with enough words is a repeated passage. The document that comes first
-keeps it.
+chunks with enough words is repeated text. It is split into passages where the
+first document that has them changes; that document keeps the passage.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -54,7 +53,7 @@ def distinct_chunks(text: bytes) -> set[bytes]:
 
 
 def passages(text: bytes, shared: dict[bytes, str | None], min_words: int) -> list[tuple[int, int, str | None]]:
-    """Runs of shared chunks with at least so many words: start, end (bytes), and the first document of most of it."""
+    """Runs of shared chunks with at least so many words, split by the first document: start, end (bytes), and it."""
     limits = chunk_limits(text) if shared else [0]
     marks = [digest(text[a:b]) for a, b in zip(limits, limits[1:])]
     found = []
@@ -62,7 +61,9 @@ def passages(text: bytes, shared: dict[bytes, str | None], min_words: int) -> li
         run = list(run)
         start, end = limits[run[0]], limits[run[-1] + 1]
         if repeated and len(words(text[start:end])) >= min_words:
-            found.append((start, end, Counter(shared[marks[k]] for k in run).most_common(1)[0][0]))
+            for first, part in groupby(run, lambda k: shared[marks[k]]):
+                part = list(part)
+                found.append((limits[part[0]], limits[part[-1] + 1], first))
     return found
 
 
@@ -89,10 +90,11 @@ def find_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
                            min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` as column ``row`` with ``found``: its repeated passages, and the text without those of other documents.
 
-    ``found.passages`` has the start and end (characters) of every run of at
-    least ``min_words`` words whose chunks occur in two rows or more, and the
-    lowest id that has them (``first_in``). The edges of a passage lie on chunk
-    limits, up to a few words inside it. That document keeps the passage in
+    Text repeats where a run of at least ``min_words`` words has only chunks that
+    occur in two rows or more. ``found.passages`` has the start and end
+    (characters) of each part of such a run whose chunks have the same lowest id,
+    and that id (``first_in``). The edges of a run lie on chunk limits, up to a
+    few words inside the repeated text. That document keeps the passage in
     ``found.text``; so does one with a null id. Null and empty texts have none.
     """
     shared = with_shared_parts(docs, text_col, distinct_chunks, 2, id_col)
