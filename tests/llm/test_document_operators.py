@@ -165,6 +165,14 @@ def test_held_out_languages(spark, data_dir):
     assert found.join(known, "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_language_with_many_copies_of_one_text_is_learned(spark):
+    rows = [(k, f"{a} {b} {a}", lang) for lang, ws in (("x", "olu mira tesk"), ("y", "wug zhen qip"))
+            for k, (a, b) in enumerate((a, b) for a in ws.split() for b in ws.split())]
+    labelled = table(spark, rows + [(k, "olu olu mira", "x") for k in range(2000)])
+    found = language_id.identify_language(table(spark, rows), labelled, lang_col="source", rows_per_language=20)
+    assert all(r["row"].source == r.found.lang for r in found.collect())
+
+
 def test_quality_filter_drops_what_labels_reject(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     kept = quality_filter.quality_sample(spark, root)

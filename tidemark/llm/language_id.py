@@ -111,7 +111,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
     """``docs`` as column ``row`` and ``found``: language, cosine with the nearest centroid, rejected or not.
 
     Trigram weights come from all labelled rows; centroids from about
-    ``rows_per_language`` of each language, picked by hash of the text, which
+    ``rows_per_language`` distinct texts of each language, picked by hash, which
     bounds what one task clusters. A text that is null or has no letter, and any
     text when nothing is labelled, is ``und`` with score 0. Ties go to the
     language first in alphabetical order.
@@ -120,10 +120,11 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
     labelled = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
                 .where("text IS NOT NULL AND lang IS NOT NULL"))
     idf = sc.broadcast(_fit_idf(labelled))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    digest = F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
+    sizes = labelled.select("lang", digest).distinct().groupBy("lang").agg(F.count("*").alias("rows"))
     spot = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 32) / F.lit(2.0 ** 32)
     sample = (labelled.join(F.broadcast(sizes), "lang").where(spot < F.lit(rows_per_language) / F.col("rows"))
-              .select("lang", "text"))
+              .select("lang", "text", digest).dropDuplicates(["lang", "digest"]).select("lang", "text"))
     model = sorted(sample.groupBy("lang").applyInArrow(_clusterer(idf, centroids),
                                                        "lang string, centroid binary, floor double").collect())
     known = sc.broadcast((idf.value, [row.lang for row in model],
