@@ -39,6 +39,12 @@ def test_search_finds_every_window_that_a_plain_scan_finds():
         assert holders == found
 
 
+def test_short_sections_of_an_article_stay():
+    long = "".join(f"<p>Paragraph {k}, which is long enough, and has commas, to score well.</p>" for k in range(10))
+    page = f"<body><div><div>{long}</div><div><h2>Last</h2><p>One sentence.</p></div></div></body>"
+    assert main_text(page).endswith("score well.\n\nLast\n\nOne sentence.")
+
+
 def test_main_text_keeps_the_whole_article_only():
     page = """<html><head><title>t</title><script>"</p>"</script></head><body class="has-sidebar">
       <header class=masthead>Site name</header><nav><a href=/>Home</a></nav>

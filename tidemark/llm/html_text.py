@@ -2,8 +2,8 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less with each level. An element loses points for text
-that sits in links. The element with most points holds the article; siblings
-that score well, or are plain paragraphs and headings, belong to it too.
+that sits in links. The article is the ``article`` or ``main`` around the element
+with most points or, on pages without one, all that lies around the unlinked text.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments never count. They are known by their tags, roles and class
@@ -163,7 +163,14 @@ def _best(blocks: list[tuple[Element, str]]) -> Element:
             elements[id(element)] = element
     best = max(elements.values(), key=Element.score)
     # Sections of one article score apart from each other; the article holds them all.
-    return next((e for tag in ("article", "main") for e in best.around() if e.tag == tag), best)
+    for tag in ("article", "main"):
+        for element in best.around():
+            if element.tag == tag:
+                return element
+    # Without such a tag it is the innermost element around all text that isn't links.
+    plain = [block for block, _ in blocks if block.tag not in _HEADINGS and block.linked < 0.5 * block.chars]
+    shared = set(best.around()).intersection(*(block.around() for block in plain))
+    return next(element for element in best.around() if element in shared)
 
 
 def main_text(html: str) -> str:
@@ -173,22 +180,8 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     best = _best(blocks)
-    enough, kept = max(3.0, 0.2 * best.score()), []
-    for block, text in blocks:
-        below = None  # the sibling of the best element, or that element itself, which holds the block
-        for element in block.around():
-            if element is best:
-                break
-            if element.parent is best.parent:
-                below = element
-                break
-        else:
-            continue
-        if below is None or (below.linked < 0.25 * below.chars and (
-                below.score() >= enough or below.tag in _HEADINGS or below.tag in ("p", "blockquote", "pre"))):
-            if not _is_link_list(block, best):
-                kept.append(text)
-    return "\n\n".join(kept)
+    return "\n\n".join(text for block, text in blocks
+                       if any(e is best for e in block.around()) and not _is_link_list(block, best))
 
 
 def _is_link_list(block: Element, best: Element) -> bool:
