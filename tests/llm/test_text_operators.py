@@ -39,6 +39,14 @@ def test_search_finds_every_window_that_a_plain_scan_finds():
         assert holders == found
 
 
+def test_class_names_do_not_drop_the_article():
+    text = "<p>The article has a paragraph, and commas, and it is long enough to count.</p>" * 3
+    side = '<div class="sidebar"><p>Read this too</p></div>'
+    for page in (f'<div class="widget-page">{text}{side}</div>', f'<article class="post tag-social">{text}{side}</article>',
+                 f'<div class="post comments-open"><article>{text}</article></div>{side}'):
+        assert main_text(page).count("The article") == 3 and "Read this" not in main_text(page)
+
+
 def test_short_sections_of_an_article_stay():
     long = "".join(f"<p>Paragraph {k}, which is long enough, and has commas, to score well.</p>" for k in range(10))
     page = f"<body><div><div>{long}</div><div><h2>Last</h2><p>One sentence.</p></div></div></body>"

@@ -7,7 +7,7 @@ with most points or, on pages without one, all that lies around the unlinked tex
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments never count. They are known by their tags, roles and class
-names. What remains is split into blocks (paragraphs, headings, list items,
+names; a name doesn't count where nearly all text, or the article, is inside. What remains is split into blocks (paragraphs, headings, list items,
 cells), with white space joined to single spaces.
 """
 
@@ -55,12 +55,13 @@ def _named_other(names: str) -> bool:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "headings_only", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "headings_only", "points", "chars", "linked", "named")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False, headings_only: bool = False):
         self.tag, self.parent = tag, parent
         self.dropped, self.headings_only = dropped, headings_only
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.named = False  # its class or id is that of a part outside the article
 
     def around(self):
         """The element and all that hold it, from the inside out."""
@@ -79,6 +80,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.here = Element("html", None)
         self.blocks: list[tuple[Element, str]] = []
+        self.linked_chars: list[int] = []  # of each block
         self.text: list[str] = []
         self.linked = self.links = 0
         self.feed(html)
@@ -90,6 +92,7 @@ class Page(HTMLParser):
         if text:
             block = next(e for e in self.here.around() if e.tag in _BLOCKS)
             self.blocks.append((block, text))
+            self.linked_chars.append(min(self.linked, len(text)))
             for element in block.around():
                 element.chars += len(text)
                 element.linked += min(self.linked, len(text))
@@ -126,13 +129,14 @@ class Page(HTMLParser):
         dropped = inside.dropped or tag in _DROPPED or (tag not in ("html", "body", "article", "main") and (
             "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in _DROPPED_ROLES
             or bool(_HIDDEN.search(attrs.get("style", "")))))
-        dropped = dropped or (tag not in ("html", "body", "main")
-                              and _named_other(f"{attrs.get('class', '')} {attrs.get('id', '')}"))
+        named = tag not in ("html", "body", "main") and _named_other(f"{attrs.get('class', '')} {attrs.get('id', '')}")
+        dropped = dropped or (named and tag not in _BLOCKS)
         headings_only = inside.headings_only
         if tag == "header" and not dropped:
             headings_only = any(e.tag in ("article", "main") for e in inside.around())
             dropped = not headings_only
         self.here = Element(tag, inside, dropped, headings_only)
+        self.here.named = named
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
@@ -153,6 +157,37 @@ class Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _without_named_parts(page: Page) -> list[tuple[Element, str]]:
+    """The blocks outside elements that are named as other parts of the page and don't hold the article."""
+    blocks = page.blocks
+
+    def plain() -> int:
+        return sum(len(text) for block, text in blocks if not any(e.named for e in block.around()))
+
+    elements = {element for block, _ in blocks for element in block.around()}
+    size = {element: element.chars - element.linked for element in elements}
+    everything = max(size.values(), default=0)
+    for tag in ("article", "main"):
+        largest = max((e for e in elements if e.tag == tag), key=size.get, default=None)
+        if largest and size[largest] >= 0.2 * everything:
+            for element in largest.around():
+                element.named = False
+    for element in sorted((e for e in elements if e.named), key=size.get, reverse=True):
+        if size[element] <= 4 * plain():
+            break
+        for outer in element.around():
+            outer.named = False
+    kept = []
+    for (block, text), linked in zip(blocks, page.linked_chars):
+        if any(e.named for e in block.around()):
+            for element in block.around():
+                element.chars -= len(text)
+                element.linked -= linked
+        else:
+            kept.append((block, text))
+    return kept
+
+
 def _best(blocks: list[tuple[Element, str]]) -> Element:
     """The element that holds the article."""
     elements: dict[int, Element] = {}
@@ -175,7 +210,7 @@ def _best(blocks: list[tuple[Element, str]]) -> Element:
 
 def main_text(html: str) -> str:
     """The page's article: its blocks in page order, with an empty line between them."""
-    blocks = [(element, text) for element, text in Page(html).blocks
+    blocks = [(element, text) for element, text in _without_named_parts(Page(html))
               if not element.headings_only or element.tag in _HEADINGS]
     if not blocks:
         return ""
