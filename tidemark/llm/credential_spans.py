@@ -109,7 +109,8 @@ def credential_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per document: where its credentials are, and how many look live or are copied examples."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
     found = find_credentials(docs, "doc_id", "source")
-    of_kind = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("bigint") for k in range(3)]
+    kinds = F.col("found.kind")
+    of_kind = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint") for k in range(3)]
     base = _listed(F.filter("found", lambda s: s["kind"] < 3))
     return found.select(
         F.col("row.doc_id").alias("doc_id"), of_kind[0].alias("n_assign"), of_kind[1].alias("n_access"),
