@@ -106,11 +106,9 @@ def test_change_feed_pushes_the_window_into_the_scan(spark, small):
     assert "PushedFilters" in plan and "loaded_at" in plan.split("PushedFilters")[1][:300]
 
 
-def test_actions_across_many_blocks_match_replay(spark, monkeypatch):
+def test_actions_across_many_batches_match_replay(spark):
     import random
 
-    from tidemark.operators import scd1
-    monkeypatch.setattr(scd1, "ACTION_BLOCK", 3)
     rng = random.Random(7)
     files = []
     for n in range(20):
@@ -119,7 +117,11 @@ def test_actions_across_many_blocks_match_replay(spark, monkeypatch):
                  for k in ("P1", "P1", "P2")]
         files.append((f"product_changedata_{n:02d}.csv", lines))
     feed = _feed(spark, files)
-    actions = {r.row_id: r.action for r in merge_actions(feed, KEY, ATTRIBUTES).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")  # so that the versions of a product span batches
+    try:
+        actions = {r.row_id: r.action for r in merge_actions(feed, KEY, ATTRIBUTES).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     rows = sorted(map(tuple, feed.collect()), key=lambda r: r[0])
     expected, target = {}, {}
     for n in range(20):

@@ -7,7 +7,7 @@ import datetime as dt
 from row_compare import assert_same_rows
 from tidemark.operators.scd1 import merge_scd1
 from tidemark.plans import purchases
-from tidemark.plans.products import ATTRIBUTES, KEY
+from tidemark.plans.products import ATTRIBUTES, KEY, PRODUCT_COLUMNS
 from tidemark.streaming import file_loads, landed_loads, product_merge
 from tidemark.streaming.file_loads import run_until_caught_up
 
@@ -116,9 +116,10 @@ def test_product_merge_resumes_and_survives_replay(spark, small, tmp_path):
         _merge_all(spark, landing, feed.schema, target, checkpoint)
     expected = merge_scd1(None, feed, KEY, ATTRIBUTES).collect()
     assert_same_rows(product_merge.read_dimension(spark, target), expected)
-    loads = feed.select("file_name", "loaded_at").distinct().count()
-    assert product_merge.merge_log(spark, target).count() == loads
-    assert product_merge.merge_arrived(feed.where(feed.loaded_at > cut), feed, target) == 0
+    # The second merge run again, as after a failure, writes the same dimension.
+    before = product_merge._stored(spark, target, 1)
+    again = product_merge.merge_arrived(before, feed.where(feed.loaded_at > cut), feed)
+    assert_same_rows(again.select(*PRODUCT_COLUMNS), expected)
 
 
 def _product_load(spark, at, rows):
@@ -145,17 +146,13 @@ def test_load_in_parts_and_late_load_merge_as_if_whole_and_in_order(spark, tmp_p
                          merge_scd1(None, everything, KEY, ATTRIBUTES).collect())
 
 
-def test_split_loads_merge_once_each_and_whole_states_are_written_now_and_then(spark, small, tmp_path, monkeypatch):
-    monkeypatch.setattr(product_merge, "WHOLE_EVERY", 2)
+def test_split_loads_merge_as_if_whole_and_old_dimensions_go(spark, small, tmp_path):
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     landing, target, checkpoint = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "cp")
-    feed.repartition(3).write.parquet(landing)
-    _merge_all(spark, landing, feed.schema, target, checkpoint, max_files_per_trigger=1, null_safe=True)
-    log = product_merge.merge_log(spark, target)
-    assert log.count() == feed.select("file_name", "loaded_at").distinct().count()
-    assert log.select("whole").distinct().count() == 2
-    assert_same_rows(product_merge.read_dimension(spark, target),
-                     merge_scd1(None, feed, KEY, ATTRIBUTES, null_safe=True).collect())
+    feed.repartition(5).write.parquet(landing)
+    _merge_all(spark, landing, feed.schema, target, checkpoint, max_files_per_trigger=1)
+    assert len(list((tmp_path / "target").glob("batch_id=*"))) == 3
+    assert_same_rows(product_merge.read_dimension(spark, target), merge_scd1(None, feed, KEY, ATTRIBUTES).collect())
 
 
 def test_loads_of_one_minute_merge_as_one(spark, tmp_path):
@@ -166,5 +163,4 @@ def test_loads_of_one_minute_merge_as_one(spark, tmp_path):
                               "category", "2D AS price", "stockquantity", "supplier", "rating")
     first.unionByName(second).write.parquet(landing)
     _merge_all(spark, landing, first.schema, target, checkpoint, per_minute=True)
-    assert product_merge.merge_log(spark, target).count() == 1
     assert [r.price for r in product_merge.read_dimension(spark, target).collect()] == [2.0]

@@ -8,9 +8,10 @@ holding any number of loads is merged in one pass:
 
 1. each load keeps one version per key (its greatest ``row_id``), a
    partially aggregated group-by, so a hot key costs one partial row per task;
-2. each touched key gathers its current target row and its new versions,
-   at most one per load, sorted by load order;
-3. a JVM-side ``aggregate`` folds them with the change test.
+2. each touched key's current target row and new versions are sorted by load
+   order within the partition that the key hashes to;
+3. a fold streams over the sorted rows and holds one version at a time, so a
+   key with a million versions needs no more memory than one with two.
 
 Rows with a NULL key match nothing and are each inserted. Untouched target
 rows pass through an anti-join; the join sides are sized at run time by
@@ -19,22 +20,21 @@ adaptive execution, which broadcasts the touched keys when they are small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import row_changed
-
 LOAD_ORDER = ("loaded_at", "file_name")
 
 
-def _changed_sql(old: str, new: str, attributes: Sequence[str], null_safe: bool) -> str:
-    if null_safe:
-        tests = [f"NOT ({old}.{a} <=> {new}.{a})" for a in attributes]
-    else:
-        tests = [f"({old}.{a} <> {new}.{a})" for a in attributes]
-    return f"coalesce({' OR '.join(tests)}, false)"
+def _differ(old, new) -> bool:
+    return old != new and (old == old or new == new)  # NaN equals NaN, as in SQL
+
+
+def _changed(old: tuple, new: tuple, null_safe: bool) -> bool:
+    return any(_differ(a, b) and (null_safe or (a is not None and b is not None)) for a, b in zip(old, new))
 
 
 def latest_per_load(changes: DataFrame, key: str, load_order: Sequence[str] = LOAD_ORDER,
@@ -47,51 +47,51 @@ def latest_per_load(changes: DataFrame, key: str, load_order: Sequence[str] = LO
             .select(*load_order, key, "_v.*"))
 
 
-def _versions(rows: DataFrame, key: str, order: Sequence[str], attributes: Sequence[str],
-              phase: int, extra: Sequence[str] = ()) -> DataFrame:
-    sort_key = [F.lit(phase).alias("_phase")] + [F.col(c) for c in order]
-    return rows.select(key, F.struct(*sort_key, *[F.col(c) for c in (*extra, *attributes)]).alias("_v"))
-
+def _folder(key: str, attributes: Sequence[str], null_safe: bool, with_actions: bool):
+    """Fold rows that arrive sorted by key and load order, one at a time.
 
-# Versions per block when recording what the fold did with each version.
-ACTION_BLOCK = 256
-
-
-def fold_versions(versions: DataFrame, key: str, attributes: Sequence[str], null_safe: bool,
+    Returns each key's final row or, ``with_actions``, what the merge did with each row.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, current, schema = None, None, None
+        for batch in batches:
+            schema = schema or pa.schema([batch.schema.field(c) for c in (key, *attributes)])
+            actions, finished = [], []
+            for new_name, *new in zip(*(batch.column(c).to_pylist() for c in schema.names)):
+                if new_name != name:
+                    finished.append((name, current))
+                    name, current, action = new_name, new, "insert"
+                elif _changed(current, new, null_safe):
+                    current, action = new, "update"
+                else:
+                    action = "unchanged"
+                actions.append(action)
+            if with_actions:
+                yield pa.RecordBatch.from_arrays([batch.column("row_id"), pa.array(actions, pa.string())], ["row_id", "action"])
+            else:
+                yield _rows(finished, schema)
+        if schema and not with_actions:
+            yield _rows([(name, current)], schema)
+    return fold
+
+
+def _rows(finished: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    rows = [(name, *values) for name, values in finished if name is not None]
+    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], field.type) for k, field in enumerate(schema)],
+                                      schema=schema)
+
+
+def fold_versions(versions: DataFrame, key: str, attributes: Sequence[str], order: Sequence[str], null_safe: bool,
                   with_actions: bool = False) -> DataFrame:
-    """Fold each key's versions in sort order; returns the final row per key.
-
-    With ``with_actions`` also returns ``_actions``: for every version, whether
-    it was inserted, updated the row, or left it unchanged. Arrays cannot be
-    appended to in place, so recording actions step by step would cost
-    quadratic time in a key's versions; instead the versions are cut into
-    blocks and each block's actions are recorded in a short array of their
-    own, so the work is linear in the versions times the block size.
+    """Apply each key's versions in ``order`` (NULLs first), one by one; returns the final row per key.
+
+    ``with_actions`` returns ``row_id`` and ``action`` of every version
+    instead: whether it was inserted, updated the row, or left it unchanged.
     """
-    element = versions.schema["_v"].dataType.simpleString()
-    grouped = versions.groupBy(key).agg(F.array_sort(F.collect_list("_v")).alias("_vs"))
-    if not with_actions:
-        step = f"CASE WHEN cur IS NULL OR {_changed_sql('cur', 'x', attributes, null_safe)} THEN x ELSE cur END"
-        fold = f"aggregate(_vs, CAST(NULL AS {element}), (cur, x) -> {step})"
-        return grouped.select(key, F.expr(fold).alias("_final"))
-    b = ACTION_BLOCK
-    blocks = f"transform(sequence(0, (size(_vs) - 1) div {b}), i -> slice(_vs, i * {b} + 1, {b}))"
-    changed = _changed_sql("acc.cur", "x", attributes, null_safe)
-    acts_type = "array<struct<row_id:bigint,action:string>>"
-    record = (f"named_struct('cur', CASE WHEN acc.cur IS NULL OR {changed} THEN x ELSE acc.cur END, "
-              f"'acts', array_append(acc.acts, named_struct('row_id', x.row_id, 'action', "
-              f"CASE WHEN x._phase = 0 THEN NULL WHEN acc.cur IS NULL THEN 'insert' "
-              f"WHEN {changed} THEN 'update' ELSE 'unchanged' END)), 'done', acc.done)")
-    # The inner fold starts a block from the state the outer fold has reached,
-    # records the block's actions, and its finish step adds them to the
-    # finished blocks; appends thus copy at most one block's worth of entries.
-    block = (f"aggregate(blk, named_struct('cur', outer.cur, 'acts', CAST(array() AS {acts_type}), "
-             f"'done', outer.done), (acc, x) -> {record}, "
-             f"r -> named_struct('cur', r.cur, 'done', array_append(r.done, r.acts)))")
-    fold = (f"aggregate({blocks}, named_struct('cur', CAST(NULL AS {element}), "
-            f"'done', CAST(array() AS array<{acts_type}>)), (outer, blk) -> {block})")
-    return (grouped.select(key, F.expr(fold).alias("_r"))
-            .select(key, F.col("_r.cur").alias("_final"), F.flatten("_r.done").alias("_actions")))
+    in_order = versions.repartition(key).sortWithinPartitions(key, *[F.col(c).asc_nulls_first() for c in order])
+    schema = "row_id bigint, action string" if with_actions else ", ".join(
+        f"{c} {versions.schema[c].dataType.simpleString()}" for c in (key, *attributes))
+    return in_order.mapInArrow(_folder(key, attributes, null_safe, with_actions), schema)
 
 
 def merge_scd1(target: DataFrame | None, changes: DataFrame, key: str, attributes: Sequence[str],
@@ -101,43 +101,21 @@ def merge_scd1(target: DataFrame | None, changes: DataFrame, key: str, attribute
     ``changes`` carries ``key``, ``attributes``, the ``load_order`` columns and
     ``row_id``; ``target`` carries ``key`` and ``attributes`` (None: empty).
     """
-    columns = [key, *attributes]
-    latest = latest_per_load(changes.select(*load_order, "row_id", *columns), key, load_order)
-    order = [*load_order, "row_id"]
-    new_versions = _versions(latest, key, order, attributes, phase=1)
+    columns, order = [key, *attributes], [*load_order, "row_id"]
+    versions = latest_per_load(changes.select(*order, *columns), key, load_order)
     inserted_null_keys = changes.where(F.col(key).isNull()).select(*columns)
     if target is None:
-        folded = fold_versions(new_versions, key, attributes, null_safe)
-        return folded.select(key, *[F.col(f"_final.{a}").alias(a) for a in attributes]).unionByName(
-            inserted_null_keys)
-    touched = latest.select(key).distinct()
+        return fold_versions(versions, key, attributes, order, null_safe).unionByName(inserted_null_keys)
+    touched = versions.select(key).distinct()
     current = target.select(*columns)
     kept = current.join(touched, key, "left_anti")
-    old = current.join(touched, key, "left_semi")
-    old_versions = old.select(key, F.struct(
-        F.lit(0).alias("_phase"), *[F.lit(None).cast(latest.schema[c].dataType).alias(c) for c in order],
-        *[F.col(a) for a in attributes]).alias("_v"))
-    folded = fold_versions(old_versions.unionByName(new_versions), key, attributes, null_safe)
-    merged = folded.select(key, *[F.col(f"_final.{a}").alias(a) for a in attributes])
+    # A target row has no place in load order and so comes before all new versions.
+    old = current.join(touched, key, "left_semi").select(
+        *columns, *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in order])
+    merged = fold_versions(old.unionByName(versions), key, attributes, order, null_safe)
     return kept.unionByName(merged).unionByName(inserted_null_keys)
 
 
-def rows_to_write(target: DataFrame, load: DataFrame, key: str, attributes: Sequence[str],
-                  null_safe: bool = False, order: Sequence[str] = (*LOAD_ORDER, "row_id")) -> DataFrame:
-    """The rows that merging one load inserts or updates in ``target``; the others stay as they are.
-
-    Per non-null key the load's last row in ``order`` counts. Each row with a
-    NULL key is inserted.
-    """
-    last = (load.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.max_by(F.struct(*attributes), F.struct(*order)).alias("_new")))
-    old = target.where(F.col(key).isNotNull()).select(key, F.struct(*attributes).alias("_old"))
-    changed = row_changed([F.col(f"_old.{a}") for a in attributes], [F.col(f"_new.{a}") for a in attributes],
-                          null_safe)
-    written = last.join(old, key, "left").where(F.col("_old").isNull() | changed).select(key, "_new.*")
-    return written.unionByName(load.where(F.col(key).isNull()).select(key, *attributes))
-
-
 def merge_actions(changes: DataFrame, key: str, attributes: Sequence[str], null_safe: bool = False,
                   load_order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """What a load-by-load merge into an empty target does with every change row.
@@ -146,13 +124,9 @@ def merge_actions(changes: DataFrame, key: str, attributes: Sequence[str], null_
     NULL key or key new to the target; ``update``: the row overwrote the
     target; ``unchanged``: the change test found no change.
     """
-    columns = [key, *attributes]
-    rows = changes.select(*load_order, "row_id", *columns)
-    latest = latest_per_load(rows, key, load_order)
-    versions = _versions(latest, key, [*load_order, "row_id"], attributes, phase=1)
-    folded = fold_versions(versions, key, attributes, null_safe, with_actions=True)
-    counted = folded.select(F.explode("_actions").alias("a")).select("a.row_id", "a.action")
-    labelled = (rows.join(counted, "row_id", "left")
-                .withColumn("action", F.coalesce(
-                    "action", F.when(F.col(key).isNull(), F.lit("insert")).otherwise(F.lit("superseded")))))
-    return labelled
+    order = [*load_order, "row_id"]
+    rows = changes.select(*order, key, *attributes)
+    done = fold_versions(latest_per_load(rows, key, load_order), key, attributes, order, null_safe, with_actions=True)
+    return (rows.join(done, "row_id", "left")
+            .withColumn("action", F.coalesce(
+                "action", F.when(F.col(key).isNull(), F.lit("insert")).otherwise(F.lit("superseded")))))

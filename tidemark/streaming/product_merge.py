@@ -1,127 +1,67 @@
 """The scheduled type 1 merge of the product source into the product dimension.
 
-The product source is an append-only table, and a stream over its files tells
-which loads have arrived. A load (all rows with one load time and file) is
-merged whole, read from the source table itself, and loads are merged one at a
-time in load order. A load whose rows arrive over several batches, or after a
-later load, is merged again together with the loads after it, so the dimension
-doesn't depend on how rows fall into batches.
-
-Plain Parquet cannot be updated in place, so merge N writes the rows that it
-inserts or updates as ``rows/merge=N``; every few merges, and when merging
-again, the whole dimension is written there instead. The dimension is each
-product's newest row since the last whole one. A batch ends by logging its
-merges; what a failed batch wrote is not in the log, and the replay overwrites
-it. Nothing is deleted, so a reader keeps the files that it started with.
+The product source is an append-only table, and a stream over its files hands
+each merge the rows that arrived since the last one. A merge applies their loads
+one at a time in load order and writes the whole dimension as a Parquet folder,
+which the next merge reads. A merge that is run again after a failure reads the
+same folder as before and overwrites its own.
+
+Every product remembers the last load that named it. Rows that come after a
+later load, or belong to a load already seen in part, would be out of order;
+their products, and only those, are merged anew from the source table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.operators.scd1 import rows_to_write
+from tidemark.operators.scd1 import LOAD_ORDER, merge_scd1
 from tidemark.plans.products import ATTRIBUTES, KEY, PRODUCT_COLUMNS
-from tidemark.sources.tables import path_exists, write_table
+from tidemark.sources.tables import remove_path, write_table
+from tidemark.streaming.file_loads import KEEP_ALL_FILES, batch_folder, latest_finished_batch
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
-MINUTE_US = 60_000_000
-# Merges between two that write the whole dimension.
-WHOLE_EVERY = 20
-_ROWS_SCHEMA = ("productid string, productname string, category string, price double, "
-                "stockquantity double, supplier string, rating double, merge bigint")
-# One row per merge: the oldest merge that its state is read from, the load and its number of source rows.
-_LOG_SCHEMA = "merge bigint, whole bigint, at_us bigint, file_name string, n_rows bigint"
-
-
-def merge_log(spark: SparkSession, target_dir: str) -> DataFrame:
-    """One row per merge that took place."""
-    if not path_exists(spark, f"{target_dir}/log"):
-        return spark.createDataFrame([], _LOG_SCHEMA)
-    return spark.read.schema(_LOG_SCHEMA).parquet(f"{target_dir}/log")
-
-
-def _written_rows(spark: SparkSession, target_dir: str, whole: int, merge: int) -> DataFrame:
-    paths = [f"{target_dir}/rows/merge={n}" for n in range(whole, merge + 1)]
-    return spark.read.schema(_ROWS_SCHEMA).option("basePath", f"{target_dir}/rows").parquet(*paths)
+_STORED_SCHEMA = ("productid string, productname string, category string, price double, stockquantity double, "
+                  "supplier string, rating double, last_load struct<loaded_at:timestamp,file_name:string>")
+# Dimensions that a running merge leaves in place, for readers that started with them.
+_KEPT = 3
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """Per product the row of the last merge that wrote it, and all rows without a product id."""
-    named = (rows.where(F.col(KEY).isNotNull()).groupBy(KEY)
-             .agg(F.max_by(F.struct(*ATTRIBUTES), "merge").alias("_row")).select(KEY, "_row.*"))
-    return named.unionByName(rows.where(F.col(KEY).isNull()).select(*PRODUCT_COLUMNS))
+def _stored(spark: SparkSession, target_dir: str, below: int) -> DataFrame:
+    folder = latest_finished_batch(spark, target_dir, below)
+    return spark.read.schema(_STORED_SCHEMA).parquet(folder) if folder else spark.createDataFrame([], _STORED_SCHEMA)
 
 
 def read_dimension(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The product dimension after the last logged merge (empty before the first)."""
-    last = merge_log(spark, target_dir).orderBy(F.col("merge").desc()).first()
-    if last is None:
-        return spark.createDataFrame([], _ROWS_SCHEMA).select(*PRODUCT_COLUMNS)
-    return _newest(_written_rows(spark, target_dir, last.whole, last.merge))
+    """The product dimension after the last finished merge (empty before the first)."""
+    return _stored(spark, target_dir, sys.maxsize).select(*PRODUCT_COLUMNS)
 
 
-def _load_of(per_minute: bool) -> list[Column]:
-    at = F.unix_micros("loaded_at")
-    if per_minute:
-        return [(at - F.pmod(at, F.lit(MINUTE_US))).alias("at_us"), F.lit("").alias("file_name")]
-    return [at.alias("at_us"), F.coalesce("file_name", F.lit("")).alias("file_name")]
+def _by_minute(rows: DataFrame) -> DataFrame:
+    """All loads of one minute as one."""
+    return rows.withColumn("loaded_at", F.date_trunc("minute", "loaded_at")).withColumn("file_name", F.lit(""))
 
 
-def _rows_of(source: DataFrame, load: tuple[int, str], per_minute: bool) -> DataFrame:
-    at_us, file_name = load
-    if per_minute:
-        return source.where((F.col("loaded_at") >= F.timestamp_micros(F.lit(at_us)))
-                            & (F.col("loaded_at") < F.timestamp_micros(F.lit(at_us + MINUTE_US))))
-    return source.where((F.col("loaded_at") == F.timestamp_micros(F.lit(at_us)))
-                        & (F.coalesce("file_name", F.lit("")) == file_name))
+def merge_arrived(before: DataFrame, arrived: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
+    """The stored dimension ``before`` after merging the rows that ``arrived``, as if all came whole and in order.
 
-
-def merge_arrived(arrived: DataFrame, source: DataFrame, target_dir: str, null_safe: bool = False,
-                  per_minute: bool = False) -> int:
-    """Merge every load that has rows in ``arrived`` and isn't merged whole yet; returns the number of merges.
-
-    ``source`` is the product source table. With ``per_minute`` the loads of
-    one minute are merged as one. Only loads and their row counts reach the driver.
+    ``source`` is the whole product source table. It is read only if rows are late.
     """
-    spark = source.sparkSession
-    loads = {(r.at_us, r.file_name) for r in arrived.select(*_load_of(per_minute)).distinct().collect()}
-    if not loads:
-        return 0
-    since = min(loads)[0]
-    counts = (source.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(since)))
-              .groupBy(*_load_of(per_minute)).count().collect())
-    n_rows = {(r.at_us, r.file_name): r["count"] for r in counts}
-    log = merge_log(spark, target_dir)
-    earlier = log.where(F.col("at_us") < since).orderBy(*[F.col(c).desc() for c in ("at_us", "file_name", "merge")])
-    known = earlier.limit(1).unionByName(log.where(F.col("at_us") >= since)).collect()
-    merged = {(r.at_us, r.file_name): r for r in sorted(known, key=lambda r: r.merge)}
-    incomplete = {x for x in loads if x not in merged or merged[x].n_rows != n_rows[x]}
-    if not incomplete:
-        return 0
-    first = min(incomplete)
-    again = {x for x in merged if x > first}
-    base = max((x for x in merged if x < first), default=None)
-    state = (merged[base].whole, merged[base].merge) if base else None
-    number = (log.agg(F.max("merge").alias("m")).first().m or 0) + 1
-    start_over = state is None or state[1] != number - 1
-    done = []
-    for load in sorted(incomplete | again):
-        rows = _rows_of(source, load, per_minute)
-        before = _written_rows(spark, target_dir, *state) if state else spark.createDataFrame([], _ROWS_SCHEMA)
-        touched = before.join(rows.select(KEY).distinct(), KEY, "left_semi")
-        written = rows_to_write(_newest(touched), rows, KEY, ATTRIBUTES, null_safe)
-        whole = start_over or number - state[0] >= WHOLE_EVERY
-        if whole:
-            written = _newest(before.unionByName(written.withColumn("merge", F.lit(number).cast("bigint"))))
-        write_table(written, f"{target_dir}/rows/merge={number}")
-        state = (number if whole else state[0], number)
-        done.append((number, state[0], *load, n_rows[load]))
-        number, start_over = number + 1, False
-    write_table(spark.createDataFrame(done, _LOG_SCHEMA).coalesce(1), f"{target_dir}/log", "append")
-    return len(done)
+    load = F.struct(*LOAD_ORDER)
+    first = arrived.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(load).alias("first"))
+    late = first.join(before, KEY).where("first <= last_load").select(KEY)
+    if not late.isEmpty():
+        before = before.join(late, KEY, "left_anti")
+        arrived = arrived.join(late, KEY, "left_anti").unionByName(source.join(late, KEY, "left_semi").select(*arrived.columns))
+    last = (arrived.where(F.col(KEY).isNotNull()).select(KEY, load.alias("last_load"))
+            .unionByName(before.where(F.col(KEY).isNotNull()).select(KEY, "last_load"))
+            .groupBy(KEY).agg(F.max("last_load").alias("last_load")))
+    return merge_scd1(before, arrived, KEY, ATTRIBUTES, null_safe).join(last, KEY, "left")
 
 
 def start_product_merge(spark: SparkSession, source_dir: str, source_schema: StructType,
@@ -131,13 +71,24 @@ def start_product_merge(spark: SparkSession, source_dir: str, source_schema: Str
     """Start the merge stream: on each trigger, merge the loads newly appended to the source.
 
     ``max_files_per_trigger`` bounds how many new source files one batch takes,
-    for example while catching up on a backlog.
+    for example while catching up on a backlog. With ``per_minute`` the loads of
+    one minute are merged as one. The run removes dimensions that it wrote
+    itself once newer ones have taken their place.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        source = batch.sparkSession.read.schema(source_schema).parquet(source_dir)
-        merge_arrived(batch, source, target_dir, null_safe, per_minute)
+    written: list[str] = []
 
-    reader = spark.readStream.schema(source_schema)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        source = session.read.schema(source_schema).parquet(source_dir)
+        if per_minute:
+            batch, source = _by_minute(batch), _by_minute(source)
+        path = batch_folder(target_dir, batch_id)
+        write_table(merge_arrived(_stored(session, target_dir, batch_id), batch, source, null_safe), path)
+        written.append(path)
+        while len(written) > _KEPT:
+            remove_path(session, written.pop(0))
+
+    reader = spark.readStream.schema(source_schema).options(**KEEP_ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.parquet(source_dir).writeStream.foreachBatch(merge)
