@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from row_compare import assert_same_rows
-from tidemark.plans import company_sales, employees, products, purchases, roster, stage_loads, views
+from tidemark.plans import company_sales, employees, products, purchases, roster, views
 from tidemark.plans.products import ATTRIBUTES
 
 
@@ -91,16 +91,6 @@ def test_undoing_the_last_statement_gives_the_table_before_it(spark, small):
     assert roster.roster_statement_undo(spark, small).count() > 0
 
 
-def test_three_loads_take_every_file_once(spark, small):
-    files = stage_loads.stage_load_new_files(spark, small).collect()
-    assert len({(r.stage, r.file_name) for r in files}) == len(files) and {r.load_no for r in files} <= {1, 2}
-    loaded = Counter()
-    for r in files:
-        loaded[r.stage] += r.n_loaded
-    assert loaded["employees"] == employees.raw_staff(spark, small).count()
-    assert loaded["purchases"] == purchases.flat_purchases(spark, small).count()
-
-
 def test_saved_views_show_the_named_analyses_over_all_documents(spark, small):
     saved = {r.view_name: r for r in views.saved_analysis_views(spark, small).collect()}
     assert len(saved) == 15

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from tidemark.plans import stage_loads
 from tidemark.sources.landed_files import landed_lines, list_stage
 from tidemark.streaming.product_merge import run_product_pipeline
@@ -107,7 +109,20 @@ def test_second_load_of_a_stage_takes_only_new_files(spark, tmp_path):
     (stage / "a.json").write_text('[{"customerid": 1}, {"customerid": 2}]\n')
     assert stage_loads.load_purchase_files(spark, str(stage), out).count() == 2
     assert stage_loads.load_purchase_files(spark, str(stage), out).count() == 2
+    (stage / "a.json").write_text("not read again")
     (stage / "b.json").write_text('[{"customerid": 3}]\n')
+    os.utime(stage / "b.json", (1, 1))  # however old a new file is, it counts
     loaded = stage_loads.load_purchase_files(spark, str(stage), out)
     assert sorted(r.customerid for r in loaded.collect()) == [1, 2, 3]
-    assert {r.file_name: r.batch_id for r in stage_loads.taken_files(spark, out).collect()} == {"a.json": 1, "b.json": 2}
+    assert {r.file_name: r.load_no for r in stage_loads.taken_files(spark, out).collect()} == {"a.json": 1, "b.json": 3}
+
+
+def test_first_load_of_an_empty_stage_counts(spark, tmp_path):
+    stage, out = tmp_path / "stage", str(tmp_path / "loads")
+    stage.mkdir()
+    assert stage_loads.load_staff_files(spark, str(stage), out).count() == 0
+    # A made-up employee file.
+    (stage / "staff.csv").write_text("employee_id,first_name,last_name,department,salary,hire_date,location\n"
+                                     "E1,Ann,Vale,IT,100.00,2020-01-01,TX-USA\n")
+    assert [r.employee_id for r in stage_loads.load_staff_files(spark, str(stage), out).collect()] == ["E1"]
+    assert [(r.file_name, r.load_no) for r in stage_loads.taken_files(spark, out).collect()] == [("staff.csv", 2)]

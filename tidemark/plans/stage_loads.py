@@ -1,15 +1,15 @@
 """Repeated batch loads of staged files, each taking only files that no earlier load took.
 
-A stage's tables keep every load under ``batch_id=N`` beside a register of the
-file names it took. A load's register is written last, so a load that failed
-is done again in full by the next one.
+A load runs a stream over the stage folder until it has taken every new file, then
+stops. The stream's checkpoint remembers the files, so a later load lists the
+folder but opens none of them again. A load counts once it is recorded, which
+happens last and also where there was nothing new; one that failed is completed
+by the next, under the same number.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,64 +17,72 @@ from pyspark.sql import functions as F
 from tidemark.plans.company_sales import load_company_reports
 from tidemark.plans.employees import LOADED_LINES_SCHEMA, load_checked_lines, raw_rows
 from tidemark.plans.purchases import load_purchase_docs
-from tidemark.session import new_work_dir
-from tidemark.sources.landed_files import landed_documents, landed_lines
+from tidemark.sources.landed_files import file_text, numbered_lines, text_documents
 from tidemark.sources.staff_csv import check_staff_lines
-from tidemark.sources.tables import path_exists, read_table, write_table
-from tidemark.streaming.file_loads import batch_folder, read_batched_table
+from tidemark.sources.tables import list_children, path_exists, write_table
+from tidemark.streaming.file_loads import KEEP_ALL_FILES, batch_folder, read_batched_table, run_until_caught_up
 
-DEFAULT_CUT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
+def load_new_lines(rows: DataFrame, out_dir: str, batch: int) -> None:
+    load_checked_lines(check_staff_lines(rows), batch_folder(f"{out_dir}/lines", batch), mode="overwrite")
 
-def load_new_lines(rows: DataFrame, out_dir: str, load_no: int) -> None:
-    load_checked_lines(check_staff_lines(rows), batch_folder(f"{out_dir}/lines", load_no), mode="overwrite")
 
+def load_new_purchases(rows: DataFrame, out_dir: str, batch: int) -> None:
+    load_purchase_docs(rows, *[batch_folder(f"{out_dir}/{t}", batch) for t in ("raw", "flat", "quarantine")])
 
-def load_new_purchases(rows: DataFrame, out_dir: str, load_no: int) -> None:
-    load_purchase_docs(rows, *[batch_folder(f"{out_dir}/{t}", load_no) for t in ("raw", "flat", "quarantine")])
 
-
-def load_new_reports(rows: DataFrame, out_dir: str, load_no: int) -> None:
-    load_company_reports(rows, *[batch_folder(f"{out_dir}/{t}", load_no) for t in ("raw", "flat", "quarantine")])
+def load_new_reports(rows: DataFrame, out_dir: str, batch: int) -> None:
+    load_company_reports(rows, *[batch_folder(f"{out_dir}/{t}", batch) for t in ("raw", "flat", "quarantine")])
 
 
 def taken_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every file name taken so far with its load: ``file_name, batch_id``."""
-    schema = "file_name string, batch_id int"
+    """Every file taken so far with the number of its load: ``file_name, load_no``."""
+    return spark.read.schema("file_name string, load_no int").parquet(f"{out_dir}/taken")
+
+
+def load_new_files(stage: DataFrame, out_dir: str, load: Callable[[DataFrame, str, int], None]) -> int:
+    """Load what ``stage``, a stream over files, has that no earlier load into ``out_dir`` took.
+
+    Returns the load's number. ``load(rows, out_dir, batch)`` writes the rows
+    under the number of the stream's batch, so a batch that is run again
+    replaces what it wrote. All rows need a ``file_name``.
+    """
+    spark = stage.sparkSession
+    load_no = 1 + len([name for name in list_children(spark, f"{out_dir}/loads") if name.startswith("load_no=")])
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        load(batch, out_dir, batch_id)
+        files = batch.select("file_name").distinct().withColumn("load_no", F.lit(load_no))
+        write_table(files, batch_folder(f"{out_dir}/taken", batch_id))
+
+    run_until_caught_up(stage.writeStream.foreachBatch(take).trigger(availableNow=True)
+                        .option("checkpointLocation", f"{out_dir}/checkpoint").start())
     if not path_exists(spark, f"{out_dir}/taken"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out_dir}/taken")
-
-
-def load_new_files(rows: DataFrame, out_dir: str, load: Callable[[DataFrame, str, int], None]) -> int:
-    """Load the rows of files whose name no earlier load into ``out_dir`` took; returns the load's number."""
-    spark = rows.sparkSession
-    taken = taken_files(spark, out_dir)
-    load_no = (taken.agg(F.max("batch_id").alias("n")).first().n or 0) + 1
-    new = rows.join(taken.select("file_name"), "file_name", "left_anti").select(*rows.columns)
-    if new.isEmpty():
-        return load_no
-    load(new, out_dir, load_no)
-    write_table(new.select("file_name").distinct(), batch_folder(f"{out_dir}/taken", load_no))
+        take(spark.createDataFrame([], stage.schema), -1)  # so that all tables exist
+    write_table(spark.range(1).select(F.current_timestamp().alias("finished_at")), f"{out_dir}/loads/load_no={load_no}")
     return load_no
 
 
 def load_staff_files(spark: SparkSession, stage: str, out_dir: str) -> DataFrame:
     """Load the new CSV files of a stage folder; returns all raw employee rows loaded so far."""
-    load_new_files(landed_lines(spark, stage), out_dir, load_new_lines)
+    text = file_text(spark.readStream.options(**KEEP_ALL_FILES), stage, "*.csv")
+    load_new_files(text, out_dir, lambda rows, out, batch: load_new_lines(numbered_lines(rows), out, batch))
     return raw_rows(spark, f"{out_dir}/lines")
 
 
 def load_purchase_files(spark: SparkSession, stage: str, out_dir: str, one_per_file: bool = False) -> DataFrame:
     """Load the new JSON files of a stage folder (JSON Lines, or one document per file);
     returns all flat purchases loaded so far."""
-    load_new_files(landed_documents(spark, stage, one_per_file), out_dir, load_new_purchases)
+    text = file_text(spark.readStream.options(**KEEP_ALL_FILES), stage, "*.json", whole=one_per_file)
+    load_new_files(text, out_dir, lambda rows, out, batch: load_new_purchases(text_documents(rows, one_per_file), out, batch))
     return read_batched_table(spark, f"{out_dir}/flat")
 
 
 def load_company_files(spark: SparkSession, stage: str, out_dir: str, one_per_file: bool = True) -> DataFrame:
     """Load the new company sales files of a stage folder; returns all flat sales loaded so far."""
-    load_new_files(landed_documents(spark, stage, one_per_file, id_col="report_id"), out_dir, load_new_reports)
+    text = file_text(spark.readStream.options(**KEEP_ALL_FILES), stage, "*.json", whole=one_per_file)
+    load_new_files(text, out_dir, lambda rows, out, batch: load_new_reports(
+        text_documents(rows, one_per_file, "report_id"), out, batch))
     return read_batched_table(spark, f"{out_dir}/flat")
 
 
@@ -101,26 +109,9 @@ STAGES = [
 ]
 
 
-def stage_load_new_files(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT,
-                         work_dir: str | None = None) -> DataFrame:
-    """Load the three stages as they were before ``cut``, then twice as they are now.
-
-    Returns which load took every file and how many rows it added and rejected.
-    """
-    work_dir = work_dir or new_work_dir(spark, "stage-loads")
-    reports = []
-    for stage, table, load, counts in STAGES:
-        rows, out_dir = read_table(spark, root, table), f"{work_dir}/{stage}"
-        early = (rows.groupBy("file_name").agg(F.min("landed_at").alias("_at"))
-                 .where(F.col("_at") < F.lit(cut).cast("timestamp")))
-        for landed in (rows.join(early, "file_name", "left_semi"), rows, rows):
-            load_new_files(landed.select(*rows.columns), out_dir, load)
-        files = taken_files(spark, out_dir)
-        if path_exists(spark, f"{out_dir}/taken"):
-            files = files.join(counts(spark, out_dir), "file_name", "left")
-        else:
-            files = files.select("*", F.lit(0).alias("n_loaded"), F.lit(0).alias("n_rejected"))
-        reports.append(files.select(
-            F.lit(stage).alias("stage"), "file_name", F.col("batch_id").alias("load_no"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")]))
-    return reduce(DataFrame.unionByName, reports)
+def loaded_file_report(spark: SparkSession, stage: str, out_dir: str,
+                       counts: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """Every file taken from a stage, with the load that took it and how many rows it added and rejected."""
+    files = taken_files(spark, out_dir).join(counts(spark, out_dir), "file_name", "left")
+    return files.select(F.lit(stage).alias("stage"), "file_name", "load_no",
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_loaded", "n_rejected")])

@@ -48,29 +48,21 @@ def load_csv(spark: SparkSession, stage: str, schema: str, options: dict[str, st
     return reader.csv(stage)
 
 
-def _whole_files(spark: SparkSession, stage: str, pattern: str | None) -> DataFrame:
-    files = spark.read.text(stage, wholetext=True, pathGlobFilter=pattern)
-    return files.select(F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_modification_time").alias("landed_at"),
-                        F.col("value"))
+def file_text(reader, stage: str, pattern: str | None, whole: bool = False) -> DataFrame:
+    """The text of a stage's files by line, or whole, with where it stands: for ``spark.read`` or ``spark.readStream``."""
+    return reader.text(stage, wholetext=whole, lineSep=None if whole else "\n", pathGlobFilter=pattern).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_split"), F.col("value").alias("line"))
 
 
-def landed_lines(spark: SparkSession, stage: str, pattern: str | None = "*.csv") -> DataFrame:
-    """One row per text line of every file: ``line_id, file_name, landed_at, line_no, line`` (1-based).
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Lines of ``file_text`` with their number in the file: ``line_id, file_name, landed_at, line_no, line``.
 
-    Lines split on ``\n`` only; a carriage return before it stays on the line,
-    as the parsers expect, and a final newline ends the last line. Files are
-    read in parallel splits, so a single very large file is spread over many
-    tasks: each split's lines are counted, a window over each file's splits
-    (a handful of rows per file) turns the counts into offsets, and a line's
+    Each split's lines are counted, a window over each file's splits (a
+    handful of rows per file) turns the counts into offsets, and a line's
     number is its split's offset plus its position in the split.
     """
-    rows = (spark.read.text(stage, lineSep="\n", pathGlobFilter=pattern)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_modification_time").alias("landed_at"),
-                    F.col("_metadata.file_block_start").alias("_split"),
-                    F.monotonically_increasing_id().alias("_row"),
-                    F.col("value").alias("line")))
+    rows = text.withColumn("_row", F.monotonically_increasing_id())
     splits = (rows.groupBy("file_name", "landed_at", "_split")
               .agg(F.count("*").alias("_n"), F.min("_row").alias("_first")))
     earlier = Window.partitionBy("file_name", "landed_at").orderBy("_split").rowsBetween(
@@ -82,25 +74,39 @@ def landed_lines(spark: SparkSession, stage: str, pattern: str | None = "*.csv")
                     line_no.alias("line_no"), "line"))
 
 
-def landed_documents(spark: SparkSession, stage: str, one_per_file: bool,
-                     pattern: str | None = "*.json", id_col: str = "doc_id") -> DataFrame:
-    """One row per JSON document: ``<id_col>, file_name, landed_at, body``.
+def landed_lines(spark: SparkSession, stage: str, pattern: str | None = "*.csv") -> DataFrame:
+    """One row per text line of every file: ``line_id, file_name, landed_at, line_no, line`` (1-based).
+
+    Lines split on ``\n`` only; a carriage return before it stays on the line,
+    as the parsers expect, and a final newline ends the last line. Files are
+    read in parallel splits, so a single very large file is spread over many
+    tasks.
+    """
+    return numbered_lines(file_text(spark.read, stage, pattern))
+
 
-    With ``one_per_file`` each file is one document (which may span lines);
-    otherwise each non-blank line is a document (JSON Lines), read in parallel
-    splits like ``landed_lines``. Ids are stable hashes of the file, its
-    landing time and the document's position.
+def text_documents(text: DataFrame, one_per_file: bool, id_col: str = "doc_id") -> DataFrame:
+    """One row per JSON document in the rows of ``file_text``: ``<id_col>, file_name, landed_at, body``.
+
+    With ``one_per_file`` each file, read whole, is one document; otherwise each
+    non-blank line is. Ids are stable hashes of the file, its landing time and
+    the document's position.
     """
     if one_per_file:
-        docs = _whole_files(spark, stage, pattern).select(
-            "file_name", "landed_at", F.lit(0).alias("pos"), F.col("value").alias("body"))
+        docs = text.select("file_name", "landed_at", F.lit(0).alias("pos"), F.col("line").alias("body"))
     else:
-        docs = (landed_lines(spark, stage, pattern)
+        docs = (numbered_lines(text)
                 .select("file_name", "landed_at", (F.col("line_no") - 1).alias("pos"), F.col("line").alias("body"))
                 .where(F.trim("body") != ""))
     return docs.select(F.xxhash64("file_name", "landed_at", "pos").alias(id_col), "file_name", "landed_at", "body")
 
 
+def landed_documents(spark: SparkSession, stage: str, one_per_file: bool,
+                     pattern: str | None = "*.json", id_col: str = "doc_id") -> DataFrame:
+    """One row per JSON document of a stage: whole files, or JSON Lines read in parallel splits."""
+    return text_documents(file_text(spark.read, stage, pattern, whole=one_per_file), one_per_file, id_col)
+
+
 def product_rows_from_lines(lines: DataFrame) -> DataFrame:
     """Product CSV lines (header skipped) as typed product columns plus file, line and extract date.
 
