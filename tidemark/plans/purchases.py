@@ -22,6 +22,7 @@ from tidemark.functions.json_values import (as_array, as_object, field, json_big
                                             json_double, json_iso_date, json_string, unconverted)
 from tidemark.operators.ranking import bottom_k, computed_once, rows_at_extreme, top_k
 from tidemark.session import new_work_dir
+from tidemark.sources.json_archive import BrokenArchive, array_objects
 from tidemark.sources.json_docs import classify_rejected, document_reason, with_parsed_document
 from tidemark.sources.repeats import repeated_documents, text_copies
 from tidemark.sources.tables import read_table, rows_where, write_table
@@ -124,6 +125,23 @@ def purchases_flatten(spark: SparkSession, root: str, work_dir: str | None = Non
     return spark.read.parquet(f"{work_dir}/flat")
 
 
+def load_purchase_archive(spark: SparkSession, path: str, flat_path: str) -> None:
+    """Append every purchase of a JSON file that is one array, of any size, to a flat table without document columns.
+
+    The archive loads whole or not at all: an element that isn't an object,
+    repeats a key or doesn't convert raises ``BrokenArchive``, as does a file that
+    breaks off.
+    """
+    docs = array_objects(spark, path).select(F.col("position").alias("doc_id"), F.concat(F.lit("["), "text", F.lit("]")).alias("body"))
+    checked_path = new_work_dir(spark, "purchase-archive") + "/checked"
+    write_table(check_purchase_docs(docs).drop("body"), checked_path)
+    checked = spark.read.parquet(checked_path)
+    wrong = checked.where("reason IS NOT NULL OR size(items) != 1").agg(F.min("doc_id")).first()[0]
+    if wrong is not None:
+        raise BrokenArchive(f"element {wrong} of {path} is no valid purchase")
+    write_table(explode_purchases(checked).select(*PURCHASE_COLUMNS), flat_path, "append")
+
+
 def purchase_doc_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase document that cannot be loaded, with the first failing reason."""
     return rejected_documents(check_purchase_docs(purchase_docs(spark, root)))
