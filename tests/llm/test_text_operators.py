@@ -10,7 +10,7 @@ import numpy as np
 from tidemark.llm.benchmark_overlap import search, test_strings as build_tables
 from tidemark.llm.html_text import main_text
 from tidemark.llm.near_duplicates import draws, similarity, weighted_shingles
-from tidemark.llm.repeated_passages import chunk_limits, distinct_chunks
+from tidemark.llm.repeated_passages import chunk_limits, distinct_neighbours
 from tidemark.llm.text import words
 
 # All texts here are made up for the tests.
@@ -74,9 +74,9 @@ def test_chunks_survive_an_insertion():
     limits = chunk_limits(text)
     assert b"".join(text[a:b] for a, b in zip(limits, limits[1:])) == text
     assert all(text[a:b].decode() for a, b in zip(limits, limits[1:]))
-    before, after = distinct_chunks(text), distinct_chunks(text[:500] + b"something new" + text[500:])
+    before, after = distinct_neighbours(text), distinct_neighbours(text[:500] + b"something new" + text[500:])
     assert len(before - after) <= 4
-    assert distinct_chunks(b"") == set()
+    assert distinct_neighbours(b"") == set()
 
 
 def test_draws_agree_as_often_as_texts_are_similar():

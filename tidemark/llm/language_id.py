@@ -10,8 +10,6 @@ documents is marked as rejected.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -27,13 +25,12 @@ CENTROIDS = 4
 UNKNOWN = "und"
 _BUCKETS = 1 << 12
 _BLANK_DIGITS = bytes.maketrans(b"0123456789", b" " * 10)
-_LETTER = re.compile(r"[^\W\d_]")
 _FOUND = "struct<lang:string,score:double,rejected:boolean>"
 _FOUND_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
 def has_letter(text: bytes) -> bool:
-    return _LETTER.search(text.decode()) is not None
+    return any(map(str.isalpha, text.decode(errors="ignore")))
 
 
 def trigram_counts(text: bytes) -> np.ndarray:

@@ -50,7 +50,7 @@ def _kept(column: pa.Array, shared: pa.Array, place: pa.Array) -> pa.Array:
         total = text.count(b"\n") + 1
         gone = {line["part"]: own is not None and line["first_in"] == own for line in lines.as_py() or ()}
         kept = without_lines(text, gone) if gone else text.split(b"\n")
-        rows.append({"text": b"\n".join(kept).decode(), "n_lines": total, "n_dropped": total - len(kept)})
+        rows.append({"text": b"\n".join(kept).decode(errors="replace"), "n_lines": total, "n_dropped": total - len(kept)})
     return pa.array(rows, _KEPT_ARROW)
 
 

@@ -2,9 +2,10 @@
 
 Texts are cut into chunks where a gear rolling hash of the last 16 bytes falls
 under a threshold. The cuts depend on nearby content only, so text inserted
-before a passage shifts its chunks but doesn't change them. Chunks that several
-documents share are found by digest (see ``shared_parts``), and a run of shared
-chunks with enough words is repeated text. It is split into passages where the
+before a passage shifts its chunks but doesn't change them. Chunks are short, so
+two neighbours are looked up together: a digest of both finds the documents that
+have them side by side (see ``shared_parts``). A run of chunks that are shared with
+a neighbour, with enough words, is repeated text. It is split into passages where the
 first document that has them changes; that document keeps the passage.
 """
 
@@ -47,21 +48,31 @@ def chunk_limits(text: bytes) -> list[int]:
     return limits
 
 
-def distinct_chunks(text: bytes) -> set[bytes]:
-    limits = chunk_limits(text)
-    return {text[a:b] for a, b in zip(limits, limits[1:])}
+def _neighbours(text: bytes, limits: list[int]) -> list[bytes]:
+    """The text of every two chunks that follow one another; a text of one chunk is a pair on its own."""
+    return [text[a:b] for a, b in zip(limits, limits[2:] or limits[1:])]
+
+
+def distinct_neighbours(text: bytes) -> set[bytes]:
+    return set(_neighbours(text, chunk_limits(text)))
 
 
 def passages(text: bytes, shared: dict[bytes, str | None], min_words: int) -> list[tuple[int, int, str | None]]:
-    """Runs of shared chunks with at least so many words, split by the first document: start, end (bytes), and it."""
+    """Runs of shared chunks with at least so many words, split by the first document: start, end (bytes), and it.
+
+    A chunk belongs to the first document that has it with the next chunk or,
+    if none shares that, with the one before. So no chunk goes everywhere.
+    """
     limits = chunk_limits(text) if shared else [0]
-    marks = [digest(text[a:b]) for a, b in zip(limits, limits[1:])]
+    pairs = [digest(pair) for pair in _neighbours(text, limits)]
+    owners = [next((pair for pair in (*pairs[k:k + 1], *pairs[max(k - 1, 0):k]) if pair in shared), None)
+              for k in range(len(limits) - 1)]
     found = []
-    for repeated, run in groupby(range(len(marks)), lambda k: marks[k] in shared):
+    for repeated, run in groupby(range(len(owners)), lambda k: owners[k] is not None):
         run = list(run)
         start, end = limits[run[0]], limits[run[-1] + 1]
         if repeated and len(words(text[start:end])) >= min_words:
-            for first, part in groupby(run, lambda k: shared[marks[k]]):
+            for first, part in groupby(run, lambda k: shared[owners[k]]):
                 part = list(part)
                 found.append((limits[part[0]], limits[part[-1] + 1], first))
     return found
@@ -74,14 +85,14 @@ def _finder(min_words: int):
             runs = passages(text, {p["part"]: p["first_in"] for p in parts.as_py() or ()}, min_words)
             kept, spans, last, chars = [], [], 0, 0
             for start, end, first in runs:
-                chars += len(text[last:start].decode())
+                chars += len(text[last:start].decode(errors="replace"))
                 kept.append(text[last:start])
                 if own is None or first == own:
                     kept.append(text[start:end])
-                length = len(text[start:end].decode())
+                length = len(text[start:end].decode(errors="replace"))
                 spans.append({"start": chars, "end": chars + length, "first_in": first})
                 chars, last = chars + length, end
-            rows.append({"text": b"".join([*kept, text[last:]]).decode(), "passages": spans})
+            rows.append({"text": b"".join([*kept, text[last:]]).decode(errors="replace"), "passages": spans})
         return pa.array(rows, _FOUND_ARROW)
     return find
 
@@ -91,13 +102,13 @@ def find_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
     """``docs`` as column ``row`` with ``found``: its repeated passages, and the text without those of other documents.
 
     Text repeats where a run of at least ``min_words`` words has only chunks that
-    occur in two rows or more. ``found.passages`` has the start and end
+    two rows or more have beside the same neighbour. ``found.passages`` has the start and end
     (characters) of each part of such a run whose chunks have the same lowest id,
     and that id (``first_in``). The edges of a run lie on chunk limits, up to a
     few words inside the repeated text. That document keeps the passage in
     ``found.text``; so does one with a null id. Null and empty texts have none.
     """
-    shared = with_shared_parts(docs, text_col, distinct_chunks, 2, id_col)
+    shared = with_shared_parts(docs, text_col, distinct_neighbours, 2, id_col)
     find = F.arrow_udf(_finder(min_words), _FOUND).asNondeterministic()  # else a filter on the result runs it twice
     return shared.select("row", find(F.col("row")[text_col], "shared", "place").alias("found"))
 
