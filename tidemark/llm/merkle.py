@@ -1,12 +1,14 @@
 """Fingerprint documents as Merkle trees, to test equality and locate edits.
 
-A text's paragraphs are its lines. Sixteen paragraphs make a section, and a
-paragraph is cut into pieces of 32 characters. Every paragraph and section has a
-hash, and the root is the hash of all sections:
+A text's paragraphs are its lines. A section ends with a paragraph whose hash is a
+multiple of sixteen, and a paragraph is cut into pieces before words that start with
+certain letters. Both limits depend on the content next to them alone, so an
+inserted word or line changes its own piece and section and no others. Every
+paragraph and section has a hash, and the root is the hash of all sections:
 
 * equal roots mean equal texts;
 * where roots differ, comparing sections and then the paragraphs of those that
-  differ leads to the first edit;
+  differ leads to the edits;
 * the pieces that two texts share say how alike they are.
 
 The trees are built by SQL expressions, row by row. To compare each document
@@ -21,30 +23,40 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-SECTION = 16
-PIECE = 32
+SECTION = 16  # paragraphs, on average
+# A piece ends before a word that starts with one of these letters (about every fifth word of European
+# languages does), after a full stop of scripts without spaces, or at 200 characters.
+_PIECES = r"(?s).{1,200}?(?:\s(?=[cdfmpCDFMP])|[\u3002\uFF01\uFF1F]|\z)|.{1,200}"
 _RANGES_PER_PARTITION = 4
 _BLOCK = 64  # range limits looked at together
 _FIRST = -(1 << 63)
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text (null: empty): root, section hashes, paragraph hashes, piece hashes."""
+    """The tree of a text (null: empty): root, sections (hash, first paragraph, size), paragraph and piece hashes."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
     paragraphs = F.transform(lines, lambda line: F.xxhash64(line))
     pieces = F.flatten(F.transform(lines, lambda line: F.transform(
-        F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), lambda piece: F.hash(piece))))
+        F.regexp_extract_all(line, F.lit(_PIECES), F.lit(0)), lambda piece: F.hash(piece))))
+
+    def with_ends(tree: Column) -> Column:
+        size = F.size(tree["paragraphs"])
+        ends = F.array_compact(F.transform(tree["paragraphs"], lambda h, k: F.when(
+            (F.pmod(h, F.lit(SECTION)) == 0) | (k == size - 1), k + 1)))
+        return F.struct(ends.alias("ends"), tree["paragraphs"].alias("paragraphs"), tree["pieces"].alias("pieces"))
 
     def with_sections(tree: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(tree["paragraphs"]), F.lit(SECTION))
-        sections = F.transform(starts, lambda k: F.xxhash64(F.slice(tree["paragraphs"], k, F.lit(SECTION))))
+        starts = F.concat(F.array(F.lit(0)), F.slice(tree["ends"], F.lit(1), F.size(tree["ends"]) - 1))
+        sections = F.zip_with(starts, tree["ends"], lambda a, b: F.struct(
+            F.xxhash64(F.slice(tree["paragraphs"], a + 1, b - a)).alias("hash"), a.alias("start"), (b - a).alias("size")))
         return F.struct(sections.alias("sections"), tree["paragraphs"].alias("paragraphs"),
                         tree["pieces"].alias("pieces"))
 
     # One-element arrays let SQL name a value and use it twice without computing it again.
-    tree = F.transform(F.array(F.struct(paragraphs.alias("paragraphs"), pieces.alias("pieces"))), with_sections)
+    tree = F.transform(F.array(F.struct(paragraphs.alias("paragraphs"), pieces.alias("pieces"))), with_ends)
+    tree = F.transform(tree, with_sections)
     return F.transform(tree, lambda t: F.struct(
-        F.md5(F.array_join(t["sections"].cast("array<string>"), ",").cast("binary")).alias("root"),
+        F.md5(F.array_join(t["sections"]["hash"].cast("array<string>"), ",").cast("binary")).alias("root"),
         t["sections"].alias("sections"), t["paragraphs"].alias("paragraphs"), t["pieces"].alias("pieces")))[0]
 
 
@@ -67,9 +79,21 @@ def first_change(left: Column, right: Column) -> Column:
         same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
         return F.array_position(same, False).cast("int") - 1
 
-    section = first_difference(left["sections"], right["sections"])
-    inside = [F.slice(tree["paragraphs"], section * SECTION + 1, F.lit(SECTION)) for tree in (left, right)]
-    return F.when(left["root"] != right["root"], section * SECTION + first_difference(*inside))
+    section = first_difference(left["sections"]["hash"], right["sections"]["hash"])
+    # Up to there the trees agree, so the section starts at the same paragraph in both.
+    start = F.coalesce(F.get(left["sections"]["start"], section), F.get(right["sections"]["start"], section))
+    most = F.greatest(*[F.coalesce(F.get(tree["sections"]["size"], section), F.lit(0)) for tree in (left, right)])
+    inside = [F.slice(tree["paragraphs"], start + 1, most + 1) for tree in (left, right)]
+    return F.when(left["root"] != right["root"], start + first_difference(*inside))
+
+
+def changed_paragraphs(left: Column, right: Column) -> Column:
+    """Numbers (from 0) of the first tree's paragraphs that the second lacks, found in the sections that differ."""
+    changed = F.array_except(left["sections"]["hash"], right["sections"]["hash"])
+    sections = F.filter(left["sections"], lambda s: F.array_contains(changed, s["hash"]))
+    return F.flatten(F.transform(sections, lambda s: F.filter(
+        F.sequence(s["start"], s["start"] + s["size"] - 1),
+        lambda k: ~F.array_contains(right["paragraphs"], F.get(left["paragraphs"], k)))))
 
 
 def _range_of(place: Column, limits: list[int]) -> Column:
