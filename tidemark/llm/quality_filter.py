@@ -6,9 +6,10 @@ the sum of its n-grams' log ratios between the models. Documents are then
 sampled without replacement by the Gumbel top-k trick: the k largest sums of
 log weight and Gumbel noise win.
 
-The n-grams are single words, runs of punctuation, and one more for a word that
-repeats the word before it. Longer ones are so rare in most corpora that
-their ratios are noise.
+The n-grams are words, pairs of neighbouring words, runs of punctuation, and one more
+for a word that repeats the word before it. Pairs tell text in good order from the
+same words scrambled. An n-gram counts only if its numbers in the two models differ
+by more than chance explains, which leaves out most pairs of a small corpus.
 
 k defaults to the number of documents whose log weight is at least
 ``LEAST_LOG_WEIGHT``, that is, those the target model explains about as well as
@@ -25,17 +26,20 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bucket_counts import bucket_counts
 from tidemark.llm.text import FOLD, mixed, texts, word_hashes
-from tidemark.session import checkpoint_root
-from tidemark.sources.tables import read_table
+from tidemark.session import new_work_dir
+from tidemark.sources.tables import read_table, write_table
 
 TARGET_ROWS = 50_000
 TEMPERATURE = 0.05
 LEAST_LOG_WEIGHT = -2.0
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 21  # half of them for single words and marks, half for pairs
+_HALF = np.uint64(_BUCKETS // 2 - 1)
 _MARKS = bytes(b if 0x20 < b < 0x7F and FOLD[b] == 0x20 else 0x20 for b in range(256))
 _MARK, _REPEAT = np.uint64(1 << 40), np.uint64(1 << 41)
 _SMOOTHING = 0.5  # added to each n-gram's count in the target, seen and expected
-_STANDARD_ERRORS = 4.0
+# How far an n-gram's numbers must be apart to count. Copies of a text bring all their pairs at once, many times over,
+# so pairs need more than chance alone explains.
+_STANDARD_ERRORS, _PAIR_STANDARD_ERRORS = 4.0, 50.0
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
@@ -43,7 +47,10 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     codes = word_hashes(text.translate(FOLD).split()).astype(np.uint64)
     marks = word_hashes(text.translate(_MARKS).split()).astype(np.uint64) + _MARK
     repeats = np.full(np.count_nonzero(codes[1:] == codes[:-1]), _REPEAT)
-    return (mixed(np.concatenate([codes, marks, repeats])) & np.uint64(_BUCKETS - 1)).astype(np.int64)
+    with np.errstate(over="ignore"):
+        pairs = mixed(mixed(codes[:-1]) + codes[1:])
+    singles = mixed(np.concatenate([codes, marks, repeats]))
+    return np.concatenate([singles & _HALF, (pairs & _HALF) + _HALF + np.uint64(1)]).astype(np.int64)
 
 
 def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -55,17 +62,19 @@ def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
             counts[buckets + _BUCKETS] += found
 
 
-def log_weight(text: bytes, in_target: bool, raw: np.ndarray, target: np.ndarray, share: float) -> float:
+def log_weight(text: bytes, in_target: bool, raw: np.ndarray, target: np.ndarray, shares: np.ndarray) -> float:
     """Log ratio of the text's probabilities under the target and the raw model.
 
     The text's own n-grams are taken out of the counts first; else a word that
     only this text has would speak against it, or for it if it is a target.
-    ``share`` is the target's part of all n-grams.
+    ``shares`` is the target's part of all n-grams, of single ones and of pairs.
     """
     buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
     seen = target[buckets] - counts * in_target
-    expected = (raw[buckets] - counts) * share
-    telling = (seen - expected) ** 2 > _STANDARD_ERRORS ** 2 * (expected + 1)
+    is_pair = (buckets > int(_HALF)).astype(int)
+    expected = (raw[buckets] - counts) * shares[is_pair]
+    errors = np.array([_STANDARD_ERRORS, _PAIR_STANDARD_ERRORS])[is_pair]
+    telling = (seen - expected) ** 2 > errors ** 2 * (expected + 1)
     return float((counts * telling) @ np.log((seen + _SMOOTHING) / (expected + _SMOOTHING)))
 
 
@@ -89,22 +98,24 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     counts as target-like.
     """
     raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
-    share = target.sum() / max(raw.sum(), 1)
-    models = docs.sparkSession.sparkContext.broadcast((raw, target, share))
-    score = F.arrow_udf(_scorer(models), "double").asNondeterministic()  # else the filter on it runs it twice
+    shares = target.reshape(2, -1).sum(1) / np.maximum(raw.reshape(2, -1).sum(1), 1)
+    models = docs.sparkSession.sparkContext.broadcast((raw, target, shares))
+    score = F.arrow_udf(_scorer(models), "double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     scored = (docs.select(F.struct("*").alias("row"), is_target.alias("is_target"))
               .select("row", score(F.col("row")[text_col], "is_target").alias("log_weight"))
               .withColumn("key", F.col("log_weight") - F.lit(temperature) * F.log(-F.log(uniform))))
-    checkpoint_root(docs.sparkSession)
-    keys = scored.select("key", "log_weight").checkpoint()
-    total, alike = keys.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
+    # Written once, since the threshold needs all keys before the first row can be chosen.
+    path = new_work_dir(docs.sparkSession, "importance-weights") + "/scored"
+    write_table(scored, path)
+    scored = docs.sparkSession.read.parquet(path)
+    total, alike = scored.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
     wanted = alike if rows is None else min(rows, total)
     if not wanted:
         return scored.where(F.lit(False)).drop("key")
     if wanted == total:
         return scored.drop("key")
-    lowest = keys.agg(F.percentile_approx("key", F.lit(1 - wanted / total), F.lit(1_000_000))).first()[0]
+    lowest = scored.agg(F.percentile_approx("key", F.lit(1 - wanted / total), F.lit(1_000_000))).first()[0]
     return scored.where(F.col("key") > lowest).drop("key")
 
 
