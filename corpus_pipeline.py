@@ -1,7 +1,8 @@
 """From raw documents to an ordered training corpus, stage by stage.
 
 Each stage takes the documents that the one before it kept and is written out
-before the next begins, so a lost job resumes at a stage's end. ``labels`` and
+before the next begins, so losing an executor repeats work of one stage at most. A
+new run starts over, in a folder of its own. ``labels`` and
 ``benchmark`` are read from the folder that holds the documents.
 
 1. quality: documents that don't read like those labelled good and clean go.
@@ -41,8 +42,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, with their position (0 to 1) and the words taken at it."""
-    return source_mix.training_order(docs).select("row.*", "position", "words")
+    """The documents in training order, with their position (0 to 1) and the words taken at it.
+
+    The new columns are ``position`` and ``words``, with underscores in front if the documents have such columns.
+    """
+    names = {}
+    for name in ("position", "words"):
+        names[name] = name
+        while names[name] in map(str.lower, docs.columns):
+            names[name] = "_" + names[name]
+    return source_mix.training_order(docs).select("row.*", *[F.col(old).alias(new) for old, new in names.items()])
 
 
 STAGES = [("quality", keep_good), ("lines", drop_lines), ("near_duplicates", drop_near_duplicates),
