@@ -44,14 +44,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, with their position (0 to 1) and the words taken at it.
 
-    The new columns are ``position`` and ``words``, with underscores in front if the documents have such columns.
+    A source's last text may be cut; ``n_chars`` follows where it exists. The new columns are ``position`` and ``words``, with underscores in front if the documents have such columns.
     """
     names = {}
     for name in ("position", "words"):
         names[name] = name
         while names[name] in map(str.lower, docs.columns):
             names[name] = "_" + names[name]
-    return source_mix.training_order(docs).select("row.*", *[F.col(old).alias(new) for old, new in names.items()])
+    mixed = source_mix.training_order(docs).select("row.*", *[F.col(old).alias(new) for old, new in names.items()])
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed
 
 
 STAGES = [("quality", keep_good), ("lines", drop_lines), ("near_duplicates", drop_near_duplicates),
