@@ -44,7 +44,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, with their position (0 to 1) and the words taken at it.
 
-    A source's last text may be cut; ``n_chars`` follows where it exists. The new columns are ``position`` and ``words``, with underscores in front if the documents have such columns.
+    A source's last text may be cut; ``n_chars`` follows where it exists. The new
+    columns are ``position`` and ``words``, with underscores in front if the
+    documents have such columns.
     """
     names = {}
     for name in ("position", "words"):
