@@ -108,7 +108,8 @@ def find_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
     few words inside the repeated text. That document keeps the passage in
     ``found.text``; so does one with a null id. Null and empty texts have none.
     """
-    shared = with_shared_parts(docs, text_col, distinct_neighbours, 2, id_col)
+    # Copied text brings so many chunks that they would soon be too many for every task to hold.
+    shared = with_shared_parts(docs, text_col, distinct_neighbours, 2, id_col, held_parts=0)
     find = F.arrow_udf(_finder(min_words), _FOUND).asNondeterministic()  # else a filter on the result runs it twice
     return shared.select("row", find(F.col("row")[text_col], "shared", "place").alias("found"))
 

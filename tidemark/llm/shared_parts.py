@@ -18,7 +18,6 @@ have one, and only those are shuffled to meet their parts.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -95,25 +94,32 @@ def _confirmed(segments: int):
 
 
 def _seen_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The twice-seen filter of every segment in a partition, packed to bits."""
-    once, twice = (defaultdict(lambda: np.zeros(1 << _SEGMENT_BITS, bool)) for _ in range(2))
+    """The twice-seen filter of every segment in a partition, packed to bits; rows come sorted by segment."""
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"segment": pa.array([current], pa.int32()),
+                                           "bits": pa.array([np.packbits(twice).tobytes()], pa.binary())})
+
+    current = None
     for batch in batches:
-        for segment, hashes, shared in zip(*(column.to_pylist() for column in batch.columns)):
-            first, second = _bits(np.frombuffer(hashes, np.uint64))
-            again = once[segment][first] & once[segment][second]
-            once[segment][first] = once[segment][second] = True
-            for positions in (first[again], second[again], *_bits(np.frombuffer(shared, np.uint64))):
-                twice[segment][positions] = True
-    for segment, bits in twice.items():
-        yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()),
-                                          "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        for segment, hashes, shared in zip(*batch.columns):
+            if segment.as_py() != current:
+                if current is not None:
+                    yield packed()
+                current, (once, twice) = segment.as_py(), np.zeros((2, 1 << _SEGMENT_BITS), bool)
+            first, second = _bits(np.frombuffer(hashes.as_buffer(), np.uint64))
+            again = once[first] & once[second]
+            once[first] = once[second] = True
+            for positions in (first[again], second[again], *_bits(np.frombuffer(shared.as_buffer(), np.uint64))):
+                twice[positions] = True
+    if current is not None:
+        yield packed()
 
 
 def shared_filter(rows: DataFrame, pack, segments: int = SEGMENTS) -> np.ndarray:
     """The filter of parts that ``pack`` finds shared in the rows, or in two batches: packed bits per segment."""
     found = np.zeros((segments, (1 << _SEGMENT_BITS) // 8), np.uint8)
     for segment, bits in (rows.mapInArrow(pack, "segment int, hashes binary, shared binary")
-                          .repartition("segment").mapInArrow(_seen_again, "segment int, bits binary").collect()):
+                          .repartition("segment").sortWithinPartitions("segment").mapInArrow(_seen_again, "segment int, bits binary").collect()):
         found[segment] = np.frombuffer(bits, np.uint8)
     return found
 
@@ -170,7 +176,8 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
     ``split`` gives a text's distinct parts. Each shared part has its digest
     (``part``) and, if ``first_by`` names an ordering column, the lowest value
     among its documents as a string (``first_in``); ``place`` is the row's own.
-    Every row counts as a document, repeated rows and null ids included.
+    Every row counts as a document, repeated rows and null ids included. Up to
+    ``held_parts`` shared parts are sent to the tasks.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be 2 or more")
