@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bucket_counts import bucket_counts
 from tidemark.llm.text import FOLD, mixed, texts, word_hashes
-from tidemark.session import new_work_dir
-from tidemark.sources.tables import read_table, write_table
+from tidemark.session import checkpoint_root
+from tidemark.sources.tables import read_table
 
 TARGET_ROWS = 50_000
 TEMPERATURE = 0.05
@@ -100,22 +100,21 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
     shares = target.reshape(2, -1).sum(1) / np.maximum(raw.reshape(2, -1).sum(1), 1)
     models = docs.sparkSession.sparkContext.broadcast((raw, target, shares))
-    score = F.arrow_udf(_scorer(models), "double")
+    score = F.arrow_udf(_scorer(models), "double").asNondeterministic()  # else the filter on it runs it twice
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     scored = (docs.select(F.struct("*").alias("row"), is_target.alias("is_target"))
               .select("row", score(F.col("row")[text_col], "is_target").alias("log_weight"))
               .withColumn("key", F.col("log_weight") - F.lit(temperature) * F.log(-F.log(uniform))))
-    # Written once, since the threshold needs all keys before the first row can be chosen.
-    path = new_work_dir(docs.sparkSession, "importance-weights") + "/scored"
-    write_table(scored, path)
-    scored = docs.sparkSession.read.parquet(path)
-    total, alike = scored.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
+    # Only keys are stored and texts are scored twice, since storing the texts beside them would take more disk than the input.
+    checkpoint_root(docs.sparkSession)
+    keys = scored.select("key", "log_weight").checkpoint()
+    total, alike = keys.agg(F.count("*"), F.count_if(F.col("log_weight") >= LEAST_LOG_WEIGHT)).first()
     wanted = alike if rows is None else min(rows, total)
     if not wanted:
         return scored.where(F.lit(False)).drop("key")
     if wanted == total:
         return scored.drop("key")
-    lowest = scored.agg(F.percentile_approx("key", F.lit(1 - wanted / total), F.lit(1_000_000))).first()[0]
+    lowest = keys.agg(F.percentile_approx("key", F.lit(1 - wanted / total), F.lit(1_000_000))).first()[0]
     return scored.where(F.col("key") > lowest).drop("key")
 
 
