@@ -192,6 +192,7 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
                 .mapInArrow(_suspects(split, known), f"part binary, text_id binary, place {order_type}")
                 .groupBy("part", "text_id").agg(F.count("*").alias("documents"), F.min("place").alias("place"))
                 .checkpoint())
+    known.destroy()  # frees its copies on all machines; a checkpoint is never computed again
     shared = (suspects.groupBy("part").agg(F.sum("documents").alias("documents"), F.min("place").alias("first_in"))
               .where(F.col("documents") >= min_documents).select("part", F.col("first_in").cast("string"))
               .checkpoint())  # a plain table on either side lets Spark split the join where a part is very common
