@@ -32,8 +32,8 @@ from tidemark.sources.tables import read_table
 TARGET_ROWS = 50_000
 TEMPERATURE = 0.05
 LEAST_LOG_WEIGHT = -2.0
-_BUCKETS = 1 << 21  # half of them for single words and marks, half for pairs
-_HALF = np.uint64(_BUCKETS // 2 - 1)
+_SINGLES, _PAIRS = 1 << 20, 1 << 18  # buckets of single words and marks, and of pairs behind them
+_BUCKETS = _SINGLES + _PAIRS
 _MARKS = bytes(b if 0x20 < b < 0x7F and FOLD[b] == 0x20 else 0x20 for b in range(256))
 _MARK, _REPEAT = np.uint64(1 << 40), np.uint64(1 << 41)
 _SMOOTHING = 0.5  # added to each n-gram's count in the target, seen and expected
@@ -50,7 +50,7 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     with np.errstate(over="ignore"):
         pairs = mixed(mixed(codes[:-1]) + codes[1:])
     singles = mixed(np.concatenate([codes, marks, repeats]))
-    return np.concatenate([singles & _HALF, (pairs & _HALF) + _HALF + np.uint64(1)]).astype(np.int64)
+    return np.concatenate([singles & np.uint64(_SINGLES - 1), (pairs & np.uint64(_PAIRS - 1)) + np.uint64(_SINGLES)]).astype(np.int64)
 
 
 def _count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -71,7 +71,7 @@ def log_weight(text: bytes, in_target: bool, raw: np.ndarray, target: np.ndarray
     """
     buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
     seen = target[buckets] - counts * in_target
-    is_pair = (buckets > int(_HALF)).astype(int)
+    is_pair = (buckets >= _SINGLES).astype(int)
     expected = (raw[buckets] - counts) * shares[is_pair]
     errors = np.array([_STANDARD_ERRORS, _PAIR_STANDARD_ERRORS])[is_pair]
     telling = (seen - expected) ** 2 > errors ** 2 * (expected + 1)
@@ -98,7 +98,8 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     counts as target-like.
     """
     raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
-    shares = target.reshape(2, -1).sum(1) / np.maximum(raw.reshape(2, -1).sum(1), 1)
+    totals = [np.add.reduceat(counts, [0, _SINGLES]) for counts in (target, raw)]
+    shares = totals[0] / np.maximum(totals[1], 1)
     models = docs.sparkSession.sparkContext.broadcast((raw, target, shares))
     score = F.arrow_udf(_scorer(models), "double").asNondeterministic()  # else the filter on it runs it twice
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
