@@ -37,7 +37,8 @@ def bucket_counts(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], Non
         counts = np.zeros(size, np.int64)
         for batch in batches:
             add(counts, batch)
-        yield from _rows(enumerate(counts.reshape(_SEGMENTS, -1)))
+        for segment in enumerate(counts.reshape(_SEGMENTS, -1)):  # one at a time, so that no second copy is held
+            yield from _rows([segment])
 
     total = np.zeros((_SEGMENTS, size // _SEGMENTS), np.int64)
     for segment, counts in df.mapInArrow(counted, _SCHEMA).repartition("segment").mapInArrow(_added, _SCHEMA).collect():

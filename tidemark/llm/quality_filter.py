@@ -100,7 +100,7 @@ def resample(docs: DataFrame, is_target: Column, text_col: str = "text", rows: i
     raw, target = bucket_counts(docs.select(text_col, is_target), _count, 2 * _BUCKETS).reshape(2, -1)
     totals = [np.add.reduceat(counts, [0, _SINGLES]) for counts in (target, raw)]
     shares = totals[0] / np.maximum(totals[1], 1)
-    models = docs.sparkSession.sparkContext.broadcast((raw, target, shares))
+    models = docs.sparkSession.sparkContext.broadcast((raw.astype(np.float32), target.astype(np.float32), shares))
     score = F.arrow_udf(_scorer(models), "double").asNondeterministic()  # else the filter on it runs it twice
     uniform = (F.shiftrightunsigned(F.xxhash64(F.col("row")[text_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
     scored = (docs.select(F.struct("*").alias("row"), is_target.alias("is_target"))
