@@ -6,9 +6,10 @@ holds the parts seen so far, the second those seen again. Only parts in the
 second filter are shuffled and counted exactly.
 
 The filters are built in segments by part hash, each segment in one task, from
-packed hashes; their total size is fixed (``SEGMENTS`` times 256 KiB). On a
-corpus with more distinct parts than they can tell apart, more unique parts
-reach the exact count. That costs shuffle, never correctness.
+packed hashes. They grow with the texts, a bit for every two bytes, up to
+``MOST_SEGMENTS`` times 256 KiB. On a corpus with more distinct parts than they can
+tell apart, more unique parts reach the exact count. That costs shuffle, never
+correctness.
 
 The parts that turn out to be shared go to the documents, not the other way round:
 up to ``HELD_PARTS`` of them are sent to every task, which looks its texts up
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import texts
 from tidemark.session import checkpoint_root
 
-SEGMENTS = 256
+MOST_SEGMENTS = 256
 HELD_PARTS = 1_000_000  # about 30 MB in each task
 _ROWS = 2000  # documents whose parts a task holds at once
 _SEGMENT_BITS = 21
@@ -115,7 +116,7 @@ def _seen_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def shared_filter(rows: DataFrame, pack, segments: int = SEGMENTS) -> np.ndarray:
+def shared_filter(rows: DataFrame, pack, segments: int) -> np.ndarray:
     """The filter of parts that ``pack`` finds shared in the rows, or in two batches: packed bits per segment."""
     found = np.zeros((segments, (1 << _SEGMENT_BITS) // 8), np.uint8)
     for segment, bits in (rows.mapInArrow(pack, "segment int, hashes binary, shared binary")
@@ -169,15 +170,22 @@ def _looker(split: Splitter, known: Broadcast):
     return look
 
 
+def _segments_for(docs: DataFrame, text_col: str) -> int:
+    """How many filter segments the texts need."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return min(MOST_SEGMENTS, 1 + (size >> (_SEGMENT_BITS + 1)))
+
+
 def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_documents: int,
-                      first_by: str | None = None, segments: int = SEGMENTS, held_parts: int | None = None) -> DataFrame:
+                      first_by: str | None = None, segments: int | None = None, held_parts: int | None = None) -> DataFrame:
     """``docs`` as column ``row`` with ``shared``: its parts that at least ``min_documents`` rows have.
 
     ``split`` gives a text's distinct parts. Each shared part has its digest
     (``part``) and, if ``first_by`` names an ordering column, the lowest value
     among its documents as a string (``first_in``); ``place`` is the row's own.
     Every row counts as a document, repeated rows and null ids included. Up to
-    ``held_parts`` shared parts are sent to the tasks.
+    ``held_parts`` shared parts are sent to the tasks. ``segments`` sets the size of the
+    filters, which otherwise follows the texts.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be 2 or more")
@@ -187,6 +195,7 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
     order_type = docs.schema[first_by].dataType.simpleString() if first_by else "bigint"
     text_id = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
     sc = docs.sparkSession.sparkContext
+    segments = segments or _segments_for(docs, text_col)
     known = sc.broadcast(shared_filter(docs.select(text_col), _packed(split, segments), segments))
     suspects = (docs.select(F.col(text_col).alias("text"), text_id.alias("text_id"), order.alias("place"))
                 .mapInArrow(_suspects(split, known), f"part binary, text_id binary, place {order_type}")
