@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared_parts import digest, with_shared_parts
+from tidemark.llm.shared_parts import digest, use_shared_parts
 from tidemark.llm.text import texts
 from tidemark.sources.tables import read_table
 
@@ -65,8 +65,7 @@ def drop_shared_lines(docs: DataFrame, text_col: str = "text", min_documents: in
     does. A null text is one empty line. ``kept.text`` may end up empty; no row
     goes.
     """
-    shared = with_shared_parts(docs, text_col, distinct_lines, min_documents, first_by)
-    return shared.select("row", F.arrow_udf(_kept, _KEPT)(F.col("row")[text_col], "shared", "place").alias("kept"))
+    return use_shared_parts(docs, text_col, distinct_lines, min_documents, _kept, _KEPT, first_by).withColumnRenamed("found", "kept")
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

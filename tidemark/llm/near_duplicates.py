@@ -61,7 +61,7 @@ def shingle_idf(docs: DataFrame, text_col: str) -> np.ndarray:
     Rare shingles share buckets, which puts a ceiling on their weight at any
     corpus size; those of boilerplate stand out and weigh less.
     """
-    counts = bucket_counts(docs.select(text_col), _count, 2 * _BUCKETS)
+    counts = bucket_counts(docs.select(text_col), _count, _BUCKETS + 64)
     return np.log1p(counts[_BUCKETS] / np.maximum(counts[:_BUCKETS], 1)).astype(np.float32)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared_parts import digest, with_shared_parts
+from tidemark.llm.shared_parts import digest, use_shared_parts
 from tidemark.llm.text import mixed, texts, words
 from tidemark.sources.tables import read_table
 
@@ -109,9 +109,7 @@ def find_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
     ``found.text``; so does one with a null id. Null and empty texts have none.
     """
     # Copied text brings so many chunks that they would soon be too many for every task to hold.
-    shared = with_shared_parts(docs, text_col, distinct_neighbours, 2, id_col, held_parts=0)
-    find = F.arrow_udf(_finder(min_words), _FOUND).asNondeterministic()  # else a filter on the result runs it twice
-    return shared.select("row", find(F.col("row")[text_col], "shared", "place").alias("found"))
+    return use_shared_parts(docs, text_col, distinct_neighbours, 2, _finder(min_words), _FOUND, id_col, held_parts=0)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import texts
@@ -40,6 +40,7 @@ _SHARED = "array<struct<part:binary,first_in:string>>"
 _SHARED_ARROW = pa.list_(pa.struct([("part", pa.binary()), ("first_in", pa.string())]))
 
 Splitter = Callable[[bytes], set[bytes]]
+Use = Callable[[pa.Array, pa.Array, pa.Array], pa.Array]
 digest = xxhash.xxh3_128_digest
 
 
@@ -156,9 +157,9 @@ def _may_have(split: Splitter, known: Broadcast):
     return test
 
 
-def _looker(split: Splitter, known: Broadcast):
-    """Each text's shared parts, from sorted digests and the first places that belong to them."""
-    def look(column: pa.Array) -> pa.Array:
+def _looker(split: Splitter, known: Broadcast, use: Use):
+    """``use`` on each text with its shared parts, from sorted digests and the first places that belong to them."""
+    def look(column: pa.Array, place: pa.Array) -> pa.Array:
         digests, first_in = known.value
         marks, rows = digests.view(np.uint64)[::2], []
         for text in texts(column):
@@ -166,7 +167,7 @@ def _looker(split: Splitter, known: Broadcast):
             spots = np.minimum(np.searchsorted(marks, own.view(np.uint64)[::2]), len(digests) - 1)
             rows.append([{"part": digests[k].tobytes(), "first_in": first_in[k].as_py()}
                          for k in spots[digests[spots] == own].tolist()] or None)
-        return pa.array(rows, _SHARED_ARROW)
+        return use(column, pa.array(rows, _SHARED_ARROW), place)
     return look
 
 
@@ -176,16 +177,17 @@ def _segments_for(docs: DataFrame, text_col: str) -> int:
     return min(MOST_SEGMENTS, 1 + (size >> (_SEGMENT_BITS + 1)))
 
 
-def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_documents: int,
-                      first_by: str | None = None, segments: int | None = None, held_parts: int | None = None) -> DataFrame:
-    """``docs`` as column ``row`` with ``shared``: its parts that at least ``min_documents`` rows have.
+def use_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_documents: int, use: Use, result: str,
+                     first_by: str | None = None, held_parts: int | None = None) -> DataFrame:
+    """``docs`` as column ``row`` with ``found``: what ``use`` makes of its parts that at least ``min_documents`` rows have.
 
-    ``split`` gives a text's distinct parts. Each shared part has its digest
-    (``part``) and, if ``first_by`` names an ordering column, the lowest value
-    among its documents as a string (``first_in``); ``place`` is the row's own.
+    ``split`` gives a text's distinct parts. ``use`` takes a batch's texts, their
+    shared parts and their places, and returns values of the type ``result``.
+    Each shared part has its digest (``part``) and, if ``first_by`` names an
+    ordering column, the lowest value among its documents as a string
+    (``first_in``); the place is the row's own.
     Every row counts as a document, repeated rows and null ids included. Up to
-    ``held_parts`` shared parts are sent to the tasks. ``segments`` sets the size of the
-    filters, which otherwise follows the texts.
+    ``held_parts`` shared parts are sent to the tasks.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be 2 or more")
@@ -195,7 +197,7 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
     order_type = docs.schema[first_by].dataType.simpleString() if first_by else "bigint"
     text_id = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
     sc = docs.sparkSession.sparkContext
-    segments = segments or _segments_for(docs, text_col)
+    segments = _segments_for(docs, text_col)
     known = sc.broadcast(shared_filter(docs.select(text_col), _packed(split, segments), segments))
     suspects = (docs.select(F.col(text_col).alias("text"), text_id.alias("text_id"), order.alias("place"))
                 .mapInArrow(_suspects(split, known), f"part binary, text_id binary, place {order_type}")
@@ -207,19 +209,24 @@ def with_shared_parts(docs: DataFrame, text_col: str, split: Splitter, min_docum
               .checkpoint())  # a plain table on either side lets Spark split the join where a part is very common
     rows = docs.select(F.struct("*").alias("row"), text_id.alias("text_id"), order.cast("string").alias("place"))
     text = F.col("row")[text_col]
+
+    def used(function, *columns) -> Column:  # a filter on the result would run a deterministic function twice
+        return F.arrow_udf(function, result).asNondeterministic()(text, *columns).alias("found")
+
     n_shared = shared.count()
     if not n_shared:
-        return rows.select("row", "place", F.lit(None).cast(_SHARED).alias("shared"))
+        return rows.select("row", used(use, F.lit(None).cast(_SHARED), "place"))
     if n_shared <= held_parts:
         held = shared.toArrow()
         digests = np.frombuffer(b"".join(held.column("part").to_pylist()), "V16")
         order_of = np.argsort(digests.view(np.uint64)[::2], kind="stable")
         held = sc.broadcast((digests[order_of], held.column("first_in").combine_chunks().take(pa.array(order_of))))
-        return rows.select("row", "place", F.arrow_udf(_looker(split, held), _SHARED)(text).alias("shared"))
+        return rows.select("row", used(_looker(split, held, use), "place"))
     # Equal texts share all their parts, so the lists are kept by text and not by row.
     lists = (suspects.select("part", "text_id").join(shared, "part")
              .groupBy("text_id").agg(F.collect_list(F.struct("part", "first_in")).alias("shared")))
     confirmed = sc.broadcast(shared_filter(shared.select("part"), _confirmed(segments), segments))
     may_have = F.arrow_udf(_may_have(split, confirmed), "boolean")(text)
     without = rows.where(~may_have).select("row", "place", F.lit(None).cast(_SHARED).alias("shared"))
-    return rows.where(may_have).join(lists, "text_id", "left").select("row", "place", "shared").unionByName(without)
+    return (rows.where(may_have).join(lists, "text_id", "left").select("row", "place", "shared").unionByName(without)
+            .select("row", used(use, "shared", "place")))
